@@ -138,3 +138,32 @@ def kept_event_rows(events: DataFrame, web_page_column: str | None = None) -> Da
             .withColumn("_pv_null", F.max(pv.isNull()).over(w))
             .where(_is_unambiguous())
             .drop("_pv_lo", "_pv_hi", "_pv_null"))
+
+
+# Reference SQL (DuckDB) for the tests: the same results stated directly over
+# the atomic_events table.  EVENTS_WITH_PAGE_VIEW_CTE and KEPT_EVENTS_CTE are
+# shared by the other modules' reference SQL.
+EVENTS_WITH_PAGE_VIEW_CTE = """
+ev AS (SELECT *, contexts_com_example_web_page_1[1].id AS pvid FROM atomic_events)"""
+
+KEPT_EVENTS_CTE = EVENTS_WITH_PAGE_VIEW_CTE + """,
+unambiguous AS (
+  SELECT event_id FROM ev WHERE event_id IS NOT NULL GROUP BY event_id
+  HAVING count(DISTINCT pvid) + max(CASE WHEN pvid IS NULL THEN 1 ELSE 0 END) = 1),
+kept AS (SELECT ev.* FROM ev JOIN unambiguous USING (event_id))"""
+
+PAGE_CONTEXT_SQL = "WITH" + KEPT_EVENTS_CTE + """
+SELECT event_id AS root_id, any_value(pvid) AS page_view_id FROM kept GROUP BY event_id"""
+
+AMBIGUOUS_EVENT_IDS_SQL = "WITH" + EVENTS_WITH_PAGE_VIEW_CTE + """
+SELECT event_id AS root_id FROM ev WHERE event_id IS NOT NULL GROUP BY event_id
+HAVING count(DISTINCT pvid) + max(CASE WHEN pvid IS NULL THEN 1 ELSE 0 END) > 1"""
+
+SINGLETON_PAGE_CONTEXT_SQL = "WITH" + EVENTS_WITH_PAGE_VIEW_CTE + """
+SELECT event_id, pvid AS page_view_id FROM ev GROUP BY event_id, pvid HAVING count(*) = 1"""
+
+EVENT_PAGE_COUNTS_SQL = "WITH" + EVENTS_WITH_PAGE_VIEW_CTE + """
+SELECT event_id, pvid AS page_view_id, count(*) AS count FROM ev GROUP BY event_id, pvid"""
+
+EVENT_PAGE_IDS_SQL = "WITH" + EVENTS_WITH_PAGE_VIEW_CTE + """
+SELECT event_id, pvid AS page_view_id FROM ev"""

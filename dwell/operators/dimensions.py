@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwell.functions import user_agent_fields
-from dwell.operators.context import event_verdicts, page_view_id_of
+from dwell.operators.context import KEPT_EVENTS_CTE, event_verdicts, page_view_id_of
 from dwell.schema import (PAGE_VIEW_DIMENSIONS, PAGE_VIEW_UA_DIMENSIONS, UA_FIELDS,
                           context_column)
 
@@ -108,3 +108,24 @@ def user_agent_columns(events: DataFrame, ua_column: str | None = None) -> DataF
     """event_id and the eleven fields of each event's first parsed user-agent context."""
     ua = context_column(events, "ua_parser_context", 1, ua_column)
     return events.select("event_id", *user_agent_fields(ua))
+
+
+# Reference SQL (DuckDB) for the tests.
+PAGE_VIEWS_SQL = "WITH" + KEPT_EVENTS_CTE + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY pvid
+    ORDER BY dvce_created_tstamp ASC NULLS FIRST, event_id ASC) AS rn
+  FROM kept WHERE platform = 'web' AND event_name = 'page_view')
+SELECT """ + ", ".join("pvid AS page_view_id" if c == "page_view_id" else c
+                       for c in PAGE_VIEW_DIMENSIONS) + """, CAST(1 AS INTEGER) AS n
+FROM ranked WHERE rn = 1"""
+
+RANK_PAGE_VIEW_EVENTS_SQL = "WITH" + KEPT_EVENTS_CTE + """
+SELECT pvid AS page_view_id, event_id, dvce_created_tstamp,
+  CAST(row_number() OVER (PARTITION BY pvid
+    ORDER BY dvce_created_tstamp ASC NULLS FIRST, event_id ASC) AS INTEGER) AS n
+FROM kept WHERE platform = 'web' AND event_name = 'page_view'"""
+
+USER_AGENT_FIELDS_SQL = "SELECT event_id, " + ", ".join(
+    f"contexts_com_example_ua_parser_context_1[1].{field} AS {flat}"
+    for field, flat in UA_FIELDS) + " FROM atomic_events"

@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwell.functions import HEARTBEAT_SECONDS, event_flag, heartbeat_bucket
-from dwell.operators.context import _is_unambiguous, page_view_id_of
+from dwell.operators.context import (EVENTS_WITH_PAGE_VIEW_CTE, KEPT_EVENTS_CTE, _is_unambiguous,
+                                     page_view_id_of)
 from dwell.schema import ENGAGEMENT_COLUMNS
 
 ENGAGEMENT_EVENTS = ("page_view", "page_ping")
@@ -168,3 +169,21 @@ def join_measures(views: DataFrame, engagement: DataFrame) -> DataFrame:
     eng = engagement.select(F.col("page_view_id").alias("_pv"), *MEASURES)
     return (views.join(eng, views["page_view_id"].eqNullSafe(eng["_pv"]), "left")
             .drop("_pv"))
+
+
+# Reference SQL (DuckDB) for the tests.
+_MEASURES_SELECT = """
+  min(derived_tstamp) AS min_tstamp, max(derived_tstamp) AS max_tstamp,
+  count(*) FILTER (WHERE event_name = 'page_view') AS pv_count,
+  count(*) FILTER (WHERE event_name = 'page_ping') AS pp_count,
+  10 * count(DISTINCT epoch_us(derived_tstamp) // 10000000) - 10 AS time_engaged_in_s"""
+
+PAGE_ENGAGEMENT_SQL = "WITH" + KEPT_EVENTS_CTE + """
+SELECT pvid AS page_view_id,""" + _MEASURES_SELECT + """
+FROM kept WHERE event_name IN ('page_view', 'page_ping') GROUP BY pvid"""
+
+PAGE_ENGAGEMENT_DIRECT_SQL = "WITH" + EVENTS_WITH_PAGE_VIEW_CTE + """
+SELECT pvid AS page_view_id,""" + _MEASURES_SELECT + """
+FROM ev WHERE event_name IN ('page_view', 'page_ping') GROUP BY pvid"""
+
+PING_ONLY_PAGE_VIEWS_SQL = "SELECT * FROM (" + PAGE_ENGAGEMENT_SQL + ") WHERE pv_count = 0"

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwell.functions import utc_date
-from dwell.operators.context import page_view_id_of
+from dwell.operators.context import EVENTS_WITH_PAGE_VIEW_CTE, page_view_id_of
 from dwell.schema import context_column
 
 
@@ -89,3 +89,50 @@ def top_page_views_by_events(events: DataFrame, k: int = 20,
     top = counts.orderBy(F.col("rows").desc(), F.col("page_view_id").asc()).limit(k)
     w = Window.orderBy(F.col("rows").desc(), F.col("page_view_id").asc())
     return top.select(F.row_number().over(w).alias("rank"), "page_view_id", "rows")
+
+
+# Reference SQL (DuckDB) for the tests.
+def _utc_date_sql(ts: str) -> str:
+    return f"(DATE '1970-01-01' + CAST(epoch_us({ts}) // 86400000000 AS INTEGER))"
+
+
+REDELIVERED_EVENTS_SQL = "WITH" + EVENTS_WITH_PAGE_VIEW_CTE + """,
+variants AS (SELECT DISTINCT * FROM atomic_events WHERE event_id IS NOT NULL),
+per_event AS (SELECT event_id, count(*) AS rows,
+                count(DISTINCT pvid) + max(CASE WHEN pvid IS NULL THEN 1 ELSE 0 END) AS page_view_ids
+              FROM ev WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(*) > 1)
+SELECT p.event_id, p.rows, (SELECT count(*) FROM variants v WHERE v.event_id = p.event_id)
+  AS distinct_rows, CAST(p.page_view_ids AS BIGINT) AS page_view_ids
+FROM per_event p"""
+
+CONFLICTING_EVENTS_SQL = "WITH" + EVENTS_WITH_PAGE_VIEW_CTE + """
+SELECT event_id, list_sort(list_distinct(list(coalesce(pvid, chr(1)))))
+  .list_transform(lambda x: nullif(x, chr(1))) AS page_view_ids, count(*) AS rows
+FROM ev WHERE event_id IS NOT NULL GROUP BY event_id
+HAVING count(DISTINCT pvid) + max(CASE WHEN pvid IS NULL THEN 1 ELSE 0 END) > 1"""
+
+MISSING_PAGE_CONTEXT_SQL = """
+SELECT app_id, platform, event_name, count(*) AS rows,
+  count(*) FILTER (WHERE contexts_com_example_web_page_1 IS NULL) AS null_array,
+  count(*) FILTER (WHERE len(contexts_com_example_web_page_1) = 0) AS empty_array,
+  count(*) FILTER (WHERE len(contexts_com_example_web_page_1) > 0
+                   AND contexts_com_example_web_page_1[1].id IS NULL) AS null_id
+FROM atomic_events GROUP BY 1, 2, 3"""
+
+EVENT_MIX_BY_APP_DAY_SQL = f"""
+SELECT {_utc_date_sql('collector_tstamp')} AS day, app_id, platform, event_name, count(*) AS rows,
+  count(DISTINCT event_id) AS event_ids
+FROM atomic_events GROUP BY 1, 2, 3, 4"""
+
+ARRIVAL_LAG_BY_DAY_SQL = f"""
+SELECT {_utc_date_sql('derived_tstamp')} AS day, count(*) AS rows,
+  count(*) FILTER (WHERE {_utc_date_sql('collector_tstamp')} > {_utc_date_sql('derived_tstamp')})
+    AS later_day_rows,
+  max(CAST(floor((epoch_us(collector_tstamp) - epoch_us(derived_tstamp)) / 1000000) AS BIGINT))
+    AS max_lag_s
+FROM atomic_events WHERE derived_tstamp IS NOT NULL GROUP BY 1"""
+
+TOP_PAGE_VIEWS_BY_EVENTS_SQL = "WITH" + EVENTS_WITH_PAGE_VIEW_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, pvid ASC) AS INTEGER) AS rank,
+  pvid AS page_view_id, count(*) AS rows
+FROM ev WHERE pvid IS NOT NULL GROUP BY pvid ORDER BY rank LIMIT 20"""

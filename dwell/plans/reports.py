@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwell.functions import utc_date, utc_hour
-from dwell.operators.engagement import (MEASURES, join_measures, page_engagement,
-                                        page_engagement_direct)
-from dwell.operators.dimensions import page_views, page_views_with_user_agent
+from dwell.operators.context import EVENTS_WITH_PAGE_VIEW_CTE
+from dwell.operators.dimensions import PAGE_VIEWS_SQL, page_views, page_views_with_user_agent
+from dwell.operators.engagement import (MEASURES, PAGE_ENGAGEMENT_DIRECT_SQL, PAGE_ENGAGEMENT_SQL,
+                                        join_measures, page_engagement, page_engagement_direct)
 
 
 def page_views_with_engagement(events: DataFrame) -> DataFrame:
@@ -208,3 +209,108 @@ def engaged_time_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFra
                     F.col("_q")[0].cast("bigint").alias("p50"),
                     F.col("_q")[1].cast("bigint").alias("p90"),
                     F.col("_q")[2].cast("bigint").alias("p99")))
+
+
+# Reference SQL (DuckDB) for the tests.  PV_PE_CTE joins the page views and
+# engagement tables as their own reference SQL defines them.
+def _utc_date_sql(ts: str) -> str:
+    return f"(DATE '1970-01-01' + CAST(epoch_us({ts}) // 86400000000 AS INTEGER))"
+
+
+PV_PE_CTE = f"""
+pv AS ({PAGE_VIEWS_SQL}),
+pe AS ({PAGE_ENGAGEMENT_SQL}),
+t AS (SELECT pv.*, pe.min_tstamp, pe.max_tstamp, pe.pv_count, pe.pp_count, pe.time_engaged_in_s
+      FROM pv LEFT JOIN pe ON pv.page_view_id IS NOT DISTINCT FROM pe.page_view_id)"""
+
+VISITOR_ENGAGEMENT_SQL = "WITH" + PV_PE_CTE + """
+SELECT domain_userid, count(*) AS page_views, count(DISTINCT domain_sessionidx) AS sessions,
+  min(dvce_created_tstamp) AS first_view_tstamp,
+  CAST(sum(time_engaged_in_s) AS BIGINT) AS engaged_seconds
+FROM t GROUP BY domain_userid"""
+
+SESSION_SUMMARY_SQL = "WITH" + PV_PE_CTE + """
+SELECT domain_userid, domain_sessionidx, count(*) AS page_views, min(min_tstamp) AS session_start,
+  max(max_tstamp) AS session_end, CAST(sum(time_engaged_in_s) AS BIGINT) AS engaged_seconds
+FROM t GROUP BY domain_userid, domain_sessionidx"""
+
+SINGLE_VIEW_SESSIONS_SQL = "WITH" + PV_PE_CTE + """
+SELECT domain_userid, domain_sessionidx, any_value(page_view_id) AS page_view_id,
+  any_value(page_urlpath) AS page_urlpath, any_value(time_engaged_in_s) AS time_engaged_in_s
+FROM t WHERE domain_userid IS NOT NULL AND domain_sessionidx IS NOT NULL
+GROUP BY domain_userid, domain_sessionidx HAVING count(*) = 1"""
+
+DAILY_PAGE_VIEWS_SQL = "WITH" + PV_PE_CTE + f"""
+SELECT {_utc_date_sql('min_tstamp')} AS day, page_urlhost, count(*) AS page_views,
+  count(DISTINCT domain_userid) AS visitors, CAST(sum(time_engaged_in_s) AS BIGINT) AS engaged_seconds
+FROM t GROUP BY 1, 2"""
+
+TOP_PAGES_BY_ENGAGED_TIME_SQL = "WITH" + PV_PE_CTE + """,
+g AS (SELECT page_urlhost, page_urlpath, CAST(sum(time_engaged_in_s) AS BIGINT) AS engaged_seconds,
+        count(*) AS page_views FROM t GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY page_urlhost
+        ORDER BY engaged_seconds DESC, page_urlpath ASC NULLS LAST) AS INTEGER) AS rank FROM g)
+SELECT page_urlhost, rank, page_urlpath, engaged_seconds, page_views FROM r WHERE rank <= 10"""
+
+REFERRER_ENGAGEMENT_SQL = "WITH" + PV_PE_CTE + """
+SELECT refr_medium, refr_source, count(*) AS page_views,
+  CAST(sum(time_engaged_in_s) AS BIGINT) AS engaged_seconds,
+  CAST(sum(time_engaged_in_s) AS DOUBLE) / count(*) AS avg_engaged_seconds
+FROM t GROUP BY 1, 2"""
+
+CAMPAIGN_ENGAGEMENT_SQL = "WITH" + PV_PE_CTE + """
+SELECT mkt_source, mkt_medium, mkt_campaign, count(*) AS page_views,
+  count(DISTINCT domain_userid) AS visitors, CAST(sum(time_engaged_in_s) AS BIGINT) AS engaged_seconds
+FROM t WHERE mkt_source IS NOT NULL OR mkt_medium IS NOT NULL OR mkt_campaign IS NOT NULL
+GROUP BY 1, 2, 3"""
+
+COUNTRY_ENGAGEMENT_SQL = "WITH" + PV_PE_CTE + """
+SELECT geo_country, count(*) AS page_views, count(DISTINCT domain_userid) AS visitors,
+  CAST(sum(time_engaged_in_s) AS BIGINT) AS engaged_seconds,
+  CAST(sum(time_engaged_in_s) AS DOUBLE) / count(*) AS avg_engaged_seconds
+FROM t GROUP BY 1"""
+
+BROWSER_DEVICE_ENGAGEMENT_SQL = "WITH" + EVENTS_WITH_PAGE_VIEW_CTE + """,
+ua AS (SELECT pvid, ua[1].useragentFamily AS useragent_family, ua[1].osFamily AS os_family,
+         ua[1].deviceFamily AS device_family
+       FROM (SELECT *, contexts_com_example_ua_parser_context_1 AS ua, row_number() OVER (
+               PARTITION BY pvid ORDER BY dvce_created_tstamp ASC NULLS FIRST, event_id ASC) AS rn
+             FROM ev WHERE platform = 'web' AND event_name = 'page_view') WHERE rn = 1),
+pd AS (""" + PAGE_ENGAGEMENT_DIRECT_SQL + """)
+SELECT useragent_family, os_family, device_family, count(*) AS page_views,
+  CAST(sum(pd.time_engaged_in_s) AS BIGINT) AS engaged_seconds
+FROM ua LEFT JOIN pd ON ua.pvid IS NOT DISTINCT FROM pd.page_view_id GROUP BY 1, 2, 3"""
+
+ENGAGED_TIME_HISTOGRAM_SQL = "WITH pe AS (" + PAGE_ENGAGEMENT_SQL + """)
+SELECT CASE WHEN time_engaged_in_s < 0 THEN 'none' WHEN time_engaged_in_s = 0 THEN '0'
+            WHEN time_engaged_in_s <= 30 THEN '10-30' WHEN time_engaged_in_s <= 60 THEN '40-60'
+            WHEN time_engaged_in_s <= 300 THEN '70-300' WHEN time_engaged_in_s <= 1800 THEN '310-1800'
+            ELSE '1810+' END AS bucket,
+  count(*) AS page_views, CAST(sum(time_engaged_in_s) AS BIGINT) AS engaged_seconds
+FROM pe GROUP BY 1"""
+
+HOURLY_ENGAGEMENT_SQL = "WITH pe AS (" + PAGE_ENGAGEMENT_SQL + """)
+SELECT CAST((epoch_us(min_tstamp) // 3600000000) % 24 AS INTEGER) AS hour, count(*) AS page_views,
+  CAST(sum(time_engaged_in_s) AS BIGINT) AS engaged_seconds
+FROM pe GROUP BY 1"""
+
+VISITOR_FIRST_TOUCH_SQL = "WITH" + PV_PE_CTE + """
+SELECT domain_userid, page_view_id, dvce_created_tstamp, page_urlhost, page_urlpath, refr_medium,
+  refr_source, mkt_source, mkt_medium, mkt_campaign
+FROM (SELECT *, row_number() OVER (PARTITION BY domain_userid
+        ORDER BY dvce_created_tstamp ASC NULLS FIRST, page_view_id ASC NULLS LAST) AS rn
+      FROM t WHERE domain_userid IS NOT NULL) WHERE rn = 1"""
+
+LANDING_PAGES_SQL = "WITH" + PV_PE_CTE + """
+SELECT page_urlhost, page_urlpath, count(*) AS sessions,
+  CAST(sum(time_engaged_in_s) AS BIGINT) AS engaged_seconds
+FROM (SELECT *, row_number() OVER (PARTITION BY domain_userid, domain_sessionidx
+        ORDER BY dvce_created_tstamp ASC NULLS FIRST, page_view_id ASC NULLS LAST) AS rn
+      FROM t WHERE domain_userid IS NOT NULL AND domain_sessionidx IS NOT NULL)
+WHERE rn = 1 GROUP BY 1, 2"""
+
+PAGE_VIEWS_WITH_ENGAGEMENT_SQL = "WITH" + PV_PE_CTE + """
+SELECT page_view_id, domain_userid, domain_sessionidx, page_urlhost, page_urlpath, page_title,
+  refr_medium, mkt_campaign, geo_country, br_family, dvce_type, dvce_created_tstamp,
+  min_tstamp, max_tstamp, pv_count, pp_count, time_engaged_in_s
+FROM t"""
