@@ -18,7 +18,6 @@ the verdict on a line depends on that line alone.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -70,11 +69,6 @@ class ContextType:
     def column(self) -> str:
         return f"contexts_{self.vendor.replace('.', '_')}_{self.name}_{self.major}"
 
-    def matches(self, schema_uri: Column) -> Column:
-        pattern = (r"^[^:/]+:" + re.escape(self.vendor) + "/" + re.escape(self.name)
-                   + r"/jsonschema/" + str(self.major) + r"-\d+-\d+$")
-        return schema_uri.rlike(pattern)
-
 
 DEFAULT_CONTEXTS = [
     ContextType("com.example", "web_page", 1, WEB_PAGE_CONTEXT_TYPE.elementType),
@@ -99,7 +93,7 @@ def _try_cast(c: Column, type_name: str) -> Column:
     return c.try_cast(type_name)
 
 
-def _field_ok(kind: str, text: Column) -> Column:
+def _field_ok(kind: str, text: Column, parsed: Column | None = None) -> Column:
     """True when a non-empty field of the given kind holds a valid value."""
     if kind == "timestamp":
         return parse_utc_timestamp(text).isNotNull()
@@ -108,39 +102,33 @@ def _field_ok(kind: str, text: Column) -> Column:
     if kind == "boolean":
         return text.isin("0", "1")
     if kind == "contexts":
-        return envelope_ok(text)
+        return envelope_ok(F.try_parse_json(text) if parsed is None else parsed)
     return F.lit(True)
 
 
-def envelope_ok(text: Column) -> Column:
-    """A JSON object whose 'data' is an array of objects with a string 'schema' and an object 'data'."""
-    v = F.try_parse_json(text)
-    entities = F.try_variant_get(v, "$.data", "array<variant>")
+def envelope_ok(parsed: Column) -> Column:
+    """A parsed JSON object whose 'data' is an array of objects, each with a string 'schema'
+    and an object 'data'.  ``parsed`` is the result of ``try_parse_json`` (NULL if not JSON)."""
+    entities = F.try_variant_get(parsed, "$.data", "array<variant>")
     each_ok = F.forall(entities, lambda e: F.coalesce(
         (F.schema_of_variant(F.variant_get(e, "$.schema", "variant")) == "STRING")
-        & F.schema_of_variant(F.variant_get(e, "$.data", "variant")).startswith("OBJECT"),
+        & F.try_variant_get(e, "$.data", "map<string,variant>").isNotNull(),
         F.lit(False)))
-    return F.coalesce(
-        F.schema_of_variant(v).startswith("OBJECT") & entities.isNotNull() & each_ok,
-        F.lit(False))
+    return F.coalesce(entities.isNotNull() & each_ok, F.lit(False))
 
 
 def _fields(line: Column) -> Column:
     return F.split(line, "\t", -1)
 
 
-def line_problem(line: str | Column = "line", layout: list[tuple[str, str]] | None = None) -> Column:
-    """Why a line cannot be decoded: 'field_count', 'bad_value', 'bad_contexts', or NULL if valid."""
-    layout = layout or ENRICHED_LAYOUT
-    line = F.col(line) if isinstance(line, str) else line
-    parts = _fields(line)
+def _problem(parts: Column, parsed: dict[int, Column], layout: list[tuple[str, str]]) -> Column:
     bad_value = F.lit(False)
     bad_contexts = F.lit(False)
     for i, (_, kind) in enumerate(layout):
         if kind == "string":
             continue
         text = F.get(parts, i)
-        bad = (text != "") & ~_field_ok(kind, text)
+        bad = (text != "") & ~_field_ok(kind, text, parsed.get(i))
         if kind == "contexts":
             bad_contexts = bad_contexts | bad
         else:
@@ -150,54 +138,87 @@ def line_problem(line: str | Column = "line", layout: list[tuple[str, str]] | No
             .when(bad_contexts, F.lit("bad_contexts")))
 
 
+def line_problem(line: str | Column = "line", layout: list[tuple[str, str]] | None = None) -> Column:
+    """Why a line cannot be decoded: 'field_count', 'bad_value', 'bad_contexts', or NULL if valid."""
+    layout = layout or ENRICHED_LAYOUT
+    line = F.col(line) if isinstance(line, str) else line
+    return _problem(_fields(line), {}, layout)
+
+
 def validate_lines(lines: DataFrame, layout: list[tuple[str, str]] | None = None) -> DataFrame:
     """(file_name, line_no, problem) for every line that cannot be decoded."""
-    return (lines.select("file_name", "line_no", line_problem("line", layout).alias("problem"))
+    layout = layout or ENRICHED_LAYOUT
+    return (_split_and_parse(lines, layout, ("file_name", "line_no"))
+            .select("file_name", "line_no", _problem_of_parsed(layout).alias("problem"))
             .where(F.col("problem").isNotNull()))
 
 
+def _split_and_parse(lines: DataFrame, layout: list[tuple[str, str]],
+                     keep: tuple[str, ...]) -> DataFrame:
+    """Split each line once and parse each context envelope once (as VARIANT)."""
+    parts = _fields(F.col("line"))
+    envelopes = [F.try_parse_json(F.nullif(F.get(parts, i), F.lit(""))).alias(f"_env{i}")
+                 for i, (_, kind) in enumerate(layout) if kind == "contexts"]
+    cols = [c for c in keep if c in lines.columns]
+    return lines.select(*cols, "line", parts.alias("_parts"), *envelopes)
+
+
+def _problem_of_parsed(layout: list[tuple[str, str]]) -> Column:
+    parsed = {i: F.col(f"_env{i}") for i, (_, kind) in enumerate(layout) if kind == "contexts"}
+    return _problem(F.col("_parts"), parsed, layout)
+
+
 def require_valid(lines: DataFrame, layout: list[tuple[str, str]] | None = None) -> DataFrame:
     """Fail the job, naming the line, as soon as an invalid line is read.
 
     The guard sits in a filter, so Catalyst cannot prune it away even when no
     column of the result is used (``count()`` still fails).
     """
-    problem = line_problem("line", layout)
-    where = F.concat_ws(":", F.col("file_name"), F.col("line_no").cast("string")) \
-        if "file_name" in lines.columns else F.lit("?")
+    return _guarded(_split_and_parse(lines, layout or ENRICHED_LAYOUT,
+                                     ("file_name", "line_no")), layout or ENRICHED_LAYOUT)
+
+
+def _guarded(parsed: DataFrame, layout: list[tuple[str, str]]) -> DataFrame:
+    problem = _problem_of_parsed(layout)
+    where = (F.concat_ws(":", F.col("file_name"), F.col("line_no").cast("string"))
+             if "file_name" in parsed.columns else F.lit("?"))
     guard = F.when(problem.isNull(), F.lit(True)).otherwise(
         F.raise_error(F.concat(F.lit("invalid enriched line "), where, F.lit(" ("), problem,
                                F.lit("): "), F.substring(F.col("line"), 1, 2000))))
-    return lines.where(guard)
+    return parsed.where(guard)
 
 
 def _entities_of(ct: ContextType, entities: Column) -> Column:
     """The typed ``data`` of the entities of one context type, in envelope order; NULL if none."""
-    kept = F.filter(entities, lambda e: ct.matches(e["schema"]))
+    prefix = f"{ct.vendor}/{ct.name}/jsonschema/{ct.major}-"
+    kept = F.filter(entities, lambda e: F.substring_index(e["schema"], ":", -1).startswith(prefix))
     typed = F.transform(kept, lambda e: F.try_variant_get(e["data"], "$",
                                                           ct.element_type.simpleString()))
     return F.when(F.size(kept) > 0, typed)
 
 
-def _decode_contexts(text: Column, wanted: list[ContextType]) -> list[Column]:
-    entities = F.try_variant_get(F.try_parse_json(text), "$.data",
-                                 "array<struct<schema:string,data:variant>>")
-    return [_entities_of(ct, entities).alias(ct.column) for ct in wanted]
-
-
 def decode_lines(lines: DataFrame, layout: list[tuple[str, str]] | None = None,
                  contexts: list[ContextType] | None = None, strict: bool = False,
-                 keep_position: bool = False) -> DataFrame:
+                 keep_position: bool = False, spread: int | None = None) -> DataFrame:
     """Decode enriched lines into atomic events (valid lines only).
 
+    Each line is split once and each context envelope parsed once; validity
+    is a filter over those columns and decoding a projection after it.
     Columns the layout lacks are NULL; the result has the atomic events schema
     (plus file_name and line_no with ``keep_position``).  ``strict`` fails the
-    job on the first invalid line instead of skipping it.
+    job on the first invalid line instead of skipping it.  ``spread``
+    round-robins the lines over that many partitions first, for inputs with
+    few large unsplittable (gzip) files.
     """
     layout = layout or ENRICHED_LAYOUT
     contexts = DEFAULT_CONTEXTS if contexts is None else contexts
-    src = require_valid(lines, layout) if strict else lines.where(line_problem("line", layout).isNull())
-    parts = _fields(F.col("line"))
+    if spread:
+        lines = lines.repartition(spread)
+    keep = ("file_name", "line_no") if (strict or keep_position) else ()
+    parsed = _split_and_parse(lines, layout, keep)
+    valid = (_guarded(parsed, layout) if strict
+             else parsed.where(_problem_of_parsed(layout).isNull()))
+    parts = F.col("_parts")
     cols: list[Column] = []
     for i, (name, kind) in enumerate(layout):
         text = F.nullif(F.get(parts, i), F.lit(""))
@@ -210,9 +231,11 @@ def decode_lines(lines: DataFrame, layout: list[tuple[str, str]] | None = None,
         elif kind == "boolean":
             cols.append((text == "1").alias(name))
         elif kind == "contexts":
-            cols.extend(_decode_contexts(text, contexts))
+            entities = F.try_variant_get(F.col(f"_env{i}"), "$.data",
+                                         "array<struct<schema:string,data:variant>>")
+            cols.extend(_entities_of(ct, entities).alias(ct.column) for ct in contexts)
     position = [c for c in ("file_name", "line_no") if keep_position and c in lines.columns]
-    decoded = src.select(*position, *cols)
+    decoded = valid.select(*position, *cols)
     schema = atomic_schema()
     extra = [ct.column for ct in contexts if ct.column not in schema.fieldNames()]
     return decoded.select(*position, *[_conformed(decoded, f) for f in schema.fields], *extra)
