@@ -293,3 +293,56 @@ def load_enriched_events(spark: SparkSession, path: str | list[str], strict: boo
          .where(F.col("problem").isNotNull())
          .write.mode("overwrite").parquet(quarantine_path))
     return decode_lines(lines, layout, contexts, strict=strict)
+
+
+# Reference SQL (DuckDB) for the tests: validity and decoding of the enriched
+# line layout stated over the enriched_lines table.
+_TIME_SQL = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d+)?|T\d{2}:\d{2}:\d{2}(\.\d+)?Z?)$"
+
+
+def _time_ok_sql(f: str) -> str:
+    return (f"({f} = '' OR (regexp_full_match({f}, '{_TIME_SQL}') AND "
+            f"try_cast(replace(replace({f}, 'T', ' '), 'Z', '') AS TIMESTAMP) IS NOT NULL))")
+
+
+def _int_ok_sql(f: str) -> str:
+    return f"({f} = '' OR (regexp_full_match({f}, '-?[0-9]+') AND try_cast({f} AS BIGINT) IS NOT NULL))"
+
+
+LINE_FIELDS_CTE = """
+f AS (SELECT file_name, line_no, line, string_split(line, chr(9)) AS p FROM enriched_lines),
+judged AS (
+  SELECT *, CASE
+    WHEN len(p) <> 25 THEN 'field_count'
+    WHEN NOT (""" + " AND ".join(
+    [_time_ok_sql(f"p[{i}]") for i in (3, 4, 5)] + [_int_ok_sql(f"p[{i}]") for i in (12, 18)]
+    + ["p[24] IN ('', '0', '1')"]) + """) THEN 'bad_value'
+    WHEN p[25] <> '' AND NOT coalesce(CASE WHEN json_valid(p[25]) THEN
+      json_type(p[25]) = 'OBJECT' AND json_type(p[25], '$.data') = 'ARRAY'
+      AND coalesce(list_bool_and(list_transform(json_extract(p[25], '$.data[*]'), lambda e:
+            json_type(e) = 'OBJECT' AND json_type(e, '$.schema') = 'VARCHAR'
+            AND json_type(e, '$.data') = 'OBJECT')), true) END, false) THEN 'bad_contexts'
+  END AS problem
+  FROM f)"""
+
+VALIDATE_LINES_SQL = "WITH" + LINE_FIELDS_CTE + """
+SELECT file_name, line_no, problem FROM judged WHERE problem IS NOT NULL"""
+
+
+def _ts_sql(f: str) -> str:
+    return f"CAST(replace(replace(nullif({f}, ''), 'T', ' '), 'Z', '') AS TIMESTAMP)"
+
+
+def _first_entity_sql(name: str) -> str:
+    return (f"list_filter(CASE WHEN p[25] = '' THEN NULL ELSE json_extract(p[25], '$.data[*]') END, "
+            f"lambda e: split_part(e ->> '$.schema', ':', -1) LIKE 'com.example/{name}/jsonschema/1-%')[1]")
+
+
+# Decoded events as the model reads them (timestamps as UTC wall time).
+DECODED_LINES_CTE = LINE_FIELDS_CTE + """,
+decoded AS (
+  SELECT nullif(p[7], '') AS event_id, nullif(p[2], '') AS platform,
+    nullif(p[6], '') AS event_name, """ + _ts_sql("p[5]") + """ AS derived_tstamp,
+    """ + _ts_sql("p[4]") + """ AS dvce_created_tstamp,
+    """ + _first_entity_sql("web_page") + """ ->> '$.data.id' AS pvid
+  FROM judged WHERE problem IS NULL)"""
