@@ -45,15 +45,27 @@ def rank_page_view_events(events: DataFrame, web_page_column: str | None = None)
 
     Output: page_view_id, event_id, dvce_created_tstamp, n (1, 2, ...; NULL
     device times first, then event id).  Repeated rows are numbered too.
+
+    Copies of one (page view, event, device time) key are interchangeable, so
+    they are counted with a map-side-combined aggregation first; the window
+    then numbers distinct keys with a running sum of copy counts, and each key
+    is expanded back into its copies.  A group of copies of any size is one
+    row in the window.
     """
     kept_ids = event_verdicts(events, web_page_column).where(~F.col("ambiguous")).select("event_id")
-    rows = (web_page_view_events(events)
+    keys = (web_page_view_events(events)
+            .where(F.col("event_id").isNotNull())
             .select(page_view_id_of(events, web_page_column).alias("page_view_id"),
                     "event_id", "dvce_created_tstamp")
+            .groupBy("page_view_id", "event_id", "dvce_created_tstamp")
+            .agg(F.count(F.lit(1)).alias("_copies"))
             .join(kept_ids, "event_id", "left_semi"))
-    w = Window.partitionBy("page_view_id").orderBy(*_device_order())
-    return (rows.withColumn("n", F.row_number().over(w))
-            .select("page_view_id", "event_id", "dvce_created_tstamp", "n"))
+    earlier = (Window.partitionBy("page_view_id").orderBy(*_device_order())
+               .rowsBetween(Window.unboundedPreceding, -1))
+    numbered = keys.withColumn("_before", F.coalesce(F.sum("_copies").over(earlier), F.lit(0)))
+    first, last = F.col("_before") + 1, F.col("_before") + F.col("_copies")
+    return numbered.select("page_view_id", "event_id", "dvce_created_tstamp",
+                           F.explode(F.sequence(first.cast("int"), last.cast("int"))).alias("n"))
 
 
 def first_per_page_view(ranked: DataFrame) -> DataFrame:
