@@ -216,8 +216,6 @@ def decode_lines(lines: DataFrame, layout: list[tuple[str, str]] | None = None,
         lines = lines.repartition(spread)
     keep = ("file_name", "line_no") if (strict or keep_position) else ()
     parsed = _split_and_parse(lines, layout, keep)
-    valid = (_guarded(parsed, layout) if strict
-             else parsed.where(_problem_of_parsed(layout).isNull()))
     parts = F.col("_parts")
     cols: list[Column] = []
     for i, (name, kind) in enumerate(layout):
@@ -234,8 +232,23 @@ def decode_lines(lines: DataFrame, layout: list[tuple[str, str]] | None = None,
             entities = F.try_variant_get(F.col(f"_env{i}"), "$.data",
                                          "array<struct<schema:string,data:variant>>")
             cols.extend(_entities_of(ct, entities).alias(ct.column) for ct in contexts)
+    # A valid line becomes one decoded row and an invalid one none (or an
+    # error in strict mode).  Using a generator rather than a filter keeps the
+    # split and the envelope parse in the projection below it, so each runs
+    # once per line; a filter would be pushed below that projection and
+    # repeat both.
+    problem = _problem_of_parsed(layout)
+    one = F.array(F.struct(*cols))
+    if strict:
+        where = (F.concat_ws(":", F.col("file_name"), F.col("line_no").cast("string"))
+                 if "file_name" in parsed.columns else F.lit("?"))
+        rows = F.when(problem.isNull(), one).otherwise(F.raise_error(F.concat(
+            F.lit("invalid enriched line "), where, F.lit(" ("), problem, F.lit("): "),
+            F.substring(F.col("line"), 1, 2000))))
+    else:
+        rows = F.when(problem.isNull(), one)
     position = [c for c in ("file_name", "line_no") if keep_position and c in lines.columns]
-    decoded = valid.select(*position, *cols)
+    decoded = parsed.select(*position, F.inline(rows))
     schema = atomic_schema()
     extra = [ct.column for ct in contexts if ct.column not in schema.fieldNames()]
     return decoded.select(*position, *[_conformed(decoded, f) for f in schema.fields], *extra)
