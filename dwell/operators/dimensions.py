@@ -96,7 +96,10 @@ def page_views(events: DataFrame, web_page_column: str | None = None,
     kept = per_event.join(kept_ids, "event_id", "left_semi")
     if drop_missing:
         kept = kept.where(F.col("page_view_id").isNotNull())
-    chosen = _first_per(kept, "page_view_id", _device_order())
+    # Rows tied on device time and event id are interchangeable; a hash of the
+    # row makes the pick repeatable from run to run.
+    tie = F.xxhash64(*[c for c in PAGE_VIEW_DIMENSIONS if c != "page_view_id"])
+    chosen = _first_per(kept, "page_view_id", _device_order() + [tie.asc()])
     return chosen.select(*PAGE_VIEW_DIMENSIONS, F.lit(1).alias("n"))
 
 
