@@ -1,5 +1,7 @@
-"""Scalar column helpers: context access, event flags, epoch seconds and heartbeat buckets."""
+"""Column helpers: context access, event flags, epoch seconds, heartbeat buckets and the
+engagement aggregates."""
 
+from dwell.functions.aggregates import engaged_time, page_event_counts, page_time_bounds
 from dwell.functions.columns import (
     HEARTBEAT_SECONDS,
     epoch_seconds,
@@ -14,6 +16,9 @@ from dwell.functions.columns import (
 
 __all__ = [
     "HEARTBEAT_SECONDS",
+    "engaged_time",
+    "page_event_counts",
+    "page_time_bounds",
     "epoch_seconds",
     "event_flag",
     "first_context",

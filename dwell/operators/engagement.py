@@ -22,7 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dwell.functions import HEARTBEAT_SECONDS, event_flag, heartbeat_bucket
+from dwell.functions import (HEARTBEAT_SECONDS, engaged_time, heartbeat_bucket,
+                             page_event_counts, page_time_bounds)
 from dwell.operators.context import (EVENTS_WITH_PAGE_VIEW_CTE, KEPT_EVENTS_CTE, _is_unambiguous,
                                      page_view_id_of)
 from dwell.schema import ENGAGEMENT_COLUMNS
@@ -52,15 +53,11 @@ def _bucket_partials(rows: DataFrame, keys: list[str], heartbeat: int) -> DataFr
     return (rows.select(
                 *keys,
                 F.when(eng, heartbeat_bucket(ts, heartbeat)).alias("bucket"),
-                event_flag("page_view").alias("_v"),
-                event_flag("page_ping").alias("_p"),
+                "event_name",
                 F.when(eng, ts).alias("_ts"),
                 eng.cast("int").alias("_e"))
             .groupBy(*keys, "bucket")
-            .agg(F.sum("_v").alias("pv_count"),
-                 F.sum("_p").alias("pp_count"),
-                 F.min("_ts").alias("min_tstamp"),
-                 F.max("_ts").alias("max_tstamp"),
+            .agg(*page_event_counts("event_name"), *page_time_bounds("_ts"),
                  F.max("_e").alias("_eng")))
 
 
@@ -81,8 +78,7 @@ def _roll_up(bucket_rows: DataFrame, heartbeat: int, approx_rsd: float | None =
                  F.max("max_tstamp").alias("max_tstamp"),
                  F.sum("pv_count").cast("bigint").alias("pv_count"),
                  F.sum("pp_count").cast("bigint").alias("pp_count"),
-                 (F.lit(heartbeat) * buckets - F.lit(heartbeat)).cast("bigint")
-                 .alias("time_engaged_in_s"))
+                 engaged_time(buckets, heartbeat))
             .select(*ENGAGEMENT_COLUMNS))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dwell.operators import approx, context, engagement, dimensions as pv, activity as vis
 from dwell.plans import jobs, model, quality, reports, upsert
+from dwell.sources import json_events as json_source
 from dwell.sources import lines as line_source
 from dwell.sources.tables import TABLE_FILES, read_atomic_events, read_table, work_dir
 from dwell.streaming import tables as st
@@ -191,6 +192,18 @@ def approx_page_view_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- whole jobs --------------------------------------------------------------
 
+def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid enriched lines decoded to atomic events, with their file name and line number."""
+    return line_source.decode_lines(read_table(spark, data_dir, "enriched_lines"),
+                                    keep_position=True)
+
+
+def load_json_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Well-formed JSON documents decoded to atomic events, with their file name."""
+    return json_source.decode_json_events(read_table(spark, data_dir, "event_json"),
+                                          keep=("file_name",))
+
+
 def validate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_source.validate_lines(read_table(spark, data_dir, "enriched_lines"))
 
