@@ -35,14 +35,17 @@ def decode_json_events(docs: DataFrame, doc_column: str = "doc", vendor: str = "
                        keep: tuple[str, ...] = ()) -> DataFrame:
     """Well-formed JSON documents to atomic events (malformed ones are skipped).
 
-    ``keep`` names input columns (such as ``file_name``) to carry along.
+    ``keep`` names input columns (such as ``file_name``) to carry along.  A
+    usable document becomes one row through a generator rather than a
+    filter, so the parse in the projection below runs once per document (a
+    filter would be pushed below that projection and parse again).
     """
     schema = atomic_schema(vendor)
     parsed = docs.select(*keep, _parsed(F.col(doc_column)).alias("_v"))
-    usable = parsed.where(_is_object(F.col("_v")))
-    cols = [F.try_variant_get(F.col("_v"), "$." + f.name, f.dataType.simpleString()).alias(f.name)
-            for f in schema.fields]
-    return usable.select(*keep, *cols)
+    v = F.col("_v")
+    row = F.struct(*[F.try_variant_get(v, "$." + f.name, f.dataType.simpleString()).alias(f.name)
+                     for f in schema.fields])
+    return parsed.select(*keep, F.inline(F.when(_is_object(v), F.array(row))))
 
 
 def malformed_json_events(docs: DataFrame, doc_column: str = "doc",
