@@ -46,24 +46,42 @@ def rank_page_view_events(events: DataFrame, web_page_column: str | None = None)
     Output: page_view_id, event_id, dvce_created_tstamp, n (1, 2, ...; NULL
     device times first, then event id).  Repeated rows are numbered too.
 
-    Copies of one (page view, event, device time) key are interchangeable, so
-    they are counted with a map-side-combined aggregation first; the window
-    then numbers distinct keys with a running sum of copy counts, and each key
-    is expanded back into its copies.  A group of copies of any size is one
-    row in the window.
+    No page view is numbered by a single task:
+
+    * copies of one (page view, event, device time) key are interchangeable,
+      so they are counted with a map-side-combined aggregation and expanded
+      back at the end; a group of copies is one row;
+    * each page view's keys are cut into ordered slices (the hour of the
+      device time; for NULL device times, which order by event id, a prefix
+      of the event id).  Keys are numbered within their slice, and each slice
+      is offset by the copies in the earlier slices of its page view, taken
+      from a small per-slice table.
     """
     kept_ids = event_verdicts(events, web_page_column).where(~F.col("ambiguous")).select("event_id")
+    dvce = F.col("dvce_created_tstamp")
     keys = (web_page_view_events(events)
             .where(F.col("event_id").isNotNull())
             .select(page_view_id_of(events, web_page_column).alias("page_view_id"),
                     "event_id", "dvce_created_tstamp")
             .groupBy("page_view_id", "event_id", "dvce_created_tstamp")
             .agg(F.count(F.lit(1)).alias("_copies"))
-            .join(kept_ids, "event_id", "left_semi"))
-    earlier = (Window.partitionBy("page_view_id").orderBy(*_device_order())
+            .join(kept_ids, "event_id", "left_semi")
+            .withColumn("_hour", F.floor(F.unix_seconds(dvce) / F.lit(3600)))
+            .withColumn("_prefix", F.when(dvce.isNull(), F.substring("event_id", 1, 2))))
+    slice_keys = ["page_view_id", "_hour", "_prefix"]
+    within = (Window.partitionBy(*slice_keys).orderBy(*_device_order())
+              .rowsBetween(Window.unboundedPreceding, -1))
+    local = keys.withColumn("_local", F.coalesce(F.sum("_copies").over(within), F.lit(0)))
+    earlier = (Window.partitionBy("page_view_id")
+               .orderBy(F.col("_hour").asc_nulls_first(), F.col("_prefix").asc_nulls_first())
                .rowsBetween(Window.unboundedPreceding, -1))
-    numbered = keys.withColumn("_before", F.coalesce(F.sum("_copies").over(earlier), F.lit(0)))
-    first, last = F.col("_before") + 1, F.col("_before") + F.col("_copies")
+    offsets = (keys.groupBy(*slice_keys).agg(F.sum("_copies").alias("_size"))
+               .withColumn("_offset", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
+               .select(*[F.col(c).alias("_o" + c) for c in slice_keys], "_offset"))
+    same_slice = [local[c].eqNullSafe(offsets["_o" + c]) for c in slice_keys]
+    numbered = local.join(offsets, same_slice, "inner")
+    first = F.col("_offset") + F.col("_local") + 1
+    last = F.col("_offset") + F.col("_local") + F.col("_copies")
     return numbered.select("page_view_id", "event_id", "dvce_created_tstamp",
                            F.explode(F.sequence(first.cast("int"), last.cast("int"))).alias("n"))
 

@@ -153,3 +153,19 @@ def test_doubling_rows_doubles_counts_only(spark):
     assert sorted(map(repr, page_context(ev).collect())) == sorted(
         map(repr, page_context(twice).collect()))
     assert singleton_page_context(twice).count() == 0
+
+
+def test_ranking_matches_brute_force_across_slices(spark):
+    # One page view with events over many hours, repeated copies, equal device
+    # times and NULL device times (made-up rows).
+    rows = []
+    for i in range(40):
+        device = None if i % 7 == 0 else (i % 13) * 1800 + (i % 3)
+        copies = 1 + i % 3
+        for _ in range(copies):
+            rows.append((f"k{i:03d}", "page_view", "web", ["K"], 0, device, "u", 1))
+    ev = events_frame(spark, rows)
+    got = sorted((r.event_id, r.n) for r in rank_page_view_events(ev).collect())
+    keyed = sorted(rows, key=lambda r: (r[5] is not None, r[5] or 0, r[0]))
+    want = sorted((r[0], i + 1) for i, r in enumerate(keyed))
+    assert got == want
