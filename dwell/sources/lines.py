@@ -86,11 +86,7 @@ def parse_utc_timestamp(text: Column) -> Column:
     so the session time zone does not matter.
     """
     iso = F.regexp_replace(F.regexp_replace(text, " ", "T"), "Z$", "")
-    return F.when(text.rlike(_TIME_TEXT), _try_cast(F.concat(iso, F.lit("Z")), "timestamp"))
-
-
-def _try_cast(c: Column, type_name: str) -> Column:
-    return c.try_cast(type_name)
+    return F.when(text.rlike(_TIME_TEXT), F.concat(iso, F.lit("Z")).try_cast("timestamp"))
 
 
 def _field_ok(kind: str, text: Column, parsed: Column | None = None) -> Column:
@@ -98,7 +94,7 @@ def _field_ok(kind: str, text: Column, parsed: Column | None = None) -> Column:
     if kind == "timestamp":
         return parse_utc_timestamp(text).isNotNull()
     if kind == "bigint":
-        return text.rlike(_INT_TEXT) & _try_cast(text, "bigint").isNotNull()
+        return text.rlike(_INT_TEXT) & text.try_cast("bigint").isNotNull()
     if kind == "boolean":
         return text.isin("0", "1")
     if kind == "contexts":
@@ -178,13 +174,17 @@ def require_valid(lines: DataFrame, layout: list[tuple[str, str]] | None = None)
                                      ("file_name", "line_no")), layout or ENRICHED_LAYOUT)
 
 
-def _guarded(parsed: DataFrame, layout: list[tuple[str, str]]) -> DataFrame:
-    problem = _problem_of_parsed(layout)
+def _invalid_line_error(parsed: DataFrame, problem: Column) -> Column:
+    """An error naming the file and line number (when known), the problem and the line."""
     where = (F.concat_ws(":", F.col("file_name"), F.col("line_no").cast("string"))
              if "file_name" in parsed.columns else F.lit("?"))
-    guard = F.when(problem.isNull(), F.lit(True)).otherwise(
-        F.raise_error(F.concat(F.lit("invalid enriched line "), where, F.lit(" ("), problem,
-                               F.lit("): "), F.substring(F.col("line"), 1, 2000))))
+    return F.raise_error(F.concat(F.lit("invalid enriched line "), where, F.lit(" ("), problem,
+                                  F.lit("): "), F.substring(F.col("line"), 1, 2000)))
+
+
+def _guarded(parsed: DataFrame, layout: list[tuple[str, str]]) -> DataFrame:
+    problem = _problem_of_parsed(layout)
+    guard = F.when(problem.isNull(), F.lit(True)).otherwise(_invalid_line_error(parsed, problem))
     return parsed.where(guard)
 
 
@@ -225,7 +225,7 @@ def decode_lines(lines: DataFrame, layout: list[tuple[str, str]] | None = None,
         elif kind == "timestamp":
             cols.append(parse_utc_timestamp(text).alias(name))
         elif kind == "bigint":
-            cols.append(_try_cast(text, "bigint").alias(name))
+            cols.append(text.try_cast("bigint").alias(name))
         elif kind == "boolean":
             cols.append((text == "1").alias(name))
         elif kind == "contexts":
@@ -239,14 +239,9 @@ def decode_lines(lines: DataFrame, layout: list[tuple[str, str]] | None = None,
     # repeat both.
     problem = _problem_of_parsed(layout)
     one = F.array(F.struct(*cols))
+    rows = F.when(problem.isNull(), one)
     if strict:
-        where = (F.concat_ws(":", F.col("file_name"), F.col("line_no").cast("string"))
-                 if "file_name" in parsed.columns else F.lit("?"))
-        rows = F.when(problem.isNull(), one).otherwise(F.raise_error(F.concat(
-            F.lit("invalid enriched line "), where, F.lit(" ("), problem, F.lit("): "),
-            F.substring(F.col("line"), 1, 2000))))
-    else:
-        rows = F.when(problem.isNull(), one)
+        rows = rows.otherwise(_invalid_line_error(parsed, problem))
     position = [c for c in ("file_name", "line_no") if keep_position and c in lines.columns]
     decoded = parsed.select(*position, F.inline(rows))
     schema = atomic_schema()
