@@ -354,3 +354,51 @@ decoded AS (
     """ + _ts_sql("p[4]") + """ AS dvce_created_tstamp,
     """ + _first_entity_sql("web_page") + """ ->> '$.data.id' AS pvid
   FROM judged WHERE problem IS NULL)"""
+
+
+def _decoded_field_sql(i: int, kind: str) -> str:
+    text = f"nullif(p[{i + 1}], '')"
+    if kind == "timestamp":
+        return _ts_sql(f"p[{i + 1}]")
+    if kind == "bigint":
+        return f"CAST({text} AS BIGINT)"
+    if kind == "boolean":
+        return f"({text} = '1')"
+    return text
+
+
+def _entity_list_sql(name: str, fields: list[str]) -> str:
+    entities = (f"list_filter(CASE WHEN p[25] = '' THEN NULL ELSE json_extract(p[25], '$.data[*]') "
+                f"END, lambda e: split_part(e ->> '$.schema', ':', -1) "
+                f"LIKE 'com.example/{name}/jsonschema/1-%')")
+    pack = ", ".join(f"{f} := e ->> '$.data.{f}'" for f in fields)
+    return (f"CASE WHEN len({entities}) > 0 THEN "
+            f"list_transform({entities}, lambda e: struct_pack({pack})) END")
+
+
+def _decoded_columns_sql() -> str:
+    from dwell.schema import UA_FIELDS
+
+    by_name = {name: _decoded_field_sql(i, kind) for i, (name, kind) in enumerate(ENRICHED_LAYOUT)}
+    by_name["contexts_com_example_web_page_1"] = _entity_list_sql("web_page", ["id"])
+    by_name["contexts_com_example_ua_parser_context_1"] = _entity_list_sql(
+        "ua_parser_context", [f for f, _ in UA_FIELDS])
+    cols = []
+    for field in atomic_schema().fields:
+        expr = by_name.get(field.name)
+        if expr is None:
+            expr = f"CAST(NULL AS {_duck_type(field.dataType)})"
+        cols.append(f"{expr} AS {field.name}")
+    return ",\n  ".join(cols)
+
+
+def _duck_type(dtype: T.DataType) -> str:
+    return {"string": "VARCHAR", "bigint": "BIGINT", "double": "DOUBLE", "boolean": "BOOLEAN",
+            "timestamp": "TIMESTAMP"}[dtype.simpleString()]
+
+
+# All 64 atomic columns of the valid lines, with file name and line number.
+DECODE_EVENTS_SQL = "WITH" + LINE_FIELDS_CTE + """
+SELECT file_name, line_no,
+  """ + _decoded_columns_sql() + """
+FROM judged WHERE problem IS NULL"""
