@@ -64,3 +64,27 @@ def read_json_events(spark: SparkSession, path: str | list[str], vendor: str = "
     docs = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(paths)
             .select(F.col("value").alias("doc")))
     return decode_json_events(docs, vendor=vendor)
+
+
+# Reference SQL (DuckDB) for the tests: the atomic columns of well-formed documents.
+def _json_column_sql(field) -> str:
+    from dwell.schema import UA_FIELDS
+
+    path = f"'$.{field.name}'"
+    kind = field.dataType.simpleString()
+    if kind.startswith("array"):
+        names = ["id"] if field.name.endswith("web_page_1") else [f for f, _ in UA_FIELDS]
+        pack = ", ".join(f"{n} := e ->> '$.{n}'" for n in names)
+        return (f"CASE WHEN json_type(doc, {path}) = 'ARRAY' THEN list_transform("
+                f"json_extract(doc, '$.{field.name}[*]'), lambda e: struct_pack({pack})) END")
+    text = f"json_extract_string(doc, {path})"
+    if kind == "timestamp":
+        return f"TRY_CAST(replace(replace({text}, 'T', ' '), 'Z', '') AS TIMESTAMP)"
+    duck = {"string": "VARCHAR", "bigint": "BIGINT", "double": "DOUBLE", "boolean": "BOOLEAN"}
+    return f"TRY_CAST({text} AS {duck[kind]})"
+
+
+LOAD_JSON_EVENTS_SQL = """
+SELECT file_name,
+  """ + ",\n  ".join(f"{_json_column_sql(f)} AS {f.name}" for f in atomic_schema().fields) + """
+FROM event_json WHERE json_valid(doc) AND json_type(doc) = 'OBJECT'"""
