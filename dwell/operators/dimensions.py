@@ -97,11 +97,16 @@ def _first_per(rows: DataFrame, key: str, order: list[Column]) -> DataFrame:
 
 
 def page_views(events: DataFrame, web_page_column: str | None = None,
-               drop_missing: bool = False) -> DataFrame:
+               drop_missing: bool = False, repeatable: bool = False) -> DataFrame:
     """One row per page view: the dimensions of its earliest kept web page view event.
 
     59 columns: :data:`dwell.schema.PAGE_VIEW_DIMENSIONS` and ``n`` (always 1).
     Page views with only pings, or only non-web views, have no row.
+
+    Rows tied on device time and event id are interchangeable.  With
+    ``repeatable`` a hash of the whole row breaks such ties so reruns pick the
+    same row; it reads every dimension column, so it is off by default to let
+    callers that use a few columns prune the rest at the scan.
     """
     needed = [c for c in PAGE_VIEW_DIMENSIONS if c != "page_view_id"] + ["event_id"]
     views = (web_page_view_events(events)
@@ -114,10 +119,10 @@ def page_views(events: DataFrame, web_page_column: str | None = None,
     kept = per_event.join(kept_ids, "event_id", "left_semi")
     if drop_missing:
         kept = kept.where(F.col("page_view_id").isNotNull())
-    # Rows tied on device time and event id are interchangeable; a hash of the
-    # row makes the pick repeatable from run to run.
-    tie = F.xxhash64(*[c for c in PAGE_VIEW_DIMENSIONS if c != "page_view_id"])
-    chosen = _first_per(kept, "page_view_id", _device_order() + [tie.asc()])
+    order = _device_order()
+    if repeatable:
+        order.append(F.xxhash64(*[c for c in PAGE_VIEW_DIMENSIONS if c != "page_view_id"]).asc())
+    chosen = _first_per(kept, "page_view_id", order)
     return chosen.select(*PAGE_VIEW_DIMENSIONS, F.lit(1).alias("n"))
 
 

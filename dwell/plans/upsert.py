@@ -33,7 +33,12 @@ from dwell.operators.context import page_view_id_of
 from dwell.operators.engagement import page_engagement
 from dwell.operators.dimensions import page_views
 
-MODELS = {"engagement": page_engagement, "page_views": page_views}
+MODELS = {
+    "engagement": page_engagement,
+    # Reruns of a finished day must reproduce the same snapshot, so ties
+    # between interchangeable rows are broken by a row hash.
+    "page_views": lambda events: page_views(events, repeatable=True),
+}
 
 
 def arrival_days(events: DataFrame) -> list[dt.date]:
