@@ -36,6 +36,25 @@ def with_page_view_id(events: DataFrame, web_page_column: str | None = None) ->
     return events.withColumn("page_view_id", page_view_id_of(events, web_page_column))
 
 
+# Page view tables can carry a NULL-free form of their key: the id with NULL
+# replaced by '' plus a flag telling the two apart.  Grouping and windowing on
+# these columns equals grouping on page_view_id with NULL as a value, and two
+# tables partitioned on them can be equi-joined (NULL matching NULL) without
+# another exchange, which a null-safe join on page_view_id would force.
+PAGE_VIEW_KEY = ["_pv_key", "_pv_missing"]
+
+
+def with_page_view_key(df: DataFrame) -> DataFrame:
+    """``df`` (with page_view_id) plus the NULL-free key columns of :data:`PAGE_VIEW_KEY`."""
+    pv = F.col("page_view_id")
+    return df.withColumn("_pv_key", F.coalesce(pv, F.lit(""))).withColumn("_pv_missing",
+                                                                          pv.isNull())
+
+
+def page_view_id_from_key() -> Column:
+    return F.when(F.col("_pv_missing"), F.lit(None).cast("string")).otherwise(F.col("_pv_key"))
+
+
 def distinct_event_pages(pairs: DataFrame) -> DataFrame:
     """Distinct (event_id, page_view_id) pairs."""
     return pairs.select("event_id", "page_view_id").distinct()

@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwell.functions import user_agent_fields
-from dwell.operators.context import KEPT_EVENTS_CTE, event_verdicts, page_view_id_of
+from dwell.operators.context import (KEPT_EVENTS_CTE, PAGE_VIEW_KEY, event_verdicts,
+                                     page_view_id_of, with_page_view_key)
 from dwell.schema import (PAGE_VIEW_DIMENSIONS, PAGE_VIEW_UA_DIMENSIONS, UA_FIELDS,
                           context_column)
 
@@ -91,13 +92,14 @@ def first_per_page_view(ranked: DataFrame) -> DataFrame:
     return ranked.where(F.col("n") == 1)
 
 
-def _first_per(rows: DataFrame, key: str, order: list[Column]) -> DataFrame:
-    w = Window.partitionBy(key).orderBy(*order)
+def _first_per(rows: DataFrame, key: str | list[str], order: list[Column]) -> DataFrame:
+    w = Window.partitionBy(*([key] if isinstance(key, str) else key)).orderBy(*order)
     return rows.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
 
 
 def page_views(events: DataFrame, web_page_column: str | None = None,
-               drop_missing: bool = False, repeatable: bool = False) -> DataFrame:
+               drop_missing: bool = False, repeatable: bool = False,
+               keyed: bool = False) -> DataFrame:
     """One row per page view: the dimensions of its earliest kept web page view event.
 
     59 columns: :data:`dwell.schema.PAGE_VIEW_DIMENSIONS` and ``n`` (always 1).
@@ -106,7 +108,9 @@ def page_views(events: DataFrame, web_page_column: str | None = None,
     Rows tied on device time and event id are interchangeable.  With
     ``repeatable`` a hash of the whole row breaks such ties so reruns pick the
     same row; it reads every dimension column, so it is off by default to let
-    callers that use a few columns prune the rest at the scan.
+    callers that use a few columns prune the rest at the scan.  ``keyed``
+    keeps the NULL-free page view key columns (see
+    :func:`dwell.operators.engagement.join_measures`).
     """
     needed = [c for c in PAGE_VIEW_DIMENSIONS if c != "page_view_id"] + ["event_id"]
     views = (web_page_view_events(events)
@@ -122,12 +126,13 @@ def page_views(events: DataFrame, web_page_column: str | None = None,
     order = _device_order()
     if repeatable:
         order.append(F.xxhash64(*[c for c in PAGE_VIEW_DIMENSIONS if c != "page_view_id"]).asc())
-    chosen = _first_per(kept, "page_view_id", order)
-    return chosen.select(*PAGE_VIEW_DIMENSIONS, F.lit(1).alias("n"))
+    chosen = _first_per(with_page_view_key(kept), PAGE_VIEW_KEY, order)
+    return chosen.select(*PAGE_VIEW_DIMENSIONS, F.lit(1).alias("n"),
+                         *(PAGE_VIEW_KEY if keyed else []))
 
 
 def page_views_with_user_agent(events: DataFrame, web_page_column: str | None = None,
-                               ua_column: str | None = None) -> DataFrame:
+                               ua_column: str | None = None, keyed: bool = False) -> DataFrame:
     """Earliest web page view per page view with parsed user-agent fields, no ambiguity check.
 
     66 columns (:data:`dwell.schema.PAGE_VIEW_UA_DIMENSIONS`): its
@@ -139,7 +144,8 @@ def page_views_with_user_agent(events: DataFrame, web_page_column: str | None =
     rows = web_page_view_events(events).select(
         *flat, *user_agent_fields(ua),
         page_view_id_of(events, web_page_column).alias("page_view_id"))
-    return _first_per(rows, "page_view_id", _device_order()).select(*PAGE_VIEW_UA_DIMENSIONS)
+    chosen = _first_per(with_page_view_key(rows), PAGE_VIEW_KEY, _device_order())
+    return chosen.select(*PAGE_VIEW_UA_DIMENSIONS, *(PAGE_VIEW_KEY if keyed else []))
 
 
 def user_agent_columns(events: DataFrame, ua_column: str | None = None) -> DataFrame:

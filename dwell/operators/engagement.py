@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from dwell.functions import (HEARTBEAT_SECONDS, engaged_time, heartbeat_bucket,
                              page_event_counts, page_time_bounds)
-from dwell.operators.context import (EVENTS_WITH_PAGE_VIEW_CTE, KEPT_EVENTS_CTE, _is_unambiguous,
-                                     page_view_id_of)
+from dwell.operators.context import (EVENTS_WITH_PAGE_VIEW_CTE, KEPT_EVENTS_CTE, PAGE_VIEW_KEY,
+                                     _is_unambiguous, page_view_id_from_key, page_view_id_of,
+                                     with_page_view_key)
 from dwell.schema import ENGAGEMENT_COLUMNS
 
 ENGAGEMENT_EVENTS = ("page_view", "page_ping")
@@ -61,39 +62,47 @@ def _bucket_partials(rows: DataFrame, keys: list[str], heartbeat: int) -> DataFr
                  F.max("_e").alias("_eng")))
 
 
-def _roll_up(bucket_rows: DataFrame, heartbeat: int, approx_rsd: float | None = None) -> DataFrame:
-    """Per page view measures from per-(page view, bucket) partials."""
+def _roll_up(bucket_rows: DataFrame, heartbeat: int, approx_rsd: float | None = None,
+             keyed: bool = False) -> DataFrame:
+    """Per page view measures from per-(page view, bucket) partials.
+
+    Grouped on the NULL-free page view key; ``keyed`` keeps its columns so the
+    result can be joined to page views without another exchange.
+    """
+    rows = with_page_view_key(bucket_rows).drop("page_view_id")
     if approx_rsd is None:
-        per_bucket = (bucket_rows.groupBy("page_view_id", "bucket")
+        per_bucket = (rows.groupBy(*PAGE_VIEW_KEY, "bucket")
                       .agg(F.sum("pv_count").alias("pv_count"),
                            F.sum("pp_count").alias("pp_count"),
                            F.min("min_tstamp").alias("min_tstamp"),
                            F.max("max_tstamp").alias("max_tstamp")))
         buckets = F.count("bucket")
     else:
-        per_bucket = bucket_rows
+        per_bucket = rows
         buckets = F.approx_count_distinct("bucket", approx_rsd)
-    return (per_bucket.groupBy("page_view_id")
-            .agg(F.min("min_tstamp").alias("min_tstamp"),
-                 F.max("max_tstamp").alias("max_tstamp"),
-                 F.sum("pv_count").cast("bigint").alias("pv_count"),
-                 F.sum("pp_count").cast("bigint").alias("pp_count"),
-                 engaged_time(buckets, heartbeat))
-            .select(*ENGAGEMENT_COLUMNS))
-
-
-def engagement_measures(rows: DataFrame, heartbeat: int = HEARTBEAT_SECONDS) -> DataFrame:
+    out = (per_bucket.groupBy(*PAGE_VIEW_KEY)
+           .agg(F.min("min_tstamp").alias("min_tstamp"),
+                F.max("max_tstamp").alias("max_tstamp"),
+                F.sum("pv_count").cast("bigint").alias("pv_count"),
+                F.sum("pp_count").cast("bigint").alias("pp_count"),
+                engaged_time(buckets, heartbeat))
+           .withColumn("page_view_id", page_view_id_from_key()))
+    return out.select(*ENGAGEMENT_COLUMNS, *(PAGE_VIEW_KEY if keyed else []))
+
+
+def engagement_measures(rows: DataFrame, heartbeat: int = HEARTBEAT_SECONDS,
+                        keyed: bool = False) -> DataFrame:
     """Engagement per ``page_view_id`` of rows that already carry one.
 
     ``rows`` needs page_view_id, event_name and derived_tstamp; only views and
     pings count.  No ambiguity check happens here.
     """
     partials = _bucket_partials(engagement_events(rows), ["page_view_id"], heartbeat)
-    return _roll_up(partials, heartbeat)
+    return _roll_up(partials, heartbeat, keyed=keyed)
 
 
 def page_engagement_direct(events: DataFrame, heartbeat: int = HEARTBEAT_SECONDS,
-                           web_page_column: str | None = None) -> DataFrame:
+                           web_page_column: str | None = None, keyed: bool = False) -> DataFrame:
     """Engagement keyed on each event's own context, with no ambiguity check.
 
     NULL event ids and ambiguous events are included; equals
@@ -102,7 +111,7 @@ def page_engagement_direct(events: DataFrame, heartbeat: int = HEARTBEAT_SECONDS
     rows = engagement_events(events).select(
         page_view_id_of(events, web_page_column).alias("page_view_id"),
         "event_name", "derived_tstamp")
-    return engagement_measures(rows, heartbeat)
+    return engagement_measures(rows, heartbeat, keyed)
 
 
 def kept_bucket_partials(events: DataFrame, heartbeat: int = HEARTBEAT_SECONDS,
@@ -133,7 +142,8 @@ def kept_bucket_partials(events: DataFrame, heartbeat: int = HEARTBEAT_SECONDS,
 
 
 def page_engagement(events: DataFrame, heartbeat: int = HEARTBEAT_SECONDS,
-                    web_page_column: str | None = None, drop_missing: bool = False) -> DataFrame:
+                    web_page_column: str | None = None, drop_missing: bool = False,
+                    keyed: bool = False) -> DataFrame:
     """Per page view: first and last event time, view and ping counts, engaged seconds.
 
     Only rows of unambiguous, non-NULL event ids count; views and pings of any
@@ -142,7 +152,7 @@ def page_engagement(events: DataFrame, heartbeat: int = HEARTBEAT_SECONDS,
     ``drop_missing`` is set.
     """
     partials = kept_bucket_partials(events, heartbeat, web_page_column, drop_missing)
-    return _roll_up(partials, heartbeat)
+    return _roll_up(partials, heartbeat, keyed=keyed)
 
 
 def approx_page_engagement(events: DataFrame, heartbeat: int = HEARTBEAT_SECONDS,
@@ -160,8 +170,14 @@ def join_measures(views: DataFrame, engagement: DataFrame) -> DataFrame:
     """Page view rows with the measures of the engagement row of the same page view id.
 
     NULL matches NULL.  Both sides have one row per page view id, so the join
-    never multiplies rows.
+    never multiplies rows.  When both sides carry the NULL-free page view key
+    (``keyed=True`` tables) the join is a plain equi-join on it, which needs
+    no exchange because both are already partitioned by it; otherwise it is a
+    null-safe join on page_view_id.
     """
+    if all(c in views.columns and c in engagement.columns for c in PAGE_VIEW_KEY):
+        eng = engagement.select(*PAGE_VIEW_KEY, *MEASURES)
+        return views.join(eng, PAGE_VIEW_KEY, "left").drop(*PAGE_VIEW_KEY)
     eng = engagement.select(F.col("page_view_id").alias("_pv"), *MEASURES)
     return (views.join(eng, views["page_view_id"].eqNullSafe(eng["_pv"]), "left")
             .drop("_pv"))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwell.functions import utc_date, utc_hour
-from dwell.operators.context import EVENTS_WITH_PAGE_VIEW_CTE
+from dwell.operators.context import EVENTS_WITH_PAGE_VIEW_CTE, PAGE_VIEW_KEY
 from dwell.operators.dimensions import PAGE_VIEWS_SQL, page_views, page_views_with_user_agent
 from dwell.operators.engagement import (MEASURES, PAGE_ENGAGEMENT_DIRECT_SQL, PAGE_ENGAGEMENT_SQL,
                                         join_measures, page_engagement, page_engagement_direct)
@@ -29,12 +29,13 @@ def page_views_with_engagement(events: DataFrame) -> DataFrame:
     dims = ["page_view_id", "domain_userid", "domain_sessionidx", "page_urlhost", "page_urlpath",
             "page_title", "refr_medium", "mkt_campaign", "geo_country", "br_family", "dvce_type",
             "dvce_created_tstamp"]
-    return join_measures(page_views(events).select(*dims), page_engagement(events)) \
-        .select(*dims, *MEASURES)
+    views = page_views(events, keyed=True).select(*dims, *PAGE_VIEW_KEY)
+    return join_measures(views, page_engagement(events, keyed=True)).select(*dims, *MEASURES)
 
 
 def _pv_pe(events: DataFrame, *cols: str) -> DataFrame:
-    return join_measures(page_views(events).select("page_view_id", *cols), page_engagement(events))
+    views = page_views(events, keyed=True).select("page_view_id", *PAGE_VIEW_KEY, *cols)
+    return join_measures(views, page_engagement(events, keyed=True))
 
 
 def _engaged() -> Column:
@@ -130,9 +131,9 @@ def browser_device_engagement(events: DataFrame) -> DataFrame:
     Uses the page views with parsed user agent and the direct engagement (both
     without ambiguity check), so every page view row finds its measures.
     """
-    ua = page_views_with_user_agent(events).select(
-        "page_view_id", "useragent_family", "os_family", "device_family")
-    t = join_measures(ua, page_engagement_direct(events))
+    ua = page_views_with_user_agent(events, keyed=True).select(
+        "page_view_id", *PAGE_VIEW_KEY, "useragent_family", "os_family", "device_family")
+    t = join_measures(ua, page_engagement_direct(events, keyed=True))
     return t.groupBy("useragent_family", "os_family", "device_family").agg(
         _page_views(), _engaged())
 
