@@ -249,8 +249,7 @@ def page_views_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stream_table(spark: SparkSession, data_dir: str, name: str, start, read) -> DataFrame:
     root = work_dir(spark, name)
     stream = st.read_event_stream(spark, data_dir, TABLE_FILES["atomic_events"])
-    st.run_to_end(start(stream, f"{root}/table",
-                        f"{root}/checkpoint"))
+    st.run_to_end(start(stream, f"{root}/table", f"{root}/checkpoint", compact_every=10))
     return read(spark, f"{root}/table")
 
 

@@ -6,7 +6,9 @@ micro-batch emits the keys it changed, and a ``foreachBatch`` sink writes them
 to ``<table>/changes/batch_id=<n>``, overwriting that folder, so a batch
 replayed after a failure replaces its own output instead of adding to it.
 Restarting from the checkpoint therefore neither loses nor double counts
-rows.  Reading a table takes, per key, the row of the latest batch.
+rows.  Reading a table takes, per key, the row of the latest batch; every
+``compact_every`` micro-batches the sink folds the changes into a base
+snapshot, and readers scan only the newest base and the changes after it.
 
 Engagement needs a distinct count of heartbeat buckets per page view, which
 does not add up across micro-batches, so its state is kept per (page view,
@@ -43,34 +45,79 @@ def read_event_stream(spark: SparkSession, folder: str, file_glob: str | None =
     return reader.parquet(folder)
 
 
-def _changes_sink(table_path: str) -> Callable[[DataFrame, int], None]:
+def _changes_sink(table_path: str, keys: list[str] | None = None,
+                  compact_every: int = 0) -> Callable[[DataFrame, int], None]:
     changes = f"{table_path.rstrip('/')}/changes"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
+        if keys and compact_every and (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, table_path, keys, upto=batch_id)
 
     return write
 
 
 def start_update_stream(aggregated: DataFrame, table_path: str, checkpoint: str,
-                        available_now: bool = True, name: str | None = None) -> StreamingQuery:
-    """Run a streaming aggregation in update mode into a changes table."""
+                        available_now: bool = True, name: str | None = None,
+                        keys: list[str] | None = None, compact_every: int = 0) -> StreamingQuery:
+    """Run a streaming aggregation in update mode into a changes table.
+
+    With ``keys`` and ``compact_every`` the sink folds the changes into a base
+    snapshot every ``compact_every`` micro-batches, so readers never scan more
+    than one base and the changes written since.
+    """
     writer = (aggregated.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_changes_sink(table_path)))
+              .foreachBatch(_changes_sink(table_path, keys, compact_every)))
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def latest_rows(spark: SparkSession, table_path: str, keys: list[str]) -> DataFrame:
-    """Per key, the row written by the latest micro-batch (a top-1 window per key)."""
-    changes = spark.read.parquet(f"{table_path.rstrip('/')}/changes")
+def _newest_base(spark: SparkSession, root: str, at_most: int | None) -> int | None:
+    """The newest base snapshot's batch id (not above ``at_most``), or None if there is none."""
+    try:
+        bases = spark.read.parquet(f"{root}/base").select("upto").distinct()
+    except Exception as err:  # no base written yet
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return None
+        raise
+    if at_most is not None:
+        bases = bases.where(F.col("upto") <= at_most)
+    return bases.agg(F.max("upto")).first()[0]
+
+
+def latest_rows(spark: SparkSession, table_path: str, keys: list[str],
+                upto: int | None = None) -> DataFrame:
+    """Per key, the row written by the latest micro-batch (up to ``upto`` if given).
+
+    A top-1 window per key over the newest base snapshot, if any, and only
+    the change folders written after it (partition pruning on batch_id).
+    """
+    root = table_path.rstrip("/")
+    changes = spark.read.parquet(f"{root}/changes")
+    if upto is not None:
+        changes = changes.where(F.col("batch_id") <= upto)
+    base_id = _newest_base(spark, root, upto)
+    if base_id is not None:
+        base = (spark.read.parquet(f"{root}/base/upto={base_id}")
+                .withColumn("batch_id", F.lit(base_id).cast(changes.schema["batch_id"].dataType)))
+        changes = base.unionByName(changes.where(F.col("batch_id") > base_id))
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return changes.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n", "batch_id")
 
 
+def compact(spark: SparkSession, table_path: str, keys: list[str], upto: int) -> None:
+    """Fold every change up to micro-batch ``upto`` into the snapshot ``base/upto=<upto>``.
+
+    Idempotent: a replayed compaction rewrites the same snapshot.  Change
+    folders are kept; readers skip those the newest base covers.
+    """
+    root = table_path.rstrip("/")
+    latest_rows(spark, root, keys, upto).write.mode("overwrite").parquet(f"{root}/base/upto={upto}")
+
+
 # -- engagement per page view ------------------------------------------------
 
 def engagement_state(events: DataFrame, heartbeat: int = HEARTBEAT_SECONDS) -> DataFrame:
@@ -86,10 +133,11 @@ def engagement_state(events: DataFrame, heartbeat: int = HEARTBEAT_SECONDS) -> D
 
 
 def start_page_engagement(events: DataFrame, table_path: str, checkpoint: str,
-                          heartbeat: int = HEARTBEAT_SECONDS, available_now: bool = True
-                          ) -> StreamingQuery:
+                          heartbeat: int = HEARTBEAT_SECONDS, available_now: bool = True,
+                          compact_every: int = 0) -> StreamingQuery:
     return start_update_stream(engagement_state(events, heartbeat), table_path, checkpoint,
-                               available_now)
+                               available_now, keys=["page_view_id", "bucket"],
+                               compact_every=compact_every)
 
 
 def read_page_engagement(spark: SparkSession, table_path: str,
@@ -118,8 +166,9 @@ def page_context_state(events: DataFrame) -> DataFrame:
 
 
 def start_page_context(events: DataFrame, table_path: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
-    return start_update_stream(page_context_state(events), table_path, checkpoint, available_now)
+                       available_now: bool = True, compact_every: int = 0) -> StreamingQuery:
+    return start_update_stream(page_context_state(events), table_path, checkpoint, available_now,
+                               keys=["event_id"], compact_every=compact_every)
 
 
 def read_page_context(spark: SparkSession, table_path: str) -> DataFrame:
@@ -139,9 +188,10 @@ def visitor_activity_state(events: DataFrame) -> DataFrame:
 
 
 def start_visitor_activity(events: DataFrame, table_path: str, checkpoint: str,
-                           available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True, compact_every: int = 0) -> StreamingQuery:
     return start_update_stream(visitor_activity_state(events), table_path, checkpoint,
-                               available_now)
+                               available_now, keys=["domain_userid"],
+                               compact_every=compact_every)
 
 
 def read_visitor_activity(spark: SparkSession, table_path: str) -> DataFrame:
@@ -167,9 +217,11 @@ def windowed_page_views_state(events: DataFrame, window: str = "10 minutes",
 
 def start_windowed_page_views(events: DataFrame, table_path: str, checkpoint: str,
                               window: str = "10 minutes", watermark: str = "1 hour",
-                              available_now: bool = True) -> StreamingQuery:
+                              available_now: bool = True, compact_every: int = 0
+                              ) -> StreamingQuery:
     return start_update_stream(windowed_page_views_state(events, window, watermark), table_path,
-                               checkpoint, available_now)
+                               checkpoint, available_now, keys=["window", "page_urlhost"],
+                               compact_every=compact_every)
 
 
 def read_windowed_page_views(spark: SparkSession, table_path: str) -> DataFrame:

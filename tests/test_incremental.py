@@ -139,3 +139,18 @@ def test_upsert_after_each_day_equals_batch_so_far(spark, scratch_dir):
         so_far = ev.where(F.to_date("collector_tstamp") <= F.lit(day))
         snap = spark.read.parquet(f"{path}/day={day.isoformat()}")
         assert same(snap, page_engagement(so_far))
+
+
+def test_compacted_stream_reads_the_same(spark, scratch_dir):
+    parts = [EDGE_CASES[i:i + 3] for i in range(0, len(EDGE_CASES), 3)]
+    src = os.path.join(scratch_dir, "src")
+    write_batches(spark, src, parts)
+    table, ckpt = f"{scratch_dir}/t", f"{scratch_dir}/c"
+    st.run_to_end(st.start_page_engagement(stream_folder(spark, src), table, ckpt,
+                                           compact_every=3))
+    assert os.path.isdir(os.path.join(table, "base"))
+    assert same(st.read_page_engagement(spark, table), page_engagement_direct(events_frame(spark)))
+    ctx_table, ctx_ckpt = f"{scratch_dir}/t2", f"{scratch_dir}/c2"
+    st.run_to_end(st.start_page_context(stream_folder(spark, src), ctx_table, ctx_ckpt,
+                                        compact_every=2))
+    assert same(st.read_page_context(spark, ctx_table), page_context(events_frame(spark)))
