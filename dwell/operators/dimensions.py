@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwell.functions import user_agent_fields
-from dwell.operators.context import (KEPT_EVENTS_CTE, PAGE_VIEW_KEY, event_verdicts,
-                                     page_view_id_of, with_page_view_key)
+from dwell.operators.context import (EVENTS_WITH_PAGE_VIEW_CTE, KEPT_EVENTS_CTE, PAGE_VIEW_KEY,
+                                     event_verdicts, page_view_id_of, with_page_view_key)
 from dwell.schema import (PAGE_VIEW_DIMENSIONS, PAGE_VIEW_UA_DIMENSIONS, UA_FIELDS,
                           context_column)
 
@@ -173,3 +173,15 @@ FROM kept WHERE platform = 'web' AND event_name = 'page_view'"""
 USER_AGENT_FIELDS_SQL = "SELECT event_id, " + ", ".join(
     f"contexts_com_example_ua_parser_context_1[1].{field} AS {flat}"
     for field, flat in UA_FIELDS) + " FROM atomic_events"
+
+PAGE_VIEWS_WITH_USER_AGENT_SQL = "WITH" + EVENTS_WITH_PAGE_VIEW_CTE + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY pvid
+    ORDER BY dvce_created_tstamp ASC NULLS FIRST, event_id ASC NULLS FIRST) AS rn
+  FROM ev WHERE platform = 'web' AND event_name = 'page_view')
+SELECT """ + ", ".join(
+    "pvid AS page_view_id" if c == "page_view_id"
+    else f"contexts_com_example_ua_parser_context_1[1].{field} AS {c}"
+    if (field := dict((flat, f) for f, flat in UA_FIELDS).get(c)) else c
+    for c in PAGE_VIEW_UA_DIMENSIONS) + """
+FROM ranked WHERE rn = 1"""

@@ -402,3 +402,7 @@ DECODE_EVENTS_SQL = "WITH" + LINE_FIELDS_CTE + """
 SELECT file_name, line_no,
   """ + _decoded_columns_sql() + """
 FROM judged WHERE problem IS NULL"""
+
+# Every line of the table once per row it has: what reading the files written
+# from it must return.
+READ_LINES_SQL = "SELECT line FROM enriched_lines"
