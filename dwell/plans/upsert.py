@@ -8,11 +8,13 @@ that arrived up to the end of ``d``.  A day only *touches* some page views:
   (a conflicting copy makes such an event ambiguous, so its old page view
   loses it).
 
-Only touched page views are recomputed, from all rows of the events that ever
-appeared in them (ambiguity is judged over an event's rows of every page
-view).  The new table is the previous one without the touched page views,
-plus their recomputed rows; a touched page view that no longer has a row is
-deleted.
+Engagement recomputes only touched page views, from all rows of the events
+that ever appeared in them (ambiguity is judged over an event's rows of every
+page view).  The new table is the previous one without the touched page
+views, plus their recomputed rows; a touched page view that no longer has a
+row is deleted.  Page views pick each chosen row again from the previous
+snapshot and the day's rows (see :func:`_page_views_day`), reading wide
+history rows only for page views whose chosen event turned ambiguous.
 
 Storage: each finished day is a complete snapshot folder ``day=YYYY-MM-DD``
 under the table path, and a ``_progress`` table records finished days.
@@ -24,14 +26,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dwell.functions import utc_date
-from dwell.operators.context import page_view_id_of
+from dwell.operators.context import (PAGE_VIEW_KEY, _is_unambiguous, _verdict_aggregates,
+                                     page_view_id_of, with_page_view_key)
+from dwell.operators.dimensions import _device_order, page_views, web_page_view_events
 from dwell.operators.engagement import page_engagement
-from dwell.operators.dimensions import page_views
+from dwell.schema import PAGE_VIEW_DIMENSIONS
 
 MODELS = {
     "engagement": page_engagement,
@@ -64,7 +68,7 @@ def finished_days(spark: SparkSession, table_path: str) -> list[dt.date]:
     return [r["day"] for r in rows]
 
 
-def _touched_rows(history: DataFrame, arrivals: DataFrame) -> DataFrame:
+def _touched_rows(history: DataFrame, arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All rows (of any page view) of the events that appear in a touched page view."""
     touched_ids = arrivals.select("event_id").where(F.col("event_id").isNotNull())
     touched = (arrivals.select("page_view_id")
@@ -77,22 +81,71 @@ def _touched_rows(history: DataFrame, arrivals: DataFrame) -> DataFrame:
     return history.join(events, "event_id", "left_semi"), touched
 
 
+def _kept_ids(history: DataFrame, ids: DataFrame) -> DataFrame:
+    """Those of ``ids`` (event_id) whose rows in ``history`` carry one page view id."""
+    rows = history.select("event_id", "page_view_id").join(ids, "event_id", "left_semi")
+    return (rows.groupBy("event_id").agg(*_verdict_aggregates(F.col("page_view_id")))
+            .where(_is_unambiguous()).select("event_id"))
+
+
+CHOSEN_EVENT = "_event_id"
+
+
+def _page_views_day(history: DataFrame, arrivals: DataFrame,
+                    previous: DataFrame | None) -> DataFrame:
+    """The page views snapshot after a day, from the previous one, without wide history scans.
+
+    An event that is ambiguous stays so when more rows arrive, so the chosen
+    row of a page view is the earliest of: its previous chosen row, if that
+    event is still unambiguous; the day's web page views of unambiguous
+    events; and, only for page views whose chosen event turned ambiguous on
+    this day, their other web page views in the history.
+    """
+    dims = [c for c in PAGE_VIEW_DIMENSIONS if c != "page_view_id"]
+    arrived_ids = arrivals.select("event_id").where(F.col("event_id").isNotNull()).distinct()
+    still_kept = _kept_ids(history, arrived_ids)
+    turned = arrived_ids.join(still_kept, "event_id", "left_anti")
+    today = (web_page_view_events(arrivals).where(F.col("event_id").isNotNull())
+             .select(*dims, "event_id", "page_view_id")
+             .join(still_kept, "event_id", "left_semi"))
+    candidates = today
+    if previous is not None:
+        prev = previous.select(*dims, F.col(CHOSEN_EVENT).alias("event_id"), "page_view_id")
+        lost = (prev.join(turned, "event_id", "left_semi").select("page_view_id").distinct()
+                .withColumnRenamed("page_view_id", "_pv"))
+        fallback = (web_page_view_events(history).where(F.col("event_id").isNotNull())
+                    .join(lost, F.col("page_view_id").eqNullSafe(F.col("_pv")), "left_semi")
+                    .select(*dims, "event_id", "page_view_id"))
+        fallback_ids = fallback.select("event_id").distinct()
+        fallback = fallback.join(_kept_ids(history, fallback_ids), "event_id", "left_semi")
+        candidates = prev.join(turned, "event_id", "left_anti").unionByName(today) \
+            .unionByName(fallback)
+    tie = F.xxhash64(*dims)
+    w = Window.partitionBy(*PAGE_VIEW_KEY).orderBy(*_device_order(), tie.asc())
+    chosen = (with_page_view_key(candidates).withColumn("_n", F.row_number().over(w))
+              .where(F.col("_n") == 1))
+    return chosen.select(*PAGE_VIEW_DIMENSIONS, F.lit(1).alias("n"),
+                         F.col("event_id").alias(CHOSEN_EVENT))
+
+
 def upsert_day(spark: SparkSession, events: DataFrame, table_path: str, model: str,
                day: dt.date, previous: DataFrame | None) -> DataFrame:
     """Write the snapshot of ``day`` from the previous snapshot and the day's arrivals."""
-    build = MODELS[model]
     arrived = utc_date("collector_tstamp")
     rows = events.withColumn("page_view_id", page_view_id_of(events))
     history = rows.where(arrived <= F.lit(day))
     arrivals = rows.where(arrived == F.lit(day))
-    touched_rows, touched = _touched_rows(history, arrivals)
-    fresh = build(touched_rows.drop("page_view_id"))
-    if previous is None:
-        table = fresh
+    if model == "page_views":
+        table = _page_views_day(history, arrivals, previous)
     else:
-        keep = previous.join(touched.withColumnRenamed("page_view_id", "_pv"),
-                             previous["page_view_id"].eqNullSafe(F.col("_pv")), "left_anti")
-        table = keep.unionByName(fresh)
+        touched_rows, touched = _touched_rows(history, arrivals)
+        fresh = MODELS[model](touched_rows.drop("page_view_id"))
+        if previous is None:
+            table = fresh
+        else:
+            keep = previous.join(touched.withColumnRenamed("page_view_id", "_pv"),
+                                 previous["page_view_id"].eqNullSafe(F.col("_pv")), "left_anti")
+            table = keep.unionByName(fresh)
     path = _snapshot_path(table_path, day)
     table.write.mode("overwrite").parquet(path)
     progress = spark.createDataFrame([(day,)], T.StructType([T.StructField("day", T.DateType())]))
@@ -118,4 +171,9 @@ def upsert_daily(spark: SparkSession, events: DataFrame, table_path: str,
         current = upsert_day(spark, events, table_path, model, day, current)
     if current is None:
         return MODELS[model](events.limit(0))
-    return current
+    return read_snapshot(current)
+
+
+def read_snapshot(snapshot: DataFrame) -> DataFrame:
+    """A stored snapshot as the model table (internal bookkeeping columns dropped)."""
+    return snapshot.drop(CHOSEN_EVENT) if CHOSEN_EVENT in snapshot.columns else snapshot

@@ -103,10 +103,14 @@ def upsert_events(spark):
     plan = dated([
         (1, [("a1", "page_view", "web", ["P"], 0, 0, "u1", 1),
              ("a2", "page_ping", "web", ["P"], 10, 10, "u1", 1),
-             ("b1", "page_view", "web", ["Q"], 20, 20, "u2", 1)]),
+             ("b1", "page_view", "web", ["Q"], 20, 20, "u2", 1),
+             ("v1", "page_view", "web", ["T"], 50, 50, "u4", 1),
+             ("v2", "page_view", "web", ["T"], 55, 55, "u4", 1)]),
         (2, [("a3", "page_ping", "web", ["P"], 30, 30, "u1", 1),
              ("a2", "page_ping", "web", ["R"], 10, 10, "u1", 1),   # a2 turns ambiguous
-             ("c1", "page_view", "web", ["S"], 40, 40, "u3", 1)]),
+             ("c1", "page_view", "web", ["S"], 40, 40, "u3", 1),
+             # v1, the chosen view of T, turns ambiguous: v2 (from day 1) takes over.
+             ("v1", "page_ping", "web", ["U"], 51, 51, "u4", 1)]),
         (3, [("b1", "page_view", "web", ["Q"], 15, 15, "u2", 1),   # earlier copy of b1
              ("b0", "page_view", "web", ["Q"], 18, 12, "u2", 1)]),
     ])
@@ -128,17 +132,18 @@ def test_daily_upsert_matches_batch_and_resumes(spark, scratch_dir):
         before = sorted(map(repr, final.collect()))
         again = upsert.upsert_day(spark, ev, path, model, days[-1],
                                   spark.read.parquet(f"{path}/day={days[-2].isoformat()}"))
-        assert sorted(map(repr, again.collect())) == before
+        assert sorted(map(repr, upsert.read_snapshot(again).collect())) == before
 
 
 def test_upsert_after_each_day_equals_batch_so_far(spark, scratch_dir):
     ev = upsert_events(spark)
-    path = f"{scratch_dir}/eng"
-    upsert.upsert_daily(spark, ev, path, "engagement")
-    for day in upsert.arrival_days(ev):
-        so_far = ev.where(F.to_date("collector_tstamp") <= F.lit(day))
-        snap = spark.read.parquet(f"{path}/day={day.isoformat()}")
-        assert same(snap, page_engagement(so_far))
+    for model, build in (("engagement", page_engagement), ("page_views", page_views)):
+        path = f"{scratch_dir}/{model}"
+        upsert.upsert_daily(spark, ev, path, model)
+        for day in upsert.arrival_days(ev):
+            so_far = ev.where(F.to_date("collector_tstamp") <= F.lit(day))
+            snap = upsert.read_snapshot(spark.read.parquet(f"{path}/day={day.isoformat()}"))
+            assert same(snap, build(so_far)), (model, day)
 
 
 def test_compacted_stream_reads_the_same(spark, scratch_dir):
