@@ -169,3 +169,33 @@ def test_ranking_matches_brute_force_across_slices(spark):
     keyed = sorted(rows, key=lambda r: (r[5] is not None, r[5] or 0, r[0]))
     want = sorted((r[0], i + 1) for i, r in enumerate(keyed))
     assert got == want
+
+
+def test_join_and_window_forms_of_kept_rows_agree(spark):
+    from dwell.operators import attach_page_view, kept_event_rows
+
+    ev = events_frame(spark)
+    joined = attach_page_view(ev, page_context(ev))
+    assert joined.count() == 18
+    assert joined.where(F.col("event_id") == "e03").count() == 2
+    window = kept_event_rows(ev)
+    assert rows(joined, "event_id", "page_view_id") == rows(window, "event_id", "page_view_id")
+
+
+def test_distinct_pairs_minus_ambiguous_ids_is_the_page_context(spark):
+    from dwell.operators import distinct_event_pages, event_page_ids, exclude_ambiguous
+
+    ev = events_frame(spark)
+    pairs = exclude_ambiguous(distinct_event_pages(event_page_ids(ev)), ambiguous_event_ids(ev))
+    assert rows(pairs, "event_id", "page_view_id") == rows(
+        page_context(ev).withColumnRenamed("root_id", "event_id"), "event_id", "page_view_id")
+
+
+def test_visitor_activity_equals_joining_events_to_visitors(spark):
+    from dwell.operators import attach_visitor
+
+    ev = events_frame(spark)
+    joined = attach_visitor(ev, visitors(ev))
+    counted = joined.groupBy("domain_userid", "sessions").agg(F.count(F.lit(1)).alias("count"))
+    assert rows(counted, "domain_userid", "sessions", "count") == rows(
+        visitor_activity(ev), "domain_userid", "sessions", "count")
