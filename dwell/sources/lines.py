@@ -199,7 +199,7 @@ def _entities_of(ct: ContextType, entities: Column) -> Column:
 
 def decode_lines(lines: DataFrame, layout: list[tuple[str, str]] | None = None,
                  contexts: list[ContextType] | None = None, strict: bool = False,
-                 keep_position: bool = False, spread: int | None = None) -> DataFrame:
+                 keep_position: bool = False, spread: int | str | None = None) -> DataFrame:
     """Decode enriched lines into atomic events (valid lines only).
 
     Each line is split once and each context envelope parsed once; validity
@@ -208,12 +208,16 @@ def decode_lines(lines: DataFrame, layout: list[tuple[str, str]] | None = None,
     (plus file_name and line_no with ``keep_position``).  ``strict`` fails the
     job on the first invalid line instead of skipping it.  ``spread``
     round-robins the lines over that many partitions first, for inputs with
-    few large unsplittable (gzip) files.
+    few large unsplittable (gzip) files; ``"auto"`` does so only when the
+    input has fewer partitions than the session's default parallelism.
     """
     layout = layout or ENRICHED_LAYOUT
     contexts = DEFAULT_CONTEXTS if contexts is None else contexts
+    if spread == "auto":
+        target = lines.sparkSession.sparkContext.defaultParallelism
+        spread = target if lines.rdd.getNumPartitions() < target else None
     if spread:
-        lines = lines.repartition(spread)
+        lines = lines.repartition(int(spread))
     keep = ("file_name", "line_no") if (strict or keep_position) else ()
     parsed = _split_and_parse(lines, layout, keep)
     parts = F.col("_parts")
