@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dwell.schema import UA_CONTEXT_TYPE, WEB_PAGE_CONTEXT_TYPE, atomic_schema
+from dwell.sources.tables import spread_if_few
 
 # The enriched line layout, field by field, in line order.
 ENRICHED_LAYOUT: list[tuple[str, str]] = [
@@ -214,9 +215,8 @@ def decode_lines(lines: DataFrame, layout: list[tuple[str, str]] | None = None,
     layout = layout or ENRICHED_LAYOUT
     contexts = DEFAULT_CONTEXTS if contexts is None else contexts
     if spread == "auto":
-        target = lines.sparkSession.sparkContext.defaultParallelism
-        spread = target if lines.rdd.getNumPartitions() < target else None
-    if spread:
+        lines = spread_if_few(lines)
+    elif spread:
         lines = lines.repartition(int(spread))
     keep = ("file_name", "line_no") if (strict or keep_position) else ()
     parsed = _split_and_parse(lines, layout, keep)
