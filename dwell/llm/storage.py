@@ -1,0 +1,14 @@
+"""Intermediate tables in the shared folder, which cut lineage and outlive lost executors."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from dwell.sources.tables import work_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet under ``spark.checkpoint.dir`` and read back."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
