@@ -25,18 +25,22 @@ from pyspark.sql import functions as F
 from dwell.llm.components import components
 from dwell.llm.storage import stored
 from dwell.llm.text_hashes import ORDER_FACTORS, mixed, shingles, word_hashes
+from dwell.llm.words import WORD
 
 SHINGLE_WORDS = 5
 PERCENT = 75
 BANDS, ROWS = 40, 5
 BATCHES = 4
 BATCH_BITS = 64
+LATER_BATCHES = 4
+LATER_BITS = 512
 MISS_PROBABILITY = 1e-6
 
 _HASHES = BATCHES * BATCH_BITS
+_LATER = LATER_BATCHES * LATER_BITS
 _random = np.random.default_rng(75)
-_FACTORS = _random.integers(0, 2**31, _HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_OFFSETS = _random.integers(0, 2**32, _HASHES, dtype=np.uint32)
+_FACTORS = _random.integers(0, 2**31, _HASHES + _LATER, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_OFFSETS = _random.integers(0, 2**32, _HASHES + _LATER, dtype=np.uint32)
 _GROUP = 1 << 18
 SKETCH = [f"s{k}" for k in range(BATCHES)]
 
@@ -58,15 +62,24 @@ def least_matches(bits: int, percent: int = PERCENT, miss: float = MISS_PROBABIL
     return bits
 
 
-def still_similar(left: str, right: str) -> Column:
-    """Sequential comparison of two signatures: each batch may end it; sizes must allow the overlap."""
+def still_similar(left: str, right: str, later: bool = False) -> Column:
+    """Sequential comparison of two signatures: each batch may end it; sizes must allow the overlap.
+
+    ``later`` goes on with the longer batches that candidates have.
+    """
     a, b = (lambda name: F.col(f"{left}{name}")), (lambda name: F.col(f"{right}{name}"))
     test = (100 * F.least(a("n"), b("n")) >= PERCENT * F.greatest(a("n"), b("n")))
-    differing = F.lit(0)
-    for k, column in enumerate(SKETCH):
-        differing = differing + F.bit_count(a(column).bitwiseXOR(b(column)))
-        bits = (k + 1) * BATCH_BITS
+    differing, bits = F.lit(0), 0
+    for column in SKETCH:
+        differing, bits = differing + F.bit_count(a(column).bitwiseXOR(b(column))), bits + BATCH_BITS
         test = test & (differing <= bits - least_matches(bits))
+    if later:
+        words = LATER_BITS // 64
+        for batch in range(LATER_BATCHES):
+            for k in range(batch * words, (batch + 1) * words):
+                differing = differing + F.bit_count(a("more")[k].bitwiseXOR(b("more")[k]))
+            bits += LATER_BITS
+            test = test & (differing <= bits - least_matches(bits))
     return test
 
 
@@ -74,16 +87,28 @@ def shingle_set(text: str | None) -> np.ndarray:
     return np.unique(shingles(word_hashes(text), SHINGLE_WORDS))
 
 
-def _signatures(sets: list[np.ndarray]) -> np.ndarray:
+def _signatures(sets: list[np.ndarray], hashes: range = range(_HASHES)) -> np.ndarray:
     """MinHash values, one row per non-empty set."""
     starts = np.cumsum([0] + [len(s) for s in sets[:-1]])
     folded = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
-    least = np.empty((_HASHES, len(sets)), np.uint32)
-    for k in range(_HASHES):
-        least[k] = np.minimum.reduceat(folded * _FACTORS[k] + _OFFSETS[k], starts)
+    least = np.empty((len(hashes), len(sets)), np.uint32)
+    for row, k in enumerate(hashes):
+        least[row] = np.minimum.reduceat(folded * _FACTORS[k] + _OFFSETS[k], starts)
     return least.T
 
 
+def _band_keys(values: np.ndarray) -> np.ndarray:
+    grouped = values[:, :BANDS * ROWS].reshape(len(values), BANDS, ROWS).astype(np.uint64)
+    keys = (grouped * ORDER_FACTORS[:ROWS]).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
+    return mixed(keys).view(np.int64)
+
+
+def _bits(values: np.ndarray) -> np.ndarray:
+    """One bit of each value, 64 to a number."""
+    bits = (mixed(values.astype(np.uint64)) & np.uint64(1)).astype(np.uint8)
+    return np.ascontiguousarray(np.packbits(bits, axis=1)).view(np.int64)
+
+
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows(ids: list, sets: list[np.ndarray]) -> pa.RecordBatch:
         full = [s for s in sets if len(s)]
@@ -92,12 +117,8 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if full:
             values = _signatures(full)
             where = np.flatnonzero([len(s) > 0 for s in sets])
-            grouped = values[:, :BANDS * ROWS].reshape(len(full), BANDS, ROWS).astype(np.uint64)
-            keys = mixed((grouped * ORDER_FACTORS[:ROWS]).sum(axis=2, dtype=np.uint64)
-                         + np.arange(BANDS, dtype=np.uint64))
-            bands[where] = keys.view(np.int64)
-            bits = mixed(values.astype(np.uint64)) & np.uint64(1)
-            sketch[where] = np.ascontiguousarray(np.packbits(bits.astype(np.uint8), axis=1)).view(np.int64)
+            bands[where] = _band_keys(values)
+            sketch[where] = _bits(values)
         return pa.RecordBatch.from_arrays(
             [pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
              pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
@@ -118,13 +139,18 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield rows(ids, sets)
 
 
-def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _detailed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What only candidates need: the shingles, all band keys and the later signature batches."""
     for batch in batches:
         for k in range(0, batch.num_rows, 256):
             part = batch.slice(k, 256)
-            sets = [shingle_set(text.as_py()).view(np.int64) for text in part.column(1)]
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.list_(pa.int64()))],
-                                             names=["id", "shingles"])
+            sets = [shingle_set(text.as_py()) for text in part.column(1)]
+            longs = pa.list_(pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.array([s.view(np.int64) for s in sets], longs),
+                 pa.array(list(_band_keys(_signatures(sets))), longs),
+                 pa.array(list(_bits(_signatures(sets, range(_HASHES, _HASHES + _LATER)))), longs)],
+                names=["id", "shingles", "bands", "more"])
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -168,7 +194,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         _prefixed(banded, "a_").alias("x").join(_prefixed(banded, "b_").alias("y"), alike, "left_semi")
         .select("key", *(F.col(f"a_{c}").alias(c) for c in ("id", "n", *SKETCH))), "candidates")
     sets = stored(texts.join(candidates.select("id").distinct(), "id", "left_semi")
-                  .mapInArrow(_with_sets, "id long, shingles array<long>"), "shingle_sets")
+                  .where(F.col("text").rlike(WORD))
+                  .mapInArrow(_detailed, "id long, shingles array<long>, bands array<long>, more array<long>"),
+                  "shingle_sets")
 
     leader = Window.partitionBy("key")
     own = F.struct("id", "n", *SKETCH)
@@ -189,8 +217,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     open_keys = (placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
                  .where("lo != hi").select("key"))
     unsettled = placed.join(open_keys, "key", "left_semi")
+    unsettled = unsettled.join(sets.select("id", "bands", "more"), "id")
+    shared = F.zip_with("a_bands", "b_bands", lambda x, y: F.when(x == y, x))
+    first_shared = F.filter(shared, lambda x: x.isNotNull())[0]
     apart = (_prefixed(unsettled, "a_").join(_prefixed(unsettled, "b_"), "key")
-             .where((F.col("a_component") < F.col("b_component")) & still_similar("a_", "b_"))
+             .where((F.col("a_component") < F.col("b_component")) & still_similar("a_", "b_", later=True)
+                    & (first_shared == F.col("key")))
              .select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct())
     final = components(links.union(_verified(apart, sets)))
 
