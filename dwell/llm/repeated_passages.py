@@ -58,7 +58,10 @@ def _runs(text: bytes) -> Iterator[tuple[np.ndarray, ...]]:
 
 
 def _settle(digit: np.ndarray, content: np.ndarray, doc: np.ndarray, at: np.ndarray) -> tuple:
-    """Sort a task's rows and decide those that need no other task; they get keys of their own."""
+    """Decide those of a task's rows that need no other task; they get keys of their own.
+
+    Rows keep the order of the texts, in which neighbours compress well.
+    """
     order = np.lexsort((at, doc, content, digit))
     digit, content, doc, at = digit[order], content[order], doc[order], at[order]
     new_digit = np.concatenate([[True], digit[1:] != digit[:-1]])
@@ -68,7 +71,10 @@ def _settle(digit: np.ndarray, content: np.ndarray, doc: np.ndarray, at: np.ndar
     state = np.where(~new_content, REPEATED, np.where(crowded, OPEN, UNDECIDED)).astype(np.int32)
     alone = ~new_digit & (state != UNDECIDED)
     own = mixed(doc.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + at.view(np.uint64))
-    return np.where(alone, own, digit).view(np.int64), content.view(np.int64), doc, at, state
+    back = np.empty_like(order)
+    back[order] = np.arange(len(order))
+    return tuple(column[back] for column in (np.where(alone, own, digit).view(np.int64), content.view(np.int64),
+                                             doc, at, state))
 
 
 _ROW = "digit long, content long, doc long, at long, state int"
