@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 END_ID = 2
 BLOCK_IDS = 1 << 16
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 FILE_SCHEMA = ("shard int, first long, doc_ids array<long>, ends array<long>, n_ids long, "
                "width int, packed binary")
 
