@@ -8,6 +8,7 @@ from dwell.functions.columns import (
     event_flag,
     first_context,
     heartbeat_bucket,
+    one_json_value,
     page_view_id,
     user_agent_fields,
     utc_date,
@@ -23,6 +24,7 @@ __all__ = [
     "event_flag",
     "first_context",
     "heartbeat_bucket",
+    "one_json_value",
     "page_view_id",
     "user_agent_fields",
     "utc_date",

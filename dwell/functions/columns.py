@@ -33,6 +33,19 @@ def page_view_id(web_page_col: str | Column) -> Column:
     return first_context(web_page_col, "id")
 
 
+def one_json_value(text: Column) -> Column:
+    """``text`` parsed as VARIANT if it is exactly one JSON value, else NULL.
+
+    The parser stops after the first value, so the text is read as the first
+    element of an array that ends in the text's own length; anything more in
+    the text changes that array.  Objects that repeat a key are not valid.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.length(text).cast("string"), F.lit("]")))
+    return F.transform(F.array(F.try_variant_get(listed, "$", "array<variant>")), lambda found: F.when(
+        (F.size(found) == 2) & (F.try_variant_get(F.get(found, 1), "$", "int") == F.length(text)),
+        F.get(found, 0)))[0]
+
+
 def event_flag(event_name: str, col: str | Column = "event_name") -> Column:
     """1 if the event has the given (exact, case-sensitive) name, else 0, also for NULL."""
     return F.when(_col(col) == F.lit(event_name), 1).otherwise(0)

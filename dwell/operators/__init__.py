@@ -21,8 +21,6 @@ from dwell.operators.engagement import (
     page_engagement_direct,
 )
 from dwell.operators.dimensions import (
-    first_per_page_view,
-    page_view_dimensions,
     page_views,
     page_views_with_user_agent,
     rank_page_view_events,
@@ -43,12 +41,10 @@ __all__ = [
     "event_page_ids",
     "event_verdicts",
     "exclude_ambiguous",
-    "first_per_page_view",
     "kept_event_rows",
     "page_context",
     "page_engagement",
     "page_engagement_direct",
-    "page_view_dimensions",
     "page_views",
     "page_views_with_user_agent",
     "rank_page_view_events",

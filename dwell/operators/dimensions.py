@@ -32,11 +32,6 @@ def web_page_view_events(events: DataFrame) -> DataFrame:
     return events.where((F.col("platform") == "web") & (F.col("event_name") == "page_view"))
 
 
-def page_view_dimensions(rows: DataFrame) -> DataFrame:
-    """The page views table layout (58 dimensions incl. page_view_id) of rows carrying page_view_id."""
-    return rows.select(*PAGE_VIEW_DIMENSIONS)
-
-
 def _device_order() -> list[Column]:
     return [F.col("dvce_created_tstamp").asc_nulls_first(), F.col("event_id").asc_nulls_first()]
 
@@ -87,11 +82,6 @@ def rank_page_view_events(events: DataFrame, web_page_column: str | None = None)
                            F.explode(F.sequence(first.cast("int"), last.cast("int"))).alias("n"))
 
 
-def first_per_page_view(ranked: DataFrame) -> DataFrame:
-    """Top 1 per page view of ranked rows, keeping the whole row."""
-    return ranked.where(F.col("n") == 1)
-
-
 def _first_per(rows: DataFrame, key: str | list[str], order: list[Column]) -> DataFrame:
     w = Window.partitionBy(*([key] if isinstance(key, str) else key)).orderBy(*order)
     return rows.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")

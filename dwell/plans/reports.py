@@ -138,9 +138,6 @@ def browser_device_engagement(events: DataFrame) -> DataFrame:
         _page_views(), _engaged())
 
 
-HISTOGRAM_BUCKETS = ["none", "0", "10-30", "40-60", "70-300", "310-1800", "1810+"]
-
-
 def engaged_time_bucket(seconds: Column) -> Column:
     """The engaged-time range of a page view (seconds are multiples of 10, at least -10)."""
     return (F.when(seconds < 0, "none").when(seconds == 0, "0")

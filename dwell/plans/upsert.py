@@ -17,18 +17,18 @@ snapshot and the day's rows (see :func:`_page_views_day`), reading wide
 history rows only for page views whose chosen event turned ambiguous.
 
 Storage: each finished day is a complete snapshot folder ``day=YYYY-MM-DD``
-under the table path, and a ``_progress`` table records finished days.
-Rerunning a finished day recomputes the same snapshot from the previous one;
-after a stop, :func:`upsert_daily` resumes at the first unfinished day.
+under the table path, and a ``_progress`` table records finished days with the
+number of rows that had arrived on each.  Rerunning a finished day recomputes the
+same snapshot from the previous one; :func:`upsert_daily` resumes at the first
+day that is unfinished or has received more rows since.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dwell.functions import utc_date
 from dwell.operators.context import (PAGE_VIEW_KEY, _is_unambiguous, _verdict_aggregates,
@@ -52,20 +52,40 @@ def arrival_days(events: DataFrame) -> list[dt.date]:
     return [r["day"] for r in rows]
 
 
+def _arrived_on(day: dt.date) -> tuple[Column, Column]:
+    """Conditions for rows that arrived up to, and on, a UTC day, in a form that reaches the scan."""
+    start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+    before_end = F.col("collector_tstamp") < F.lit(start + dt.timedelta(days=1))
+    return before_end, before_end & (F.col("collector_tstamp") >= F.lit(start))
+
+
+def arrival_counts(events: DataFrame) -> dict[dt.date, int]:
+    """Rows per UTC arrival day, in order."""
+    rows = (events.groupBy(utc_date("collector_tstamp").alias("day")).count()
+            .where(F.col("day").isNotNull()).orderBy("day").collect())
+    return {r["day"]: r["count"] for r in rows}
+
+
 def _snapshot_path(table_path: str, day: dt.date) -> str:
     return f"{table_path.rstrip('/')}/day={day.isoformat()}"
 
 
 def finished_days(spark: SparkSession, table_path: str) -> list[dt.date]:
     """Days whose snapshot has been committed."""
+    return list(finished_counts(spark, table_path))
+
+
+def finished_counts(spark: SparkSession, table_path: str) -> dict[dt.date, int]:
+    """Days whose snapshot has been committed, with the rows that had arrived on them."""
     progress = f"{table_path.rstrip('/')}/_progress"
     try:
-        rows = spark.read.parquet(progress).select("day").distinct().orderBy("day").collect()
+        rows = (spark.read.parquet(progress).groupBy("day").agg(F.max_by("n_rows", "finished").alias("n_rows"))
+                .orderBy("day").collect())
     except Exception as err:  # no progress table yet
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return []
+            return {}
         raise
-    return [r["day"] for r in rows]
+    return {r["day"]: r["n_rows"] for r in rows}
 
 
 def _touched_rows(history: DataFrame, arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -131,10 +151,11 @@ def _page_views_day(history: DataFrame, arrivals: DataFrame,
 def upsert_day(spark: SparkSession, events: DataFrame, table_path: str, model: str,
                day: dt.date, previous: DataFrame | None) -> DataFrame:
     """Write the snapshot of ``day`` from the previous snapshot and the day's arrivals."""
-    arrived = utc_date("collector_tstamp")
+    so_far, on_day = _arrived_on(day)
+    n_rows = events.where(on_day).count()
     rows = events.withColumn("page_view_id", page_view_id_of(events))
-    history = rows.where(arrived <= F.lit(day))
-    arrivals = rows.where(arrived == F.lit(day))
+    history = rows.where(so_far)
+    arrivals = rows.where(on_day)
     if model == "page_views":
         table = _page_views_day(history, arrivals, previous)
     else:
@@ -148,26 +169,28 @@ def upsert_day(spark: SparkSession, events: DataFrame, table_path: str, model: s
             table = keep.unionByName(fresh)
     path = _snapshot_path(table_path, day)
     table.write.mode("overwrite").parquet(path)
-    progress = spark.createDataFrame([(day,)], T.StructType([T.StructField("day", T.DateType())]))
+    progress = spark.createDataFrame([(day, n_rows, dt.datetime.now(dt.timezone.utc))],
+                                     "day date, n_rows long, finished timestamp")
     progress.write.mode("append").parquet(f"{table_path.rstrip('/')}/_progress")
     return spark.read.parquet(path)
 
 
 def upsert_daily(spark: SparkSession, events: DataFrame, table_path: str,
                  model: str = "engagement", rerun: bool = False) -> DataFrame:
-    """Process every arrival day in order (resuming after the last finished one).
+    """Process every arrival day in order, from the first one that is unfinished or has new rows.
 
     Returns the table after the last day.  With ``rerun`` every day is
     recomputed even if finished.
     """
     if model not in MODELS:
         raise ValueError(f"model must be one of {sorted(MODELS)}")
-    done = set() if rerun else set(finished_days(spark, table_path))
+    done = {} if rerun else finished_counts(spark, table_path)
     current: DataFrame | None = None
-    for day in arrival_days(events):
-        if day in done:
+    for day, n_rows in arrival_counts(events).items():
+        if done.get(day) == n_rows:
             current = spark.read.parquet(_snapshot_path(table_path, day))
             continue
+        done = {}
         current = upsert_day(spark, events, table_path, model, day, current)
     if current is None:
         return MODELS[model](events.limit(0))

@@ -119,14 +119,3 @@ def context_column(df: DataFrame, name: str, major: int = 1, column: str | None
     if len(found) != 1:
         raise ValueError(f"expected one context column ending in {suffix!r}, found {found}")
     return found[0]
-
-
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select ``schema``'s columns from ``df`` in order, casting each one and
-    filling the columns ``df`` lacks with typed NULLs."""
-    have = set(df.columns)
-    cols: list[Column] = []
-    for f in schema.fields:
-        c = F.col(f.name) if f.name in have else F.lit(None)
-        cols.append(c.cast(f.dataType).alias(f.name))
-    return df.select(*cols)

@@ -4,7 +4,8 @@ Each document is parsed once into a Spark VARIANT and every atomic column is
 read from it with a typed ``try_variant_get``; absent keys give NULL.  A
 number written as text (``"domain_sessionidx": "4"``) is read as the number;
 a value that cannot be read as its column's type is NULL.  A document that is
-not a JSON object at all (truncated, broken quoting) is *malformed*: it is
+not exactly one JSON object (truncated, broken quoting, text or a second object
+after it, a repeated key) is *malformed*: it is
 left out of the events and can be listed with :func:`malformed_json_events`.
 """
 
@@ -13,11 +14,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dwell.functions import one_json_value
 from dwell.schema import atomic_schema
 
 
 def _parsed(doc: Column) -> Column:
-    return F.try_parse_json(doc)
+    return one_json_value(doc)
 
 
 def _is_object(v: Column) -> Column:

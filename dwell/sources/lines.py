@@ -24,8 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dwell.functions import one_json_value
 from dwell.schema import UA_CONTEXT_TYPE, WEB_PAGE_CONTEXT_TYPE, atomic_schema
-from dwell.sources.tables import spread_if_few
 
 # The enriched line layout, field by field, in line order.
 ENRICHED_LAYOUT: list[tuple[str, str]] = [
@@ -76,8 +76,8 @@ DEFAULT_CONTEXTS = [
     ContextType("com.example", "ua_parser_context", 1, UA_CONTEXT_TYPE.elementType),
 ]
 
-_TIME_TEXT = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d+)?|T\d{2}:\d{2}:\d{2}(\.\d+)?Z?)$"
-_INT_TEXT = r"^-?\d+$"
+_TIME_TEXT = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d+)?|T\d{2}:\d{2}:\d{2}(\.\d+)?Z?)\z"
+_INT_TEXT = r"^-?\d+\z"
 
 
 def parse_utc_timestamp(text: Column) -> Column:
@@ -86,7 +86,7 @@ def parse_utc_timestamp(text: Column) -> Column:
     NULL if it is not a real time.  The zone is written out before the cast,
     so the session time zone does not matter.
     """
-    iso = F.regexp_replace(F.regexp_replace(text, " ", "T"), "Z$", "")
+    iso = F.regexp_replace(F.regexp_replace(text, " ", "T"), r"Z\z", "")
     return F.when(text.rlike(_TIME_TEXT), F.concat(iso, F.lit("Z")).try_cast("timestamp"))
 
 
@@ -99,13 +99,13 @@ def _field_ok(kind: str, text: Column, parsed: Column | None = None) -> Column:
     if kind == "boolean":
         return text.isin("0", "1")
     if kind == "contexts":
-        return envelope_ok(F.try_parse_json(text) if parsed is None else parsed)
+        return envelope_ok(one_json_value(text) if parsed is None else parsed)
     return F.lit(True)
 
 
 def envelope_ok(parsed: Column) -> Column:
     """A parsed JSON object whose 'data' is an array of objects, each with a string 'schema'
-    and an object 'data'.  ``parsed`` is the result of ``try_parse_json`` (NULL if not JSON)."""
+    and an object 'data'.  ``parsed`` is the result of ``one_json_value`` (NULL if not JSON)."""
     entities = F.try_variant_get(parsed, "$.data", "array<variant>")
     each_ok = F.forall(entities, lambda e: F.coalesce(
         (F.schema_of_variant(F.variant_get(e, "$.schema", "variant")) == "STRING")
@@ -154,7 +154,7 @@ def _split_and_parse(lines: DataFrame, layout: list[tuple[str, str]],
                      keep: tuple[str, ...]) -> DataFrame:
     """Split each line once and parse each context envelope once (as VARIANT)."""
     parts = _fields(F.col("line"))
-    envelopes = [F.try_parse_json(F.nullif(F.get(parts, i), F.lit(""))).alias(f"_env{i}")
+    envelopes = [one_json_value(F.nullif(F.get(parts, i), F.lit(""))).alias(f"_env{i}")
                  for i, (_, kind) in enumerate(layout) if kind == "contexts"]
     cols = [c for c in keep if c in lines.columns]
     return lines.select(*cols, "line", parts.alias("_parts"), *envelopes)
@@ -180,7 +180,7 @@ def _invalid_line_error(parsed: DataFrame, problem: Column) -> Column:
     where = (F.concat_ws(":", F.col("file_name"), F.col("line_no").cast("string"))
              if "file_name" in parsed.columns else F.lit("?"))
     return F.raise_error(F.concat(F.lit("invalid enriched line "), where, F.lit(" ("), problem,
-                                  F.lit("): "), F.substring(F.col("line"), 1, 2000)))
+                                  F.lit("): "), F.col("line")))
 
 
 def _guarded(parsed: DataFrame, layout: list[tuple[str, str]]) -> DataFrame:
@@ -189,6 +189,9 @@ def _guarded(parsed: DataFrame, layout: list[tuple[str, str]]) -> DataFrame:
     return parsed.where(guard)
 
 
+_ENTITIES = "array<struct<schema:string,data:variant>>"
+
+
 def _entities_of(ct: ContextType, entities: Column) -> Column:
     """The typed ``data`` of the entities of one context type, in envelope order; NULL if none."""
     prefix = f"{ct.vendor}/{ct.name}/jsonschema/{ct.major}-"
@@ -200,28 +203,28 @@ def _entities_of(ct: ContextType, entities: Column) -> Column:
 
 def decode_lines(lines: DataFrame, layout: list[tuple[str, str]] | None = None,
                  contexts: list[ContextType] | None = None, strict: bool = False,
-                 keep_position: bool = False, spread: int | str | None = None) -> DataFrame:
+                 keep_position: bool = False, spread: int | None = None) -> DataFrame:
     """Decode enriched lines into atomic events (valid lines only).
 
     Each line is split once and each context envelope parsed once; validity
     is a filter over those columns and decoding a projection after it.
-    Columns the layout lacks are NULL; the result has the atomic events schema
-    (plus file_name and line_no with ``keep_position``).  ``strict`` fails the
+    Columns the layout lacks are NULL; the result has the flat atomic event
+    columns and one array column per entry of ``contexts`` (plus file_name and
+    line_no with ``keep_position``).  Entities may be spread over several
+    context fields; they are taken in field order.  ``strict`` fails the
     job on the first invalid line instead of skipping it.  ``spread``
     round-robins the lines over that many partitions first, for inputs with
-    few large unsplittable (gzip) files; ``"auto"`` does so only when the
-    input has fewer partitions than the session's default parallelism.
+    few large unsplittable (gzip) files.
     """
     layout = layout or ENRICHED_LAYOUT
     contexts = DEFAULT_CONTEXTS if contexts is None else contexts
-    if spread == "auto":
-        lines = spread_if_few(lines)
-    elif spread:
-        lines = lines.repartition(int(spread))
+    if spread:
+        lines = lines.repartition(spread)
     keep = ("file_name", "line_no") if (strict or keep_position) else ()
     parsed = _split_and_parse(lines, layout, keep)
     parts = F.col("_parts")
     cols: list[Column] = []
+    fields: list[Column] = []
     for i, (name, kind) in enumerate(layout):
         text = F.nullif(F.get(parts, i), F.lit(""))
         if kind == "string":
@@ -233,9 +236,10 @@ def decode_lines(lines: DataFrame, layout: list[tuple[str, str]] | None = None,
         elif kind == "boolean":
             cols.append((text == "1").alias(name))
         elif kind == "contexts":
-            entities = F.try_variant_get(F.col(f"_env{i}"), "$.data",
-                                         "array<struct<schema:string,data:variant>>")
-            cols.extend(_entities_of(ct, entities).alias(ct.column) for ct in contexts)
+            fields.append(F.try_variant_get(F.col(f"_env{i}"), "$.data", _ENTITIES))
+    none = F.array().cast(_ENTITIES)
+    entities = fields[0] if len(fields) == 1 else F.concat(none, *(F.coalesce(f, none) for f in fields))
+    cols.extend(_entities_of(ct, entities).alias(ct.column) for ct in contexts)
     # A valid line becomes one decoded row and an invalid one none (or an
     # error in strict mode).  Using a generator rather than a filter keeps the
     # split and the envelope parse in the projection below it, so each runs
@@ -248,9 +252,8 @@ def decode_lines(lines: DataFrame, layout: list[tuple[str, str]] | None = None,
         rows = rows.otherwise(_invalid_line_error(parsed, problem))
     position = [c for c in ("file_name", "line_no") if keep_position and c in lines.columns]
     decoded = parsed.select(*position, F.inline(rows))
-    schema = atomic_schema()
-    extra = [ct.column for ct in contexts if ct.column not in schema.fieldNames()]
-    return decoded.select(*position, *[_conformed(decoded, f) for f in schema.fields], *extra)
+    flat = [_conformed(decoded, f) for f in atomic_schema().fields if not f.name.startswith("contexts_")]
+    return decoded.select(*position, *flat, *(ct.column for ct in contexts))
 
 
 def _conformed(df: DataFrame, field: T.StructField) -> Column:
@@ -309,7 +312,7 @@ def load_enriched_events(spark: SparkSession, path: str | list[str], strict: boo
 
 # Reference SQL (DuckDB) for the tests: validity and decoding of the enriched
 # line layout stated over the enriched_lines table.
-_TIME_SQL = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d+)?|T\d{2}:\d{2}:\d{2}(\.\d+)?Z?)$"
+_TIME_SQL = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d+)?|T\d{2}:\d{2}:\d{2}(\.\d+)?Z?)\z"
 
 
 def _time_ok_sql(f: str) -> str:

@@ -45,14 +45,3 @@ def work_dir(spark: SparkSession, name: str) -> str:
         raise RuntimeError("spark.checkpoint.dir is not set: the job needs a shared folder to "
                            "write its tables to")
     return f"{root.rstrip('/')}/dwell/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def spread_if_few(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the session's default parallelism if it has fewer partitions.
-
-    For CPU-heavy per-row decoding of inputs that arrive as a few large
-    unsplittable files or small tables; inputs already split wider are left
-    alone (no shuffle).
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

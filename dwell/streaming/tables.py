@@ -30,16 +30,16 @@ from dwell.operators.engagement import ENGAGEMENT_EVENTS
 from dwell.schema import ENGAGEMENT_COLUMNS, atomic_schema
 
 
-def read_event_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+def read_event_stream(spark: SparkSession, folder: str, table: str | None = None,
+                      max_files_per_trigger: int | None = None, vendor: str = "com.example") -> DataFrame:
     """A stream of atomic events from Parquet files arriving in ``folder``.
 
-    ``file_glob`` restricts the files taken (for example one table's file in a
-    folder of several tables).
+    ``table`` names one table in a folder of several, be it a single file or a
+    folder of part files.  ``vendor`` is the one of the events' context columns.
     """
-    reader = spark.readStream.schema(atomic_schema())
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(atomic_schema(vendor))
+    if table:
+        folder = f"{folder.rstrip('/')}/{{{table}}}"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

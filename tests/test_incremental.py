@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dwell.operators import page_context, page_engagement, page_engagement_direct, page_views
 from dwell.operators.activity import visitor_activity
-from dwell.plans import upsert
+from dwell.plans import table_jobs, upsert
 from dwell.streaming import tables as st
 from fixtures import EDGE_CASES, events_frame
 
@@ -159,3 +159,24 @@ def test_compacted_stream_reads_the_same(spark, scratch_dir):
     st.run_to_end(st.start_page_context(stream_folder(spark, src), ctx_table, ctx_ckpt,
                                         compact_every=2))
     assert same(st.read_page_context(spark, ctx_table), page_context(events_frame(spark)))
+
+
+def test_rows_that_arrive_late_on_a_finished_day_are_counted(spark, scratch_dir):
+    late = [("a1", "page_view", "web", ["P"], 0, 0, "u1", 1), ("b1", "page_view", "web", ["P"], 9, 9, "u1", 1)]
+    days = [dt.datetime(2024, 1, 1, 12), dt.datetime(2024, 1, 1, 18)]
+    for model, build in (("engagement", page_engagement), ("page_views", page_views)):
+        path = f"{scratch_dir}/{model}"
+        first = events_frame(spark, late[:1], extra={"collector_tstamp": days[:1]})
+        every = events_frame(spark, late, extra={"collector_tstamp": days})
+        assert same(upsert.upsert_daily(spark, first, path, model), build(first))
+        assert same(upsert.upsert_daily(spark, every, path, model), build(every))
+
+
+def test_streams_read_a_table_of_part_files(spark, scratch_dir):
+    folder = f"{scratch_dir}/data"
+    events_frame(spark).repartition(3).write.parquet(f"{folder}/atomic_events.parquet")
+    spark.range(3).write.parquet(f"{folder}/other.parquet")
+    assert same(table_jobs.streaming_page_engagement(spark, folder), page_engagement_direct(events_frame(spark)))
+    assert same(table_jobs.streaming_page_context(spark, folder), page_context(events_frame(spark)))
+    assert same(table_jobs.streaming_visitor_activity(spark, folder), visitor_activity(events_frame(spark)))
+    assert table_jobs.streaming_windowed_page_views(spark, folder).count() > 0

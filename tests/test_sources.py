@@ -13,8 +13,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from dwell.sources.json_events import decode_json_events, malformed_json_events
-from dwell.sources.lines import (ENRICHED_LAYOUT, decode_lines, load_enriched_events, read_lines,
-                                 validate_lines)
+from dwell.plans import reports
+from dwell.plans.model import run_model
+from dwell.schema import UA_CONTEXT_TYPE, WEB_PAGE_CONTEXT_TYPE
+from dwell.sources.lines import (ENRICHED_LAYOUT, ContextType, decode_lines, load_enriched_events,
+                                 read_lines, validate_lines)
 
 WEB_PAGE = "registry:com.example/web_page/jsonschema/{v}"
 UA = "registry:com.example/ua_parser_context/jsonschema/1-0-0"
@@ -175,3 +178,50 @@ def test_json_documents(spark):
     assert ev.count() == 3
     bad = sorted((r.file_name, r.problem) for r in malformed_json_events(docs).collect())
     assert bad == [("b.json", "not_json"), ("c.json", "not_object")]
+
+
+# Deliberately corrupted values and documents, made up for the test.
+@pytest.mark.parametrize("fields, problem", [
+    ({"domain_sessionidx": "4\r"}, "bad_value"),
+    ({"derived_tstamp": "2024-01-01 00:00:00\r"}, "bad_value"),
+    ({"contexts": '{"data":[]} x'}, "bad_contexts"),
+    ({"contexts": '{"data":[]}{"data":[]}'}, "bad_contexts"),
+    ({"contexts": '{"data":[]}],[{"data":[]}'}, "bad_contexts"),
+    ({"contexts": '{"data":[],"data":[]}'}, "bad_contexts"),
+])
+def test_text_after_a_value_makes_it_invalid(spark, fields, problem):
+    lines = lines_frame(spark, [line(**fields)])
+    assert [r.problem for r in validate_lines(lines).collect()] == [problem]
+    assert decode_lines(lines).count() == 0
+
+
+def test_json_documents_hold_exactly_one_object(spark):
+    # Made-up documents: one good, the others with something after or inside the object.
+    docs = ['{"event_id":"a"}', '{"event_id":"a"}{"event_id":"b"}', '{"event_id":"a"} x',
+            '{"event_id":"a"}],[1', '{"event_id":"a","event_id":"b"}']
+    frame = spark.createDataFrame([("f", d) for d in docs], "file_name string, doc string")
+    assert [r.event_id for r in decode_json_events(frame).collect()] == ["a"]
+    assert sorted(r.doc for r in malformed_json_events(frame).collect()) == sorted(docs[1:])
+
+
+def test_another_vendor_over_two_context_fields(spark, scratch_dir):
+    # A made-up line layout with contexts of another vendor in two fields.
+    layout = [("event_id", "string"), ("event_name", "string"), ("platform", "string"),
+              ("derived_tstamp", "timestamp"), ("contexts", "contexts"), ("derived_contexts", "contexts")]
+    wanted = [ContextType("org.acme", "web_page", 1, WEB_PAGE_CONTEXT_TYPE.elementType),
+              ContextType("org.acme", "ua_parser_context", 1, UA_CONTEXT_TYPE.elementType)]
+
+    def entity(name, data):
+        return '{"data":[{"schema":"r:org.acme/%s/jsonschema/1-0-0","data":%s}]}' % (name, data)
+
+    text = "\t".join(["e1", "page_view", "web", "2024-01-01 00:00:00", entity("web_page", '{"id":"P"}'),
+                      entity("ua_parser_context", '{"osFamily":"Os"}')])
+    events = decode_lines(lines_frame(spark, [text]), layout, wanted)
+    row = events.first()
+    assert row.contexts_org_acme_web_page_1[0].id == "P"
+    assert row.contexts_org_acme_ua_parser_context_1[0].osFamily == "Os"
+    tables = run_model(spark, events, scratch_dir)
+    assert [(r.page_view_id, r.pv_count) for r in tables.engagement.collect()] == [("P", 1)]
+    assert [r.page_view_id for r in tables.page_views.collect()] == ["P"]
+    assert [r[0] for r in tables.page_context.collect()] == ["e1"]
+    assert [r.os_family for r in reports.browser_device_engagement(events).collect()] == ["Os"]
