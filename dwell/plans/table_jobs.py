@@ -233,7 +233,7 @@ def approx_page_view_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid enriched lines decoded to atomic events, with their file name and line number."""
     return line_source.decode_lines(read_table(spark, data_dir, "enriched_lines"),
-                                    keep_position=True, spread="auto")
+                                    keep_position=True)
 
 
 def load_json_events(spark: SparkSession, data_dir: str) -> DataFrame:
