@@ -136,13 +136,17 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sorted_groups(rows: DataFrame) -> DataFrame:
-    """Rows with ``state`` decided: repeated, open, or undecided where the digit is unique."""
+    """Rows with ``state`` decided: repeated, open, or undecided where the digit is unique.
+
+    A task that found a digit open sends on only one of its rows, which opens the digit for all tasks.
+    """
     by_content = Window.partitionBy("digit", "content").orderBy("doc", "at")
     by_digit = Window.partitionBy("digit")
     state = (F.when((F.col("state") == REPEATED) | (F.col("turn") > 1), REPEATED)
-             .when((F.col("state") == OPEN) | (F.col("lo") != F.col("hi")), OPEN).otherwise(UNDECIDED))
+             .when((F.col("crowded") == OPEN) | (F.col("lo") != F.col("hi")), OPEN).otherwise(UNDECIDED))
     return (rows.withColumn("turn", F.row_number().over(by_content))
             .withColumn("lo", F.min("content").over(by_digit)).withColumn("hi", F.max("content").over(by_digit))
+            .withColumn("crowded", F.max("state").over(by_digit))
             .select("doc", "at", state.alias("state")))
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import re
 
+from pyspark.sql import functions as F
+
 from corpus_rows import corpus, odd_texts, words
 from dwell.llm.components import components
 from dwell.llm.near_duplicates import least_matches, near_duplicates
@@ -73,6 +75,17 @@ def test_repeated_passages_equal_brute_force(spark):
     assert [(a, bytes(b), *rest) for a, b, *rest in got] == brute_repeats(texts)
 
 
+def test_repeated_passages_copied_within_and_across_tasks(spark):
+    passages = [" ".join(words(100 + k, 40)) for k in range(12)]
+    around = [[" ".join(words(1000 + 10 * k + j, 20)) for j in range(5)] for k in range(12)]
+    first = [f"{a[0]} {p} {a[0]}" for p, a in zip(passages, around)]
+    later = first + [f"{a[j]} {p} {a[j]}" for p, a in zip(passages, around) for j in range(1, 5)]
+    docs = corpus(spark, first + later).repartition(7, F.col("doc_id") < len(first))
+    assert docs.select(F.spark_partition_id()).distinct().count() == 2
+    got = sorted(tuple(r) for r in without_repeats(docs).collect())
+    assert [(a, bytes(b), *rest) for a, b, *rest in got] == brute_repeats(first + later)
+
+
 def test_repeated_passages_without_rows_or_ids(spark):
     assert without_repeats(corpus(spark, [])).count() == 0
     text = " ".join(words(6, 40))
