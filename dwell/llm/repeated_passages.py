@@ -166,7 +166,8 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     named = texts.where("doc is not null and octet_length(text) >= 100")
     runs = stored(_sorted_groups(named.mapInArrow(_first_pass, _ROW)).where(F.col("state") != UNDECIDED), "runs")
     unsettled = named.join(_runs_by_document(runs, OPEN), "doc").select("doc", "text", "runs")
-    windows = _sorted_groups(unsettled.mapInArrow(_second_pass, _ROW)).select("doc", "at", "state")
+    windows = stored(_sorted_groups(unsettled.mapInArrow(_second_pass, _ROW)).where(F.col("state") == REPEATED),
+                     "windows")
     repeated = _runs_by_document(runs.union(windows), REPEATED)
     return texts.join(repeated, "doc", "left").select("doc", "text", "runs").mapInArrow(
         _cut, "doc_id long, kept_text binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string")

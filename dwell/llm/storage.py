@@ -6,9 +6,21 @@ from pyspark.sql import DataFrame
 
 from dwell.sources.tables import work_dir
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet under ``spark.checkpoint.dir`` and read back."""
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """``df`` written as Parquet under ``spark.checkpoint.dir`` and read back.
+
+    The shuffle files that led to the table are removed once it is written, so
+    a job of several steps needs disk for its largest step only.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
