@@ -80,6 +80,11 @@ def _roll_up(bucket_rows: DataFrame, heartbeat: int, approx_rsd: float | None =
     else:
         per_bucket = rows
         buckets = F.approx_count_distinct("bucket", approx_rsd)
+    return _per_page_view(per_bucket, buckets, heartbeat, keyed)
+
+
+def _per_page_view(per_bucket: DataFrame, buckets: Column, heartbeat: int, keyed: bool) -> DataFrame:
+    """Page view measures from rows that carry the NULL-free key; ``buckets`` counts the distinct ones."""
     out = (per_bucket.groupBy(*PAGE_VIEW_KEY)
            .agg(F.min("min_tstamp").alias("min_tstamp"),
                 F.max("max_tstamp").alias("max_tstamp"),
@@ -97,8 +102,8 @@ def engagement_measures(rows: DataFrame, heartbeat: int = HEARTBEAT_SECONDS,
     ``rows`` needs page_view_id, event_name and derived_tstamp; only views and
     pings count.  No ambiguity check happens here.
     """
-    partials = _bucket_partials(engagement_events(rows), ["page_view_id"], heartbeat)
-    return _roll_up(partials, heartbeat, keyed=keyed)
+    per_bucket = _bucket_partials(with_page_view_key(engagement_events(rows)), PAGE_VIEW_KEY, heartbeat)
+    return _per_page_view(per_bucket, F.count("bucket"), heartbeat, keyed)
 
 
 def page_engagement_direct(events: DataFrame, heartbeat: int = HEARTBEAT_SECONDS,

@@ -72,3 +72,8 @@ def test_decode_only_reads_the_line(spark):
     lines = read_table(spark, data_dir("sf0.001"), "enriched_lines")
     text = plan_text(decode_lines(lines).select("event_id"))
     assert "ReadSchema: struct<line:string>" in text
+
+
+def test_direct_engagement_shuffles_by_bucket_then_by_page_view(spark):
+    text = plan_text(page_engagement_direct(read_atomic_events(spark, data_dir("sf0.001"))))
+    assert text.count("Exchange hashpartitioning") == 2
