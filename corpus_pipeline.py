@@ -14,6 +14,8 @@ from dwell.llm import decontamination, mixing, near_duplicates, quality, queries
 from dwell.llm.storage import stored
 from dwell.sources.tables import read_table, work_dir
 
+MIX_PLACE = "mix_place"
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that fail the base rules or a certified cutoff of their language."""
@@ -36,15 +38,15 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Takes documents as often as their source's target asks for, in random order."""
+    """Takes documents as often as their source's target asks for, in the random order that ``MIX_PLACE`` holds."""
     plan = stored(mixing.plan_mix(stored(mixing.document_sizes(docs), "sizes")), "mix")
-    return mixing.mixed(docs, plan)
+    return mixing.mixed(docs, plan, place_column=MIX_PLACE)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Writes packed token files; returns each document's place and digest, read from them."""
+    """Writes packed token files in the order of the mix; returns each document's place and digest, read from them."""
     path = work_dir(spark, "tokens")
-    token_files.write_tokens(docs, path, queries.tokenizer_path())
+    token_files.write_tokens(docs, path, queries.tokenizer_path(), place_column=MIX_PLACE)
     return token_files.token_digests(spark, path)
 
 

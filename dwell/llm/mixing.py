@@ -206,14 +206,18 @@ def document_sizes(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def mixed(docs: DataFrame, plan: DataFrame, id_column: str = "doc_id", source_column: str = "source",
-          seed: int = 0) -> DataFrame:
+          seed: int = 0, place_column: str | None = None) -> DataFrame:
     """The mix itself: rows of ``docs``, once per time taken, shard by shard in random order.
 
     Ids may repeat or be null; such rows go where their id's hash says.  An
-    empty table gives an empty mix.
+    empty table gives an empty mix.  Tables do not keep the order of their rows:
+    ``place_column`` names a column to add that holds it, as struct of the
+    ``shard`` and the sort value ``at`` in it.
     """
+    place = F.struct(F.col("shard").cast("int").alias("shard"), F.xxhash64("at", "copy", "shard").alias("at"))
     return (placements(docs, plan, id_column, source_column, seed)
             .select("doc", "at", F.posexplode("shards").alias("copy", "shard"))
+            .select("doc", "shard", place.alias("place"))
             .repartition("shard")
-            .sortWithinPartitions("shard", F.xxhash64("at", "copy", "shard"))
-            .select("doc.*"))
+            .sortWithinPartitions("place")
+            .select("doc.*", *([] if place_column is None else [F.col("place").alias(place_column)])))

@@ -1,6 +1,6 @@
 """Token ids in packed binary files.
 
-Documents are encoded in ascending id order.  Ids are stored at the fixed width
+Documents are encoded in ascending id order, or in the shards and order of a mix.  Ids are stored at the fixed width
 that the vocabulary needs, least significant bit first, in blocks of whole
 documents.  A file row is one block: its place (``shard``, ``first``: ids of the
 shard before it), its documents with the end offset of each, the width and the
@@ -98,6 +98,8 @@ def _packed(path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
             ids = np.frombuffer(b"".join(held), "<u4")
             row = {"shard": shard, "first": first, "doc_ids": list(docs), "ends": ends.tolist(),
                    "n_ids": len(ids), "width": width, "packed": pack(ids, width)}
+            docs.clear()
+            held.clear()
             return pa.RecordBatch.from_pylist([row], schema=_FILE_TYPES)
 
         size = 0
@@ -105,15 +107,18 @@ def _packed(path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
             for k in range(0, batch.num_rows, 64):
                 part = batch.slice(k, 64)
                 texts = [text or "" for text in part.column(1).to_pylist()]
-                for doc, ids in zip(part.column(0).to_pylist(), encode(texts)):
+                shards = part.column(2).to_pylist() if part.num_columns > 2 else [shard] * len(texts)
+                for doc, ids, own in zip(part.column(0).to_pylist(), encode(texts), shards):
+                    if own != shard:
+                        if docs:
+                            yield block()
+                        shard, first, size = own, 0, 0
                     docs.append(doc)
                     held.append(ids + end)
                     size += len(held[-1]) // 4
                     if size >= BLOCK_IDS:
                         yield block()
                         first, size = first + size, 0
-                        docs.clear()
-                        held.clear()
         if docs:
             yield block()
     return run
@@ -125,16 +130,25 @@ _FILE_TYPES = pa.schema([("shard", pa.int32()), ("first", pa.int64()), ("doc_ids
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, id_column: str = "doc_id",
-                 text_column: str = "text") -> None:
+                 text_column: str = "text", place_column: str | None = None) -> None:
     """Encode ``docs`` into packed files at ``path``, in ascending id order, each with an end id.
 
+    With ``place_column``, a struct of ``shard`` and ``at`` as ``mixing.mixed``
+    adds it, the files have those shards instead, each in the order of ``at``.
+
     Null texts count as empty.  Rows without an id come first; rows that share
     an id stand next to each other in text order.  An empty table gives files
     without blocks.
     """
-    (docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-     .repartitionByRange("id").sortWithinPartitions("id", "text")
-     .mapInArrow(_packed(tokenizer_path), FILE_SCHEMA)
+    columns = [F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")]
+    if place_column is None:
+        ordered = docs.select(*columns).repartitionByRange("id").sortWithinPartitions("id", "text")
+    else:
+        ordered = (docs.select(*columns, F.col(place_column).alias("place"))
+                   .select("id", "text", "place.shard", "place.at")
+                   .repartitionByRange("shard").sortWithinPartitions("shard", "at", "id", "text")
+                   .select("id", "text", "shard"))
+    (ordered.mapInArrow(_packed(tokenizer_path), FILE_SCHEMA)
      .write.option("compression", "zstd").parquet(path))
 
 

@@ -10,8 +10,10 @@ import numpy as np
 from corpus_rows import corpus, odd_texts, words
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from dwell.llm import mixing, token_files
 from dwell.llm.preferences import preference_pairs
+from dwell.llm.storage import stored
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -89,6 +91,16 @@ def test_token_files_round_trip(spark, scratch_dir):
     assert token_files.token_digests(spark, f"{scratch_dir}/none").count() == 0
 
 
+def test_token_files_keep_the_order_of_the_mix(spark):
+    docs = corpus(spark, [" ".join(words(i, 5 + i * 7 % 90)) for i in range(400)])
+    mix = stored(corpus_pipeline.mix_sources(spark, docs, ""), "mix")
+    places = mix.select("doc_id", "mix_place.shard", "mix_place.at").collect()
+    in_order = [r.doc_id for r in sorted(places, key=lambda r: (r.shard, r.at))]
+    digests = corpus_pipeline.encode(spark, mix, "").orderBy("start").collect()
+    assert [r.doc_id for r in digests] == in_order != sorted(in_order)
+    assert [r.start for r in digests[1:]] == list(np.cumsum([r.n_tokens for r in digests[:-1]]))
+
+
 def test_preference_pairs(spark):
     # Made-up chat turns.
     schema = "conv_id long, turn int, role string, text string"
