@@ -86,6 +86,17 @@ def test_repeated_passages_copied_within_and_across_tasks(spark):
     assert [(a, bytes(b), *rest) for a, b, *rest in got] == brute_repeats(first + later)
 
 
+def test_repeated_passages_of_rows_that_share_an_id(spark):
+    one, other, last = (" ".join(words(seed, n)) for seed, n in ((6, 40), (7, 90), (8, 30)))
+    shared = sorted([one, one, f"{other} {one}", last])
+    texts = [f"start {last}", *shared, other]
+    ids = [0, 5, 5, 5, 5, 9]
+    rows = [(i, text, None, None, 0, "", "") for i, text in zip(ids, texts)]
+    got = sorted((r.doc_id, bytes(r.kept_text), r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256)
+                 for r in without_repeats(corpus(spark, [], rows[::-1]).repartition(3)).collect())
+    assert got == sorted((ids[i], *rest) for i, *rest in brute_repeats(texts))
+
+
 def test_repeated_passages_without_rows_or_ids(spark):
     assert without_repeats(corpus(spark, [])).count() == 0
     text = " ".join(words(6, 40))
