@@ -10,6 +10,8 @@ keeps only groups with more than one member:
    is one row.  Runs whose minimizer occurs once are unique and end here; runs
    that equal an earlier run as a whole are repeated as a whole.
 2. The second digit is the hash of the whole window, for what is still open.
+   32 bits of an independent hash go with it: windows that differ would agree in
+   both once in about 2**95 pairs, and a terabyte has about 2**72 pairs.
 
 Rows of documents that share an id are told apart by a copy number.
 
@@ -28,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwell.llm.storage import stored
-from dwell.llm.text_hashes import mixed, prefix_hashes, span_hashes
+from dwell.llm.text_hashes import CHECK_VALUES, mixed, prefix_hashes, span_hashes
 
 LENGTH = 100
 DIGIT = 32
@@ -112,7 +114,8 @@ def _second_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first, count = runs // _SPAN, runs % _SPAN
             at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
             whole = span_hashes(sums, at, at + LENGTH)
-            found.append((whole, np.zeros(len(at), np.uint64), np.full(len(at), doc.as_py(), np.int64),
+            check = span_hashes(prefix_hashes(data, CHECK_VALUES), at, at + LENGTH) >> np.uint64(32)
+            found.append((whole, check, np.full(len(at), doc.as_py(), np.int64),
                           np.full(len(at), copy.as_py(), np.int32), at * _SPAN + 1))
         yield _settled(found)
 

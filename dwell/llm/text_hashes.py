@@ -25,6 +25,8 @@ IS_WHITE[list(WHITE)] = True
 #: Any ASCII character but letters and digits.
 IS_SEPARATOR = np.array([k < 128 and not chr(k).isalnum() for k in range(256)])
 ORDER_FACTORS = _random.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: For a second hash of the same bytes, independent of the first.
+CHECK_VALUES = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 _powers: dict[int, np.ndarray] = {}
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 import hashlib
 import re
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from corpus_rows import corpus, odd_texts, words
 from dwell.llm.components import components
 from dwell.llm.near_duplicates import least_matches, near_duplicates
-from dwell.llm.repeated_passages import without_repeats
+from dwell.llm.repeated_passages import _second_pass, without_repeats
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -97,6 +98,17 @@ def test_repeated_passages_of_rows_that_share_an_id(spark):
     assert got == sorted((ids[i], *rest) for i, *rest in brute_repeats(texts))
 
 
+def test_windows_have_two_hashes():
+    text = " ".join(words(5, 30))
+    runs = [k * 128 + 1 for k in range(len(text) - 99)]
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array([1, 2]), pa.array([0, 0], pa.int32()), pa.array([text, text]), pa.array([runs, runs])],
+        names=["doc", "copy", "text", "runs"])
+    found = next(_second_pass(iter([batch])))
+    content = found.column("content").to_pylist()
+    assert content[:len(runs)] == content[len(runs):] and len(set(content)) == len(runs)
+
+
 def test_repeated_passages_without_rows_or_ids(spark):
     assert without_repeats(corpus(spark, [])).count() == 0
     text = " ".join(words(6, 40))
