@@ -24,11 +24,25 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document the mix of sources takes."""
-    sizes = stored(mixing.document_sizes(read_table(spark, data_dir, "documents")), "sizes")
-    placed = mixing.placements(sizes, mixing.plan_mix(sizes), "id")
-    return placed.select(F.col("doc.id").alias("doc_id"), F.col("doc.size").alias("size"), "source_size", "target",
-                         (F.col("doc.size") * F.size("shards")).alias("taken"))
+    """Writes the mix of sources; how many words of each document are in it, counted there."""
+    docs = read_table(spark, data_dir, "documents")
+    sizes = stored(mixing.document_sizes(docs), "sizes")
+    plan = stored(mixing.plan_mix(sizes), "mix_plan")
+    return taken_words(sizes, plan, stored(mixing.mixed(docs, plan), "mix"))
+
+
+def taken_words(sizes: DataFrame, plan: DataFrame, mix: DataFrame) -> DataFrame:
+    """Each document's size, its source's size and target, and its words in ``mix``.
+
+    Rows that share id and source are taken equally often, so each has its part of their count.
+    """
+    counts = (sizes.select("id", "source", F.lit(1).alias("given"), F.lit(0).alias("found"))
+              .union(mix.select("doc_id", "source", F.lit(0), F.lit(1)))
+              .groupBy(F.col("id").alias("doc_id"), F.col("source").alias("of"))
+              .agg((F.sum("found") / F.sum("given")).cast("long").alias("times")))
+    placed = mixing.placements(sizes, plan, "id").select("doc.*", "source_size", "target")
+    return (placed.join(counts, F.col("id").eqNullSafe(F.col("doc_id")) & F.col("source").eqNullSafe(F.col("of")))
+            .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken")))
 
 
 def tokenizer_path() -> str:

@@ -11,7 +11,7 @@ from corpus_rows import corpus, odd_texts, words
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from dwell.llm import mixing, token_files
+from dwell.llm import mixing, queries, token_files
 from dwell.llm.preferences import preference_pairs
 from dwell.llm.storage import stored
 
@@ -37,6 +37,18 @@ def test_sources_come_near_their_targets(spark):
     assert mix.columns == docs.columns and mix.count() == sum(len(r.shards) for r in rows)
 
 
+def test_taken_words_are_counted_in_the_mix(spark):
+    again = [(5, "one two three", None, None, 0, "", "")] * 2 + [(None, "four five", None, "a", 0, "", "")]
+    docs = corpus(spark, [" ".join(words(i, 5 + i * 7 % 90)) for i in range(60)], again)
+    sizes = mixing.document_sizes(docs)
+    plan = stored(mixing.plan_mix(sizes, shards=8), "plan")
+    mix = stored(mixing.mixed(docs, plan), "mix")
+    rows = queries.taken_words(sizes, plan, mix).collect()
+    assert len(rows) == 63
+    assert sum(r.taken for r in rows) == mixing.document_sizes(mix).agg(F.sum("size")).first()[0] > 0
+    assert all(r.taken == 0 for r in queries.taken_words(sizes, plan, mix.limit(0)).collect())
+
+
 def test_targets_stop_at_three_times_the_source(spark):
     rows = spark.createDataFrame([("a", "a", 10), ("b", "b", 100), ("c", "c", 300)],
                                  "part string, source string, source_size long")
