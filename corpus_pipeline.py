@@ -27,9 +27,18 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group, and documents without an id."""
-    verdicts = near_duplicates.near_duplicates(docs)
-    return docs.join(verdicts.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti")
+    """Keeps one row of each near-duplicate group, of the smallest id in it, and rows without an id.
+
+    Ids may repeat, so rows are judged by numbers of their own, which the stored table fixes.
+    """
+    number = F.when(F.col("doc_id").isNotNull(), F.monotonically_increasing_id())
+    rows = stored(docs.select(F.struct("*").alias("doc"), number.alias("row")), "numbered_rows")
+    texts = rows.select("row", "doc.text")
+    groups = near_duplicates.near_duplicates(texts, "row").select(F.col("doc_id").alias("row"), "component_id")
+    placed = stored(rows.select("row", "doc.doc_id").join(groups, "row"), "groups")
+    first = placed.groupBy("component_id").agg(F.min(F.struct("doc_id", "row")).alias("first"))
+    dropped = placed.select("row").join(first.select("first.row"), "row", "left_anti")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from corpus_rows import corpus, odd_texts, words
 from dwell.llm.components import components
 from dwell.llm.near_duplicates import least_matches, near_duplicates
@@ -44,6 +45,16 @@ def test_near_duplicates_without_rows_or_ids(spark):
     assert len(rows) == 2 and all(r.kept for r in rows)
 
 
+def test_dropping_near_duplicates_judges_rows_that_share_an_id(spark):
+    one, other, third = (" ".join(words(seed, 40)) for seed in (11, 12, 13))
+    rows = [(i, text, None, None, 0, "", "") for i, text in
+            [(7, one), (7, other), (3, one), (8, third), (8, third), (None, third), (None, third), (9, None)]]
+    kept = corpus_pipeline.drop_near_duplicates(spark, corpus(spark, [], rows), "")
+    assert kept.columns == corpus(spark, []).columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        [(7, other), (3, one), (8, third), (None, third), (None, third), (9, None)], key=str)
+
+
 def test_later_batches_ask_for_more():
     assert 0 < least_matches(64) < 56 and least_matches(2048) / 2048 > least_matches(64) / 64
 
