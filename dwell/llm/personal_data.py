@@ -140,8 +140,10 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     ``spans`` lists kind:start:end in characters, end exclusive: the fixed
     formats by kind and start, then ``context`` finds, which never overlap
-    them.  ``base_sha256`` is the digest of the fixed part.  Null texts are
-    empty.  Ids must be unique; rows without an id get no context finds.
+    them.  Contexts find only single words of at least six characters with a
+    digit; names such as ``johnsmith`` and shorter codes are not found, nor do
+    they count in a pattern's confidence.  ``base_sha256`` is the digest of the
+    fixed part.  Null texts are empty.  Ids must be unique; rows without an id get no context finds.
     """
     found = stored(docs.select(F.col(id_column).cast("long"), text_column).mapInArrow(
         _scanned, "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base string, candidates "
