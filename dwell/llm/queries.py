@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwell.llm import (decontamination, language, mixing, near_duplicates as near, personal_data, quality,
-                       repeated_passages, token_files, toxicity)
+from dwell.llm import (decontamination, filter_audit, infilling, jaccard_join, language, mixing, near_duplicates as near,
+                       personal_data, quality, repeated_passages, token_files, toxicity)
 from dwell.llm.storage import stored
 from dwell.sources.tables import read_table, work_dir
 
@@ -103,3 +103,32 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in each document."""
     return personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document is cut for infilling, with checksums of its example and of the text restored from it."""
+    return (infilling.fill_in_middle(read_table(spark, data_dir, "documents"))
+            .select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                    F.sha2(infilling.restored(), 256).alias("restored_sha256")))
+
+
+def audited(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """What each filter removes from each source in every order, and how many good and toxic documents are among it.
+
+    Several labels of one document count together.
+    """
+    marks = labels.groupBy(F.col("doc_id").alias("id")).agg(F.max(F.col("quality") == 1).alias("good"),
+                                                            F.max(F.col("toxic") == 1).alias("toxic"))
+    failing = stored(filter_audit.failures(docs).join(marks, "id", "left"), "failures")
+    lists = stored(filter_audit.failing_lists(failing, labels=("good", "toxic")), "failing_lists")
+    return filter_audit.interactions(lists, labels=("good", "toxic"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``audited`` over the documents and labels."""
+    return audited(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def ngram_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component over links of word trigram similarity, and its number of links."""
+    return jaccard_join.jaccard_join(read_table(spark, data_dir, "documents"))
