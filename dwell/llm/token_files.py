@@ -12,9 +12,9 @@ commits them whole, also when a task is repeated on another executor.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 END_ID = 2
 BLOCK_IDS = 1 << 16
 CACHED_WORDS = 1_000_000
+#: Words that are encoded together; longer texts take longer a word.
+LINES = 64
 FILE_SCHEMA = ("shard int, first long, doc_ids array<long>, ends array<long>, n_ids long, "
                "width int, packed binary")
 
-_CHUNK = re.compile(r"\s*\S+|\s+")
-_encoders: dict[str, tuple] = {}
+_encoders: dict[str, Encoder] = {}
 
 
 def width_of(vocabulary: int) -> int:
@@ -54,41 +55,97 @@ def unpack(packed: bytes, width: int, start: int, end: int) -> np.ndarray:
     return (bits.reshape(-1, width).astype("<u4") << np.arange(width, dtype="<u4")).sum(axis=1, dtype="<u4")
 
 
-def _encoder(path: str) -> tuple[Callable[[list[str]], list[bytes]], int]:
-    """Encodes lists of texts to little-endian 32-bit ids; with the vocabulary's size.
+class _Numbers(dict):
+    """Numbers words in the order in which they first occur."""
 
-    The tokenizer never joins characters across the start of white space, so
-    texts are encoded word by word and frequent words are looked up.
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
+
+class Encoder:
+    """Encodes texts to little-endian 32-bit ids word by word, and remembers the words.
+
+    The tokenizer cuts before a space, unless more white space stands on both
+    sides of it; texts with such a space or with a special token are encoded whole.
+    A word is what stands between two spaces.  The space before it belongs to it; the
+    first word of a text has none and is kept under its name with a space in front.
     """
-    if path not in _encoders:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+
+    def __init__(self, path: str, remembered: int = CACHED_WORDS):
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
-        known: dict[str, bytes] = {}
-
-        def encode(texts: list[str]) -> list[bytes]:
-            chunks = [_CHUNK.findall(text) for text in texts]
-            new = list({c for text in chunks for c in text if c not in known})
-            ids = (np.array(e.ids, "<u4").tobytes()
-                   for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))
-            if len(known) < CACHED_WORDS:
-                known.update(zip(new, ids))
-                look_up = known.__getitem__
-            else:
-                rare = dict(zip(new, ids))
-                look_up = lambda c: known.get(c) or rare[c]
-            return [b"".join(map(look_up, text)) for text in chunks]
-
-        _encoders[path] = encode, tokenizer.get_vocab_size()
+        self.tokenizer, self.remembered = Tokenizer.from_file(path), remembered
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.line_end = self._whole(["\n"])[0]
+        self.words = _Numbers()
+        self.ids = np.zeros(0, "<u4")
+        #: Per word: where its ids start, how many it has, and whether it starts and ends with white space.
+        self.starts, self.lengths, self.blank = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, 2), bool)
+
+    def _whole(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember new words.  Those without other white space are lines of one text: an end of line is a token."""
+        simple = np.array([word.split() == [word] for word in words])
+        lines = [f" {word}\n" for word, one in zip(words, simple) if one]
+        joined = np.concatenate([self.ids[:0], *self._whole(["".join(lines[k:k + LINES]) for k in range(0, len(lines), LINES)])])
+        is_end = joined == self.line_end
+        others = [word for word, one in zip(words, simple) if not one]
+        found = self._whole([word[1:] if word[:1] == " " else " " + word for word in others])
+        lengths = np.concatenate([np.diff(np.flatnonzero(is_end), prepend=-1) - 1,
+                                  np.array([len(ids) for ids in found], np.int64)])
+        place = np.argsort(np.argsort(~simple, kind="stable"), kind="stable")
+        self.starts = np.append(self.starts, (len(self.ids) + np.cumsum(lengths) - lengths)[place])
+        self.lengths = np.append(self.lengths, lengths[place])
+        self.ids = np.concatenate([self.ids, joined[~is_end], *found])
+        blank = np.zeros((len(words), 2), bool)
+        blank[~simple] = [(word == "" or word[0] != " " and word[0].isspace(),
+                           word == "" or word != " " and word[-1].isspace()) for word in others] or np.zeros((0, 2), bool)
+        self.blank = np.concatenate([self.blank, blank])
+
+    def _forget(self, known: int) -> None:
+        """Drop the latest words, so that the first ``known`` are left."""
+        for word in list(islice(reversed(self.words), len(self.words) - known)):
+            del self.words[word]
+        self.starts, self.lengths, self.blank = self.starts[:known], self.lengths[:known], self.blank[:known]
+        self.ids = self.ids[:int((self.starts + self.lengths).max(initial=0))]
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        known, numbers = len(self.words), []
+        for text in texts:
+            first, *rest = text.split(" ")
+            words = [" " + first, *rest]
+            numbers.append(np.fromiter(map(self.words.__getitem__, words), np.int64, len(words)))
+        if len(self.words) > known:
+            self._learn(list(islice(reversed(self.words), len(self.words) - known))[::-1])
+        out = []
+        for text, words in zip(texts, numbers):
+            blank = self.blank[words]
+            if (blank[:-1, 1] & blank[1:, 0]).any() or any(token in text for token in self.special):
+                out.append(self._whole([text])[0].tobytes())
+                continue
+            starts, lengths = self.starts[words], self.lengths[words]
+            before = np.cumsum(lengths) - lengths
+            out.append(self.ids[np.arange(lengths.sum()) + np.repeat(starts - before, lengths)].tobytes())
+        if len(self.words) > self.remembered:
+            self._forget(min(known, self.remembered))
+        return out
+
+
+def _encoder(path: str) -> Encoder:
+    """One encoder for all tasks of a Python worker."""
+    if path not in _encoders:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        _encoders[path] = Encoder(path)
     return _encoders[path]
 
 
 def _packed(path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, vocabulary = _encoder(path)
-        width, shard, first = width_of(vocabulary), TaskContext.get().partitionId(), 0
+        encode = _encoder(path)
+        width, shard, first = width_of(encode.tokenizer.get_vocab_size()), TaskContext.get().partitionId(), 0
         end = np.array([END_ID], "<u4").tobytes()
         docs: list = []
         held: list[bytes] = []

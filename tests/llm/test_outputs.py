@@ -89,7 +89,6 @@ def test_token_files_round_trip(spark, scratch_dir):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
     texts = odd_texts() + ["  two  spaces \n\n ends ", "it's <|endoftext|> 12,5"]
     token_files.write_tokens(corpus(spark, texts), f"{scratch_dir}/t", TOKENIZER)
     got = sorted(tuple(r) for r in token_files.token_digests(spark, f"{scratch_dir}/t").collect())
@@ -103,6 +102,17 @@ def test_token_files_round_trip(spark, scratch_dir):
     assert token_files.token_digests(spark, f"{scratch_dir}/none").count() == 0
 
 
+def test_encoder_equals_the_tokenizer_on_any_text():
+    """Also when most words were forgotten again."""
+    random, encode = np.random.default_rng(2), token_files.Encoder(TOKENIZER, remembered=50)
+    signs = [*"ab Z9 \n\t'.,-_sé½Ⅷ你\u0301\x1c\xa0 ", "'s", "'ll", "  ", "<|endoftext|>"]
+    for _ in range(60):
+        texts = ["".join(random.choice(signs, k)) for k in random.integers(0, 15, 50)]
+        whole = encode.tokenizer.encode_batch(texts, add_special_tokens=False)
+        assert [np.frombuffer(x, "<u4").tolist() for x in encode(texts)] == [x.ids for x in whole]
+    assert len(encode.words) <= 50
+
+
 def test_token_files_keep_the_order_of_the_mix(spark):
     docs = corpus(spark, [" ".join(words(i, 5 + i * 7 % 90)) for i in range(400)])
     mix = stored(corpus_pipeline.mix_sources(spark, docs, ""), "mix")
