@@ -26,8 +26,7 @@ LEAST_WORDS = 200
 DISTINCT_PERCENT = 50
 CAPITALS_PERCENT = 2
 SYMBOLS = b"#$%&*|"
-#: Documents of a merge; ids that are looked up in one stretch of another list.
-RANGE_ROWS = 1 << 16
+#: Ids that are looked up in one stretch of another list.
 STRETCH = 256
 
 _ALL = bytes(range(256))
@@ -140,7 +139,7 @@ def absent(ids: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
 
 
 def _sizes(filters: str, labels: list[str]):
-    """Sizes of all differences between the lists of each row, for every filter and set of earlier ones."""
+    """Sizes of all differences between the lists of each part, for every filter and set of earlier ones."""
     n = len(filters)
     weight = [math.factorial(k) * math.factorial(n - 1 - k) for k in range(n)]
     names = ["part", "filter", "before", "n_docs", "failing", "gone", "removed", "unique_fails",
@@ -148,13 +147,16 @@ def _sizes(filters: str, labels: list[str]):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch.num_rows
+            parts = batch.column("part").dictionary_encode()
+            part = parts.indices.to_numpy()
+            rows = len(parts.dictionary)
             keys, parents = {}, {}
             lists = {c: batch.column(c) for c in (*filters, *labels)}
             known = np.unique(np.concatenate([x.flatten().to_numpy() for x in lists.values()]))
             for name, ids in lists.items():  # a row's ids follow those of the row before
-                parents[name] = ids.value_parent_indices().to_numpy()
-                keys[name] = parents[name] * len(known) + np.searchsorted(known, ids.flatten().to_numpy())
+                row = ids.value_parent_indices().to_numpy()
+                keys[name] = row * len(known) + np.searchsorted(known, ids.flatten().to_numpy())
+                parents[name] = part[row]
             marked = {(f, x): ~absent(keys[f], [keys[x]]) for f in filters for x in labels}
             count = lambda f, which: np.bincount(parents[f][which], minlength=rows)
             removed = {}
@@ -168,6 +170,7 @@ def _sizes(filters: str, labels: list[str]):
             for size in range(1, n + 1):
                 for some in combinations(filters, size):
                     gone[some] = gone[some[:-1]] + removed[some[-1], some[:-1]][0]
+            n_docs = np.bincount(part, batch.column("n_docs").to_numpy(), minlength=rows)
             columns = []
             for f in filters:
                 rest = tuple(g for g in filters if g != f)
@@ -175,9 +178,10 @@ def _sizes(filters: str, labels: list[str]):
                 for (g, before), (size, *lost) in removed.items():
                     if g == f:
                         together = tuple(sorted((*before, f), key=filters.index))
-                        columns.append([batch.column("part"), pa.array([f] * rows), pa.array(["".join(before)] * rows),
-                                        batch.column("n_docs"), *(pa.array(x.astype(np.int64)) for x in (
-                                            removed[f, ()][0], gone[together], size, removed[f, rest][0], *lost, shapley))])
+                        columns.append([parts.dictionary, pa.array([f] * rows), pa.array(["".join(before)] * rows),
+                                        *(pa.array(x.astype(np.int64)) for x in (
+                                            n_docs, removed[f, ()][0], gone[together], size, removed[f, rest][0], *lost,
+                                            shapley))])
             yield pa.RecordBatch.from_arrays([pa.concat_arrays(x) for x in zip(*columns)], names=names)
     return run, ("part string, filter string, before string, "
                  + ", ".join(f"{c} long" for c in names[3:]))
