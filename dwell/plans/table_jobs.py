@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwell.operators import approx, context, engagement, dimensions as pv, activity as vis
-from dwell.plans import jobs, model, quality, reports, upsert
+from dwell.plans import jobs, journeys, model, quality, reports, upsert
+from dwell.sources import entities, json_fields
 from dwell.sources import json_events as json_source
 from dwell.sources import lines as line_source
 from dwell.sources.tables import TABLE_FILES, read_atomic_events, read_table, work_dir
@@ -179,6 +180,28 @@ def page_views_with_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# -- journeys ----------------------------------------------------------------
+
+def inactivity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitor sessions that end after 30 minutes without events."""
+    return journeys.inactivity_sessions(_events(spark, data_dir))
+
+
+def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often visitors go from one page straight to another within a session."""
+    return journeys.page_transitions(_events(spark, data_dir))
+
+
+def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors by first day and days until they were active again."""
+    return journeys.visitor_retention(_events(spark, data_dir))
+
+
+def transaction_last_touch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The campaign that last brought each transaction's visitor to the site."""
+    return journeys.transaction_last_touch(_events(spark, data_dir))
+
+
 # -- data quality ------------------------------------------------------------
 
 def redelivered_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,6 +288,18 @@ def engagement_from_json(spark: SparkSession, data_dir: str) -> DataFrame:
                                      work_dir(spark, "engagement_from_json"))
 
 
+def contexts_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every context entity of the enriched lines, written to one table per entity type."""
+    return entities.contexts_from_lines(spark, read_table(spark, data_dir, "enriched_lines"),
+                                        work_dir(spark, "contexts_from_lines"))
+
+
+def json_event_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """JSON events loaded with every field they hold; the fields and kinds of value found."""
+    return json_fields.load_json_fields(spark, read_table(spark, data_dir, "event_json"),
+                                        work_dir(spark, "json_event_fields"))
+
+
 def web_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model job: writes page context, page views and engagement; returns engagement."""
     tables = model.run_model(spark, _events(spark, data_dir), work_dir(spark, "web_model"))

@@ -142,22 +142,31 @@ def line_problem(line: str | Column = "line", layout: list[tuple[str, str]] | No
     return _problem(_fields(line), {}, layout)
 
 
-def validate_lines(lines: DataFrame, layout: list[tuple[str, str]] | None = None) -> DataFrame:
-    """(file_name, line_no, problem) for every line that cannot be decoded."""
+def validate_lines(lines: DataFrame, layout: list[tuple[str, str]] | None = None,
+                   keep_line: bool = False) -> DataFrame:
+    """(file_name, line_no, problem) for every line that cannot be decoded; ``keep_line`` adds the line.
+
+    Valid lines are dropped by a generator: a filter would be pushed below the
+    split and repeat it for every field.
+    """
     layout = layout or ENRICHED_LAYOUT
     return (_split_and_parse(lines, layout, ("file_name", "line_no"))
-            .select("file_name", "line_no", _problem_of_parsed(layout).alias("problem"))
-            .where(F.col("problem").isNotNull()))
+            .select("file_name", "line_no", F.explode(F.array_compact(F.array(_problem_of_parsed(layout)))).alias("problem"),
+                    *(["line"] if keep_line else [])))
 
 
 def _split_and_parse(lines: DataFrame, layout: list[tuple[str, str]],
                      keep: tuple[str, ...]) -> DataFrame:
-    """Split each line once and parse each context envelope once (as VARIANT)."""
-    parts = _fields(F.col("line"))
-    envelopes = [one_json_value(F.nullif(F.get(parts, i), F.lit(""))).alias(f"_env{i}")
-                 for i, (_, kind) in enumerate(layout) if kind == "contexts"]
+    """Split each line once and parse each context envelope once (as VARIANT).
+
+    The split stands in a generator of one row; in a projection it would be
+    written out again wherever a field is used.
+    """
+    text = {i: F.get("_parts", i) for i, (_, kind) in enumerate(layout) if kind == "contexts"}
+    envelopes = [F.when(field != "", one_json_value(field)).alias(f"_env{i}") for i, field in text.items()]
     cols = [c for c in keep if c in lines.columns]
-    return lines.select(*cols, "line", parts.alias("_parts"), *envelopes)
+    split = lines.select(*cols, "line", F.explode(F.array(_fields(F.col("line")))).alias("_parts"))
+    return split.select(*cols, "line", "_parts", *envelopes)
 
 
 def _problem_of_parsed(layout: list[tuple[str, str]]) -> Column:
@@ -304,9 +313,7 @@ def load_enriched_events(spark: SparkSession, path: str | list[str], strict: boo
     """
     lines = read_lines(spark, path, positions=strict or quarantine_path is not None)
     if quarantine_path is not None and not strict:
-        (lines.select("file_name", "line_no", line_problem("line", layout).alias("problem"), "line")
-         .where(F.col("problem").isNotNull())
-         .write.mode("overwrite").parquet(quarantine_path))
+        validate_lines(lines, layout, keep_line=True).write.mode("overwrite").parquet(quarantine_path)
     return decode_lines(lines, layout, contexts, strict=strict)
 
 
