@@ -17,6 +17,7 @@ from dwell.sources import json_events as json_source
 from dwell.sources import lines as line_source
 from dwell.sources.tables import TABLE_FILES, read_atomic_events, read_table, work_dir
 from dwell.streaming import tables as st
+from dwell.streaming.web_model import read_web_model, start_web_model
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,6 +326,11 @@ def page_views_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
                                work_dir(spark, "page_views_daily"), "page_views")
 
 
+def engagement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each arrival day adds to, changes in and removes from the engagement table."""
+    return upsert.daily_changes(spark, _events(spark, data_dir), work_dir(spark, "engagement_changes"))
+
+
 # -- streaming ---------------------------------------------------------------
 
 def _stream_table(spark: SparkSession, data_dir: str, name: str, start, read) -> DataFrame:
@@ -352,7 +358,17 @@ def streaming_visitor_activity(spark: SparkSession, data_dir: str) -> DataFrame:
                          st.read_visitor_activity)
 
 
+def streaming_web_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The engagement table of a model kept over a stream of the events, with ambiguous events taken back."""
+    root = work_dir(spark, "stream_model")
+    stream = st.read_event_stream(spark, data_dir, TABLE_FILES["atomic_events"])
+    st.run_to_end(start_web_model(stream, f"{root}/model", f"{root}/checkpoint"))
+    return read_web_model(spark, f"{root}/model")
+
+
 def streaming_windowed_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Page views per host per 10-minute event-time window, with a watermark."""
-    return _stream_table(spark, data_dir, "stream_windows", st.start_windowed_page_views,
-                         st.read_windowed_page_views)
+    """Page views per host per 10-minute event-time window, without rows that arrive behind the watermark."""
+    root = work_dir(spark, "stream_windows")
+    st.run_by_day(spark, _events(spark, data_dir), f"{root}/arrivals", lambda stream: st.start_windowed_page_views(
+        stream, f"{root}/table", f"{root}/checkpoint", compact_every=10))
+    return st.read_windowed_page_views(spark, f"{root}/table")

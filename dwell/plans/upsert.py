@@ -1,26 +1,27 @@
-"""Keep a model table current by processing arrivals one UTC day at a time.
+"""Keep the model tables current by processing arrivals, storing only what they change.
 
-After each arrival day ``d`` the table equals the model table over every row
-that arrived up to the end of ``d``.  A day only *touches* some page views:
+After each arrival the tables equal the model tables over every row that has
+arrived.  An arrival only *touches* some page views:
 
-* the page views of the rows that arrived on ``d``, and
-* the page views of earlier rows whose event id arrived again on ``d``
-  (a conflicting copy makes such an event ambiguous, so its old page view
-  loses it).
+* the page views of its rows, and
+* the page views of earlier rows whose event id arrived again (a conflicting
+  copy makes such an event ambiguous, so its old page view loses it).
 
 Engagement recomputes only touched page views, from all rows of the events
 that ever appeared in them (ambiguity is judged over an event's rows of every
-page view).  The new table is the previous one without the touched page
-views, plus their recomputed rows; a touched page view that no longer has a
-row is deleted.  Page views pick each chosen row again from the previous
-snapshot and the day's rows (see :func:`_page_views_day`), reading wide
+page view).  Page views pick each touched page view's row again from the stored row and
+the arrived ones (see :func:`page_view_changes`), reading wide
 history rows only for page views whose chosen event turned ambiguous.
 
-Storage: each finished day is a complete snapshot folder ``day=YYYY-MM-DD``
-under the table path, and a ``_progress`` table records finished days with the
-number of rows that had arrived on each.  Rerunning a finished day recomputes the
-same snapshot from the previous one; :func:`upsert_daily` resumes at the first
-day that is unfinished or has received more rows since.
+Storage: each arrival is a *version* of the table with one folder of the rows that it
+inserts, updates and deletes; page views that stay equal are not written.  Readers take the
+latest row of each key, and every so often all changes are folded into a base
+(see :mod:`dwell.streaming.tables`, which stores its tables in the same way).  A version
+that is computed again replaces its own folder, so nothing is counted twice.
+
+Daily upserts number their versions by UTC arrival day, and a ``_progress`` table records
+finished days with the number of rows that had arrived on each.  :func:`upsert_daily`
+resumes at the first day that is unfinished or has received more rows since.
 """
 
 from __future__ import annotations
@@ -29,20 +30,19 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dwell.functions import utc_date
 from dwell.operators.context import (PAGE_VIEW_KEY, _is_unambiguous, _verdict_aggregates,
                                      page_view_id_of, with_page_view_key)
-from dwell.operators.dimensions import _device_order, page_views, web_page_view_events
+from dwell.operators.dimensions import _device_order, web_page_view_events
 from dwell.operators.engagement import page_engagement
-from dwell.schema import PAGE_VIEW_DIMENSIONS
+from dwell.schema import ENGAGEMENT_COLUMNS, PAGE_VIEW_DIMENSIONS, atomic_schema
+from dwell.streaming.tables import compact, latest_rows
 
-MODELS = {
-    "engagement": page_engagement,
-    # Reruns of a finished day must reproduce the same snapshot, so ties
-    # between interchangeable rows are broken by a row hash.
-    "page_views": lambda events: page_views(events, repeatable=True),
-}
+EPOCH = dt.date(1970, 1, 1)
+#: Versions between two bases.
+COMPACT_EVERY = 30
 
 
 def arrival_days(events: DataFrame) -> list[dt.date]:
@@ -66,17 +66,13 @@ def arrival_counts(events: DataFrame) -> dict[dt.date, int]:
     return {r["day"]: r["count"] for r in rows}
 
 
-def _snapshot_path(table_path: str, day: dt.date) -> str:
-    return f"{table_path.rstrip('/')}/day={day.isoformat()}"
-
-
 def finished_days(spark: SparkSession, table_path: str) -> list[dt.date]:
-    """Days whose snapshot has been committed."""
+    """Days whose changes have been committed."""
     return list(finished_counts(spark, table_path))
 
 
 def finished_counts(spark: SparkSession, table_path: str) -> dict[dt.date, int]:
-    """Days whose snapshot has been committed, with the rows that had arrived on them."""
+    """Days whose changes have been committed, with the rows that had arrived on them."""
     progress = f"{table_path.rstrip('/')}/_progress"
     try:
         rows = (spark.read.parquet(progress).groupBy("day").agg(F.max_by("n_rows", "finished").alias("n_rows"))
@@ -108,18 +104,54 @@ def _kept_ids(history: DataFrame, ids: DataFrame) -> DataFrame:
             .where(_is_unambiguous()).select("event_id"))
 
 
+def _difference(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """What turns ``old`` into ``new``: ``change`` (insert, update or delete) and the new row.
+
+    Both have one row per key, NULL a key too, and the same columns.  A deleted row keeps its key only.
+    """
+    sides = [F.struct(*new.columns), F.lit(None).cast(new.schema)]
+    rows = (old.select(F.col(key).alias("_key"), sides[0].alias("old"), sides[1].alias("new"))
+            .unionByName(new.select(F.col(key).alias("_key"), sides[1].alias("old"), sides[0].alias("new"))))
+    both = rows.groupBy("_key").agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    change = (F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete")
+              .when(~F.col("old").eqNullSafe(F.col("new")), "update"))
+    return (both.withColumn("change", change).where("change IS NOT NULL")
+            .select("change", *(F.col("_key" if c == key else f"new.{c}").alias(c) for c in new.columns)))
+
+
+def _same_page_view(df: DataFrame, page_views: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose page view id, NULL or not, is among ``page_views``."""
+    wanted = page_views.select(F.col("page_view_id").alias("_pv"))
+    return df.join(wanted, df["page_view_id"].eqNullSafe(F.col("_pv")), "left_semi")
+
+
+def engagement_changes(history: DataFrame, arrivals: DataFrame, previous: DataFrame) -> DataFrame:
+    """Changes to the engagement table when ``arrivals``, already part of ``history``, come in."""
+    touched_rows, touched = _touched_rows(history, arrivals)
+    return _difference(_same_page_view(previous, touched), page_engagement(touched_rows.drop("page_view_id")),
+                       "page_view_id")
+
+
+def context_changes(history: DataFrame, arrivals: DataFrame, previous: DataFrame) -> DataFrame:
+    """Changes to the page context: events that come in, and events that turn ambiguous."""
+    ids = arrivals.select("event_id").where(F.col("event_id").isNotNull()).distinct()
+    rows = history.select("event_id", "page_view_id").join(ids, "event_id", "left_semi")
+    fresh = (rows.groupBy("event_id").agg(*_verdict_aggregates(F.col("page_view_id"))).where(_is_unambiguous())
+             .select(F.col("event_id").alias("root_id"), F.col("_pv_lo").alias("page_view_id")))
+    return _difference(previous.join(ids.withColumnRenamed("event_id", "root_id"), "root_id", "left_semi"), fresh, "root_id")
+
+
 CHOSEN_EVENT = "_event_id"
 
 
-def _page_views_day(history: DataFrame, arrivals: DataFrame,
-                    previous: DataFrame | None) -> DataFrame:
-    """The page views snapshot after a day, from the previous one, without wide history scans.
+def page_view_changes(history: DataFrame, arrivals: DataFrame, previous: DataFrame) -> DataFrame:
+    """Changes to the page views table, found without reading wide history rows of untouched page views.
 
     An event that is ambiguous stays so when more rows arrive, so the chosen
     row of a page view is the earliest of: its previous chosen row, if that
-    event is still unambiguous; the day's web page views of unambiguous
-    events; and, only for page views whose chosen event turned ambiguous on
-    this day, their other web page views in the history.
+    event is still unambiguous; the arrived web page views of unambiguous
+    events; and, only for page views whose chosen event has now turned
+    ambiguous, their other web page views in the history.
     """
     dims = [c for c in PAGE_VIEW_DIMENSIONS if c != "page_view_id"]
     arrived_ids = arrivals.select("event_id").where(F.col("event_id").isNotNull()).distinct()
@@ -128,51 +160,68 @@ def _page_views_day(history: DataFrame, arrivals: DataFrame,
     today = (web_page_view_events(arrivals).where(F.col("event_id").isNotNull())
              .select(*dims, "event_id", "page_view_id")
              .join(still_kept, "event_id", "left_semi"))
-    candidates = today
-    if previous is not None:
-        prev = previous.select(*dims, F.col(CHOSEN_EVENT).alias("event_id"), "page_view_id")
-        lost = (prev.join(turned, "event_id", "left_semi").select("page_view_id").distinct()
-                .withColumnRenamed("page_view_id", "_pv"))
-        fallback = (web_page_view_events(history).where(F.col("event_id").isNotNull())
-                    .join(lost, F.col("page_view_id").eqNullSafe(F.col("_pv")), "left_semi")
-                    .select(*dims, "event_id", "page_view_id"))
-        fallback_ids = fallback.select("event_id").distinct()
-        fallback = fallback.join(_kept_ids(history, fallback_ids), "event_id", "left_semi")
-        candidates = prev.join(turned, "event_id", "left_anti").unionByName(today) \
-            .unionByName(fallback)
-    tie = F.xxhash64(*dims)
-    w = Window.partitionBy(*PAGE_VIEW_KEY).orderBy(*_device_order(), tie.asc())
-    chosen = (with_page_view_key(candidates).withColumn("_n", F.row_number().over(w))
-              .where(F.col("_n") == 1))
-    return chosen.select(*PAGE_VIEW_DIMENSIONS, F.lit(1).alias("n"),
-                         F.col("event_id").alias(CHOSEN_EVENT))
-
-
-def upsert_day(spark: SparkSession, events: DataFrame, table_path: str, model: str,
-               day: dt.date, previous: DataFrame | None) -> DataFrame:
-    """Write the snapshot of ``day`` from the previous snapshot and the day's arrivals."""
+    lost = previous.join(turned.withColumnRenamed("event_id", CHOSEN_EVENT), CHOSEN_EVENT, "left_semi").select("page_view_id")
+    stored = _same_page_view(previous, today.select("page_view_id").unionByName(lost).distinct())
+    fallback = _same_page_view(web_page_view_events(history).where(F.col("event_id").isNotNull())
+                               .select(*dims, "event_id", "page_view_id"), lost)
+    fallback = fallback.join(_kept_ids(history, fallback.select("event_id").distinct()), "event_id", "left_semi")
+    candidates = (stored.select(*dims, F.col(CHOSEN_EVENT).alias("event_id"), "page_view_id")
+                  .join(turned, "event_id", "left_anti").unionByName(today).unionByName(fallback))
+    # Computing a version again must give the same rows, so ties are broken by a row hash.
+    w = Window.partitionBy(*PAGE_VIEW_KEY).orderBy(*_device_order(), F.xxhash64(*dims).asc())
+    chosen = (with_page_view_key(candidates).withColumn("_n", F.row_number().over(w)).where("_n = 1")
+              .select(*PAGE_VIEW_DIMENSIONS, F.lit(1).alias("n"), F.col("event_id").alias(CHOSEN_EVENT)))
+    return _difference(stored, chosen, "page_view_id")
+
+
+def _page_view_schema() -> T.StructType:
+    types = {field.name: field.dataType for field in atomic_schema().fields}
+    dims = [T.StructField(c, types.get(c, T.StringType())) for c in PAGE_VIEW_DIMENSIONS]
+    return T.StructType([*dims, T.StructField("n", T.IntegerType()), T.StructField(CHOSEN_EVENT, T.StringType())])
+
+
+#: Per table: how arrivals change it, its key and its columns.
+MODELS = {
+    "engagement": (engagement_changes, "page_view_id",
+                   T.StructType().add("page_view_id", "string").add("min_tstamp", "timestamp").add("max_tstamp", "timestamp")
+                   .add("pv_count", "long").add("pp_count", "long").add("time_engaged_in_s", "long")),
+    "page_views": (page_view_changes, "page_view_id", _page_view_schema()),
+    "page_context": (context_changes, "root_id", T.StructType().add("root_id", "string").add("page_view_id", "string")),
+}
+
+
+def _stored_rows(spark: SparkSession, table_path: str, model: str, upto: int | None) -> DataFrame:
+    """The table's rows after version ``upto``; none before the first version."""
+    _, key, schema = MODELS[model]
+    try:
+        rows = latest_rows(spark, table_path, [key], upto)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
+    return rows.where("change != 'delete'").select(*schema.names)
+
+
+def store_version(spark: SparkSession, table_path: str, model: str, version: int, history: DataFrame,
+                  arrivals: DataFrame, compact_every: int = COMPACT_EVERY) -> None:
+    """Write the changes that ``arrivals``, already part of ``history``, make to the table of earlier versions."""
+    change, key, _ = MODELS[model]
+    rows, new = (df.withColumn("page_view_id", page_view_id_of(df)) for df in (history, arrivals))
+    previous = _stored_rows(spark, table_path, model, version - 1)
+    change(rows, new, previous).write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/changes/batch_id={version}")
+    if version % compact_every == 0:
+        compact(spark, table_path, [key], upto=version)
+
+
+def upsert_day(spark: SparkSession, events: DataFrame, table_path: str, model: str, day: dt.date,
+               n_rows: int | None = None) -> None:
+    """Write what the arrivals of ``day`` change, and note the day as finished with its ``n_rows``."""
     so_far, on_day = _arrived_on(day)
-    n_rows = events.where(on_day).count()
-    rows = events.withColumn("page_view_id", page_view_id_of(events))
-    history = rows.where(so_far)
-    arrivals = rows.where(on_day)
-    if model == "page_views":
-        table = _page_views_day(history, arrivals, previous)
-    else:
-        touched_rows, touched = _touched_rows(history, arrivals)
-        fresh = MODELS[model](touched_rows.drop("page_view_id"))
-        if previous is None:
-            table = fresh
-        else:
-            keep = previous.join(touched.withColumnRenamed("page_view_id", "_pv"),
-                                 previous["page_view_id"].eqNullSafe(F.col("_pv")), "left_anti")
-            table = keep.unionByName(fresh)
-    path = _snapshot_path(table_path, day)
-    table.write.mode("overwrite").parquet(path)
+    n_rows = events.where(on_day).count() if n_rows is None else n_rows
+    store_version(spark, table_path, model, (day - EPOCH).days, events.where(so_far), events.where(on_day))
     progress = spark.createDataFrame([(day, n_rows, dt.datetime.now(dt.timezone.utc))],
                                      "day date, n_rows long, finished timestamp")
     progress.write.mode("append").parquet(f"{table_path.rstrip('/')}/_progress")
-    return spark.read.parquet(path)
 
 
 def upsert_daily(spark: SparkSession, events: DataFrame, table_path: str,
@@ -185,18 +234,31 @@ def upsert_daily(spark: SparkSession, events: DataFrame, table_path: str,
     if model not in MODELS:
         raise ValueError(f"model must be one of {sorted(MODELS)}")
     done = {} if rerun else finished_counts(spark, table_path)
-    current: DataFrame | None = None
+    day = EPOCH
     for day, n_rows in arrival_counts(events).items():
-        if done.get(day) == n_rows:
-            current = spark.read.parquet(_snapshot_path(table_path, day))
-            continue
-        done = {}
-        current = upsert_day(spark, events, table_path, model, day, current)
-    if current is None:
-        return MODELS[model](events.limit(0))
-    return read_snapshot(current)
-
-
-def read_snapshot(snapshot: DataFrame) -> DataFrame:
-    """A stored snapshot as the model table (internal bookkeeping columns dropped)."""
-    return snapshot.drop(CHOSEN_EVENT) if CHOSEN_EVENT in snapshot.columns else snapshot
+        if done.get(day) != n_rows:
+            done = {}
+            upsert_day(spark, events, table_path, model, day, n_rows)
+    return table_after(spark, table_path, model, day)
+
+
+def table_after(spark: SparkSession, table_path: str, model: str, day: dt.date) -> DataFrame:
+    """The stored table as it was after a day."""
+    return table_after_version(spark, table_path, model, (day - EPOCH).days)
+
+
+def table_after_version(spark: SparkSession, table_path: str, model: str, version: int | None = None) -> DataFrame:
+    """The stored table after a version, by default the latest."""
+    return _stored_rows(spark, table_path, model, version).drop(CHOSEN_EVENT)
+
+
+def daily_changes(spark: SparkSession, events: DataFrame, table_path: str) -> DataFrame:
+    """What each day adds to, changes in and removes from the engagement table, for copies that follow it.
+
+    Brings the table up to date first.  Columns: day, page_view_id, change and the new measures, which are NULL
+    for a deletion.
+    """
+    upsert_daily(spark, events, table_path)
+    measures = [c for c in ENGAGEMENT_COLUMNS if c != "page_view_id"]
+    return (spark.read.parquet(f"{table_path.rstrip('/')}/changes")
+            .select(F.date_from_unix_date("batch_id").alias("day"), "page_view_id", "change", *measures))

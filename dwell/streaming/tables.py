@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dwell.functions import HEARTBEAT_SECONDS, event_flag, heartbeat_bucket
+from dwell.functions import HEARTBEAT_SECONDS, event_flag, heartbeat_bucket, utc_date
 from dwell.operators.context import page_view_id_of
 from dwell.operators.engagement import ENGAGEMENT_EVENTS
 from dwell.schema import ENGAGEMENT_COLUMNS, atomic_schema
@@ -231,6 +231,20 @@ def read_windowed_page_views(spark: SparkSession, table_path: str) -> DataFrame:
                         F.col("window.end").alias("window_end"), "page_urlhost", "page_views")
 
 
+def run_by_day(spark: SparkSession, events: DataFrame, arrivals: str,
+               start: Callable[[DataFrame], StreamingQuery], vendor: str = "com.example") -> None:
+    """Let a stream take stored events as they arrived: one micro-batch for each UTC arrival day, in order.
+
+    Each day's rows are written to a folder of their own below ``arrivals``, and the query that
+    ``start`` gives runs to the end before the next day follows, so what is late is judged as it
+    would have been.  All runs share the query's checkpoint.
+    """
+    day = utc_date("collector_tstamp")
+    for row in events.select(day.alias("day")).distinct().where("day IS NOT NULL").orderBy("day").collect():
+        events.where(day == F.lit(row.day)).write.mode("overwrite").parquet(f"{arrivals}/day-{row.day}")
+        run_to_end(start(read_event_stream(spark, f"{arrivals}/*", vendor=vendor)))
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query to process everything and stop; raise on failure."""
     query.awaitTermination()

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from fixtures import at, events_frame
 from dwell.operators import approx, page_engagement
 from dwell.plans import model, reports
 from dwell.plans import table_jobs as jobs
@@ -97,14 +99,20 @@ def test_registered_views_answer_sql(spark):
     assert cols[-1] == "n" and "page_view_id" in cols
 
 
-def test_windowed_page_views_count_on_time_rows(spark):
-    df = jobs.streaming_windowed_page_views(spark, data_dir("sf0.001"))
+def test_windowed_page_views_drop_what_arrives_behind_the_watermark(spark, scratch_dir):
+    """Rows are judged against the watermark that earlier arrival days have left."""
+    day = 86_400
+    # (arrival day, event time): in time; in time, and moving the watermark on; an hour behind; two days behind.
+    arrived = [(1, 0), (1, 60), (2, day), (3, 2 * day), (4, 2 * day - 1800), (4, 30), (4, 3 * day), (4, None)]
+    events = events_frame(spark, [(f"e{i}", "page_view", "web", ["P"], t, 0, "u", 1) for i, (_, t) in enumerate(arrived)],
+                          {"collector_tstamp": [dt.datetime(2024, 1, d, 12) for d, _ in arrived]})
+    events.write.parquet(f"{scratch_dir}/atomic_events.parquet")
+    df = jobs.streaming_windowed_page_views(spark, scratch_dir)
     assert df.columns == ["window_start", "window_end", "page_urlhost", "page_views"]
-    ev = read_atomic_events(spark, data_dir("sf0.001")).where(
-        (F.col("event_name") == "page_view") & F.col("derived_tstamp").isNotNull())
-    total = df.agg(F.sum("page_views")).first()[0]
-    assert 0 < total <= ev.count()
-    assert df.where((F.unix_seconds("window_end") - F.unix_seconds("window_start")) != 600).count() == 0
+    rows = df.orderBy("window_start").collect()
+    assert [(r.window_start, r.page_views) for r in rows] == [
+        (at(0), 2), (at(day), 1), (at(2 * day - 1800), 1), (at(2 * day), 1), (at(3 * day), 1)]
+    assert all(r.window_end - r.window_start == dt.timedelta(minutes=10) for r in rows)
 
 
 def test_page_views_from_lines_equal_operators_over_decoded_lines(spark):

@@ -11,6 +11,8 @@ from dwell.operators import page_context, page_engagement, page_engagement_direc
 from dwell.operators.activity import visitor_activity
 from dwell.plans import table_jobs, upsert
 from dwell.streaming import tables as st
+from dwell.streaming.tables import run_to_end
+from dwell.streaming.web_model import read_web_model, start_web_model
 from fixtures import EDGE_CASES, events_frame
 
 
@@ -124,15 +126,47 @@ def test_daily_upsert_matches_batch_and_resumes(spark, scratch_dir):
     for model, build in (("engagement", page_engagement), ("page_views", page_views)):
         path = f"{scratch_dir}/{model}"
         days = upsert.arrival_days(ev)
-        upsert.upsert_day(spark, ev, path, model, days[0], None)      # then "stopped"
+        upsert.upsert_day(spark, ev, path, model, days[0])             # then "stopped"
         assert upsert.finished_days(spark, path) == days[:1]
         final = upsert.upsert_daily(spark, ev, path, model)            # resumes at day 2
         assert upsert.finished_days(spark, path) == days
         assert same(final, build(ev))
         before = sorted(map(repr, final.collect()))
-        again = upsert.upsert_day(spark, ev, path, model, days[-1],
-                                  spark.read.parquet(f"{path}/day={days[-2].isoformat()}"))
-        assert sorted(map(repr, upsert.read_snapshot(again).collect())) == before
+        upsert.upsert_day(spark, ev, path, model, days[-1])
+        assert sorted(map(repr, upsert.table_after(spark, path, model, days[-1]).collect())) == before
+
+
+def test_a_day_writes_only_what_it_changes(spark, scratch_dir):
+    ev = upsert_events(spark)
+    changes = upsert.daily_changes(spark, ev, f"{scratch_dir}/t")
+    assert changes.columns == ["day", "page_view_id", "change", "min_tstamp", "max_tstamp", "pv_count", "pp_count",
+                               "time_engaged_in_s"]
+    assert sorted((r.day.day, r.page_view_id, r.change, r.pv_count) for r in changes.collect()) == [
+        (1, "P", "insert", 1), (1, "Q", "insert", 1), (1, "T", "insert", 2), (2, "P", "update", 1), (2, "S", "insert", 1),
+        (2, "T", "update", 1), (3, "Q", "update", 3)]
+    again = upsert.daily_changes(spark, ev, f"{scratch_dir}/t")
+    assert same(changes, again)
+
+
+def test_page_view_that_loses_its_events_is_deleted_and_returns(spark, scratch_dir):
+    rows = [("a", "page_view", "web", ["P"], 0, 0, "u", 1), ("a", "page_view", "web", ["Q"], 0, 0, "u", 1),
+            ("b", "page_view", "web", ["P"], 0, 0, "u", 1)]
+    ev = events_frame(spark, rows, {"collector_tstamp": [dt.datetime(2024, 1, d, 12) for d in (1, 2, 3)]})
+    found = upsert.daily_changes(spark, ev, f"{scratch_dir}/t").orderBy("day").collect()
+    assert [(r.day.day, r.page_view_id, r.change, r.pv_count) for r in found] == [
+        (1, "P", "insert", 1), (2, "P", "delete", None), (3, "P", "insert", 1)]
+
+
+def test_model_over_a_stream_equals_the_batch_model_in_any_order(spark, scratch_dir):
+    everything = events_frame(spark)
+    parts = [EDGE_CASES[1::2][::-1], EDGE_CASES[:12:2], EDGE_CASES[12::2]]
+    src, root, ckpt = (f"{scratch_dir}/{name}" for name in ("src", "model", "ckpt"))
+    write_batches(spark, src, parts[:2])
+    run_to_end(start_web_model(stream_folder(spark, src), root, ckpt))
+    write_batches(spark, src, parts[2:], first=2)
+    run_to_end(start_web_model(stream_folder(spark, src), root, ckpt))  # goes on from the checkpoint
+    for model, build in (("engagement", page_engagement), ("page_views", page_views), ("page_context", page_context)):
+        assert same(read_web_model(spark, root, model), build(everything)), model
 
 
 def test_upsert_after_each_day_equals_batch_so_far(spark, scratch_dir):
@@ -142,8 +176,7 @@ def test_upsert_after_each_day_equals_batch_so_far(spark, scratch_dir):
         upsert.upsert_daily(spark, ev, path, model)
         for day in upsert.arrival_days(ev):
             so_far = ev.where(F.to_date("collector_tstamp") <= F.lit(day))
-            snap = upsert.read_snapshot(spark.read.parquet(f"{path}/day={day.isoformat()}"))
-            assert same(snap, build(so_far)), (model, day)
+            assert same(upsert.table_after(spark, path, model, day), build(so_far)), (model, day)
 
 
 def test_compacted_stream_reads_the_same(spark, scratch_dir):
