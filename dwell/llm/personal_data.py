@@ -98,7 +98,7 @@ def _candidates(text: str, known: list[tuple[str, int, int]]) -> Iterator[dict]:
 
 
 _FOUND = pa.schema([
-    ("doc_id", pa.int64()), *((f"n_{kind}", pa.int64()) for kind in KINDS), ("base", pa.string()),
+    ("row", pa.int64()), ("doc_id", pa.int64()), *((f"n_{kind}", pa.int64()) for kind in KINDS), ("base", pa.string()),
     ("candidates", pa.list_(pa.struct([("pattern", pa.string()), ("string", pa.string()), ("start", pa.int64()),
                                        ("end", pa.int64()), ("seed", pa.bool_()), ("fixed", pa.bool_())])))])
 
@@ -107,11 +107,11 @@ def _scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     digit = re.compile("[0-9]")
     for batch in batches:
         rows = []
-        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+        for row, doc, text in zip(batch.column(2).to_pylist(), batch.column(0).to_pylist(), batch.column(1)):
             text = text.as_py() or ""
             found = find_formats(text) if "@" in text or digit.search(text) else []
             counts = {f"n_{kind}": sum(f[0] == kind for f in found) for kind in KINDS}
-            rows.append({"doc_id": doc, **counts, "base": ",".join(f"{k}:{a}:{b}" for k, a, b in found),
+            rows.append({"row": row, "doc_id": doc, **counts, "base": ",".join(f"{k}:{a}:{b}" for k, a, b in found),
                          "candidates": list(_candidates(text, found)) if found or digit.search(text) else []})
         yield pa.RecordBatch.from_pylist(rows, schema=_FOUND)
 
@@ -143,17 +143,19 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     them.  Contexts find only single words of at least six characters with a
     digit; names such as ``johnsmith`` and shorter codes are not found, nor do
     they count in a pattern's confidence.  ``base_sha256`` is the digest of the
-    fixed part.  Null texts are empty.  Ids must be unique; rows without an id get no context finds.
+    fixed part.  Null texts are empty.  Rows are judged each by its own text, also if they
+    share an id or have none.
     """
-    found = stored(docs.select(F.col(id_column).cast("long"), text_column).mapInArrow(
-        _scanned, "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base string, candidates "
+    numbered = docs.select(F.col(id_column).cast("long"), text_column, F.monotonically_increasing_id().alias("row"))
+    found = stored(numbered.mapInArrow(
+        _scanned, "row long, doc_id long, n_email long, n_ip long, n_card long, n_phone long, base string, candidates "
                   "array<struct<pattern:string,string:string,start:long,end:long,seed:boolean,fixed:boolean>>"),
         "personal_data")
-    occurrences = found.select("doc_id", F.inline("candidates")).where("pattern != ''")
+    occurrences = found.select("row", F.inline("candidates")).where("pattern != ''")
     more = (occurrences.where("not fixed").join(trusted_patterns(occurrences), "pattern", "left_semi")
-            .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("more")))
+            .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("more")))
     texts = F.transform("more", lambda s: F.concat(F.lit("context:"), s.start, F.lit(":"), s.end))
-    return (found.drop("candidates").join(more, "doc_id", "left")
+    return (found.drop("candidates").join(more, "row", "left")
             .select("doc_id", *(f"n_{kind}" for kind in KINDS), F.sha2("base", 256).alias("base_sha256"),
                     F.array_join(F.concat(F.when(F.col("base") != "", F.array("base"))
                                           .otherwise(F.array().cast("array<string>")),

@@ -115,6 +115,8 @@ def select_cutoffs(labelled: DataFrame, most_false_rejections: float = MOST_FALS
 
     A rule without a certified cutoff, or whose certified cutoffs reject no bad
     document, is left out.  Documents that fail the base rules do not count.
+    A document goes if any rule rejects it, so each rule gets an equal part of the false
+    rejections that are allowed in all.
     """
     rate = rates(F.col("measures"))
     counted = [F.struct(F.lit(rule).alias("rule"), F.lit(float(cutoff)).alias("cutoff"),
@@ -125,7 +127,7 @@ def select_cutoffs(labelled: DataFrame, most_false_rejections: float = MOST_FALS
              .groupBy("stratum").agg(F.count_if("good").alias("n"), F.array(*counted).alias("tests"))
              .withColumn("share", F.lit(error_level) / len(CUTOFFS) / F.count("*").over(Window.partitionBy()))
              .select("stratum", "n", "share", F.inline("tests")))
-    fails = (binomial_tail(F.col("lost"), F.col("n"), most_false_rejections) > F.col("share")).cast("int")
+    fails = (binomial_tail(F.col("lost"), F.col("n"), most_false_rejections / len(CUTOFFS)) > F.col("share")).cast("int")
     laxer = Window.partitionBy("stratum", "rule").orderBy(F.desc("cutoff"))
     chosen = (tests.withColumn("fails", fails).withColumn("failed", F.max("fails").over(laxer))
               .where("failed = 0 and caught > 0")

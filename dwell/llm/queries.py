@@ -92,7 +92,7 @@ def labelled_measures(measured: DataFrame, labels: DataFrame) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of each document, and whether the quality rules keep it."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
     measured = stored(quality.with_measures(docs).select("doc_id", "lang", "measures"), "measures")
     cutoffs = quality.select_cutoffs(labelled_measures(measured, read_table(spark, data_dir, "labels")))
     return quality.judged(measured, cutoffs).select(

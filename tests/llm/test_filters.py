@@ -30,7 +30,7 @@ def test_binomial_tail_is_exact(spark):
 def test_cutoffs_need_evidence_and_spare_good_documents(spark):
     good = " ".join(words(1, 20))
     junk = " ".join(w + "###" for w in words(2, 20))
-    rows = [(s, t == good, t) for s, n in (("many", 1500), ("few", 30)) for t in [good] * n + [junk] * 20]
+    rows = [(s, t == good, t) for s, n in (("many", 4000), ("few", 30)) for t in [good] * n + [junk] * 20]
     labelled = quality.with_measures(spark.createDataFrame(rows, "stratum string, good boolean, text string"))
     cutoffs = quality.select_cutoffs(labelled)
     assert [(r.stratum, "symbols_per_word" in r.cutoffs) for r in cutoffs.collect()] == [("many", True)]
@@ -64,11 +64,20 @@ def test_languages_are_told_apart(spark):
     known = language.learn_dictionaries(docs.where("doc_id < 40"))
     found = language.predict_languages(docs.where("doc_id >= 40"), known).join(docs, "doc_id").collect()
     assert all(r.lang_pred == r.lang and r.confident and 0 <= r.score <= 1 for r in found)
-    odd = language.predict_languages(corpus(spark, [None, "", "12 %", "kalomi"]), known).orderBy("doc_id").collect()
-    assert [r.lang_pred == "und" for r in odd] == [True, True, True, False]
+    odd = language.predict_languages(corpus(spark, [None, "", "12 %", "½ ² ① Ⅷ", "kalomi"]), known).orderBy("doc_id").collect()
+    assert [r.lang_pred == "und" for r in odd] == [True, True, True, True, False]
     assert {r.lang_pred for r in language.predict_languages(docs, {}).collect()} == {"und"}
 
 
+def test_any_number_of_languages_is_compared(monkeypatch):
+    known = {f"l{k}": " ".join(words(k, 300)).encode() for k in range(7)}
+    texts = [" ".join(words(k, 300)[40:90]) for k in range(7)] + [None]
+    whole = language.Classifier(known).predict(texts)
+    monkeypatch.setattr(language, "BLOCK_LANGUAGES", 3)
+    assert language.Classifier(known).predict(texts) == whole
+    assert [lang for lang, _ in whole] == [f"l{k}" for k in range(7)] + ["und"]
+
+
 def test_toxicity_grades_rise_with_known_words(spark):
     # "rudeword" and "vileword" stand in for insults.
     rows, grades = [], []
@@ -98,6 +107,13 @@ def test_personal_data_formats_and_contexts(spark):
     assert personal_data.find_personal_data(corpus(spark, [])).count() == 0
 
 
+def test_personal_data_of_rows_that_share_an_id(spark):
+    known = [(i, f"my customer id is user{i}@mail.example.com today", None, None, 0, "", "") for i in range(12)]
+    shared = [(50, text, None, None, 0, "", "") for text in ("short", "my customer id is KX-99812 today")]
+    found = personal_data.find_personal_data(corpus(spark, [], known + shared)).where("doc_id = 50").collect()
+    assert sorted(r.spans for r in found) == ["", "context:18:26"]
+
+
 def test_filters_take_odd_rows(spark):
     docs = corpus(spark, None, [(None, None, None, None, None, None, None)])
     n = len(odd_texts()) + 1
