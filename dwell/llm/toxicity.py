@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from dwell.llm.text_hashes import IS_SEPARATOR, word_hashes
 
 SAMPLE_DOCUMENTS = 10_000
-FEATURES = 4096
 LEAST_DOCUMENTS = 3
 LEAST_Z = 3.0
 PENALTY = 0.02
@@ -71,7 +70,10 @@ def learn(docs: DataFrame, grades: DataFrame, id_column: str = "doc_id", text_co
 
 
 def fit(grade: np.ndarray, doc: np.ndarray, word: np.ndarray) -> Model:
-    """From one grade per document and (document, word) pairs, by gradient steps on the penalised likelihood."""
+    """From one grade per document and (document, word) pairs, by gradient steps on the penalised likelihood.
+
+    Words count if they stand in ``LEAST_DOCUMENTS`` documents or more, and clearly more often in severe ones.
+    """
     top = int(grade.max(initial=1))
     known, index = np.unique(word, return_inverse=True)
     severe = grade > 0
@@ -80,7 +82,6 @@ def fit(grade: np.ndarray, doc: np.ndarray, word: np.ndarray) -> Model:
     rate = severe.mean() if len(severe) else 0.0
     z = (hits - total * rate) / np.sqrt(np.maximum(total * rate * (1 - rate), 1e-9))
     telling = np.flatnonzero((total >= LEAST_DOCUMENTS) & (z >= LEAST_Z))
-    telling = np.sort(telling[np.argsort(-z[telling], kind="stable")[:FEATURES]])
     place = np.full(len(known), -1)
     place[telling] = np.arange(len(telling))
     used = place[index] >= 0
