@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwell.functions import utc_date
-from dwell.operators.context import page_view_id_of
+from dwell.operators.context import PAGE_VIEW_KEY, page_view_id_of
 from dwell.operators.dimensions import PAGE_VIEWS_SQL, page_views
 from dwell.operators.engagement import PAGE_ENGAGEMENT_SQL, join_measures, page_engagement
-from dwell.operators.context import PAGE_VIEW_KEY
 from dwell.operators.ordering import with_latest, with_next
 
 INACTIVITY_SECONDS = 30 * 60
