@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwell.llm import decontamination, mixing, near_duplicates, quality, queries, token_files
-from dwell.llm.storage import stored
-from dwell.sources.tables import read_table, work_dir
+from dwell.sources.tables import read_table, stored, work_dir
 
 MIX_PLACE = "mix_place"
 
@@ -47,15 +46,31 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Takes documents as often as their source's target asks for, in the random order that ``MIX_PLACE`` holds."""
+    """Takes documents as often as their source's target asks for, in the random order that ``MIX_PLACE`` holds.
+
+    If the documents have a column of that name, the new one gets underscores at its end.
+    """
+    place, taken = MIX_PLACE, {name.lower() for name in docs.columns}
+    while place in taken:
+        place += "_"
     plan = stored(mixing.plan_mix(stored(mixing.document_sizes(docs), "sizes")), "mix")
-    return mixing.mixed(docs, plan, place_column=MIX_PLACE)
+    return mixing.mixed(docs, plan, place_column=place)
+
+
+def _place_column(docs: DataFrame) -> str | None:
+    """The column with the order of the mix, which is the last of its name and type; None without a mix."""
+    places = [field.name for field in docs.schema if field.name.rstrip("_") == MIX_PLACE
+              and field.dataType.simpleString() == "struct<shard:int,at:bigint>"]
+    return places[-1] if places else None
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Writes packed token files in the order of the mix; returns each document's place and digest, read from them."""
+    """Writes packed token files in the order of the mix; returns each document's place and digest, read from them.
+
+    Documents that come from no mix are written in the order of their ids.
+    """
     path = work_dir(spark, "tokens")
-    token_files.write_tokens(docs, path, queries.tokenizer_path(), place_column=MIX_PLACE)
+    token_files.write_tokens(docs, path, queries.tokenizer_path(), place_column=_place_column(docs))
     return token_files.token_digests(spark, path)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwell.operators import approx, context, engagement, dimensions as pv, activity as vis
-from dwell.plans import jobs, journeys, model, quality, reports, upsert
+from dwell.plans import concurrency, jobs, journeys, model, quality, reports, upsert
 from dwell.sources import entities, json_fields
 from dwell.sources import json_events as json_source
 from dwell.sources import lines as line_source
@@ -203,6 +203,11 @@ def transaction_last_touch(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.transaction_last_touch(_events(spark, data_dir))
 
 
+def peak_open_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day and host, the most page views open at the same moment, and when."""
+    return concurrency.peak_open_page_views(_events(spark, data_dir))
+
+
 # -- data quality ------------------------------------------------------------
 
 def redelivered_events(spark: SparkSession, data_dir: str) -> DataFrame:
