@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from dwell.llm import mixing, queries, token_files
 from dwell.llm.preferences import preference_pairs
-from dwell.llm.storage import stored
+from dwell.sources.tables import stored
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -114,13 +114,16 @@ def test_encoder_equals_the_tokenizer_on_any_text():
 
 
 def test_token_files_keep_the_order_of_the_mix(spark):
-    docs = corpus(spark, [" ".join(words(i, 5 + i * 7 % 90)) for i in range(400)])
+    docs = corpus(spark, [" ".join(words(i, 5 + i * 7 % 90)) for i in range(400)]).withColumn("Mix_place", F.lit("own"))
     mix = stored(corpus_pipeline.mix_sources(spark, docs, ""), "mix")
-    places = mix.select("doc_id", "mix_place.shard", "mix_place.at").collect()
+    assert mix.where("mix_place = 'own'").count() == mix.count()
+    places = mix.select("doc_id", "mix_place_.shard", "mix_place_.at").collect()
     in_order = [r.doc_id for r in sorted(places, key=lambda r: (r.shard, r.at))]
     digests = corpus_pipeline.encode(spark, mix, "").orderBy("start").collect()
     assert [r.doc_id for r in digests] == in_order != sorted(in_order)
     assert [r.start for r in digests[1:]] == list(np.cumsum([r.n_tokens for r in digests[:-1]]))
+    unmixed = corpus_pipeline.encode(spark, docs, "").orderBy("start").collect()
+    assert [r.doc_id for r in unmixed] == sorted(r.doc_id for r in docs.collect())
 
 
 def test_preference_pairs(spark):
