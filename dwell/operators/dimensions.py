@@ -25,6 +25,7 @@ from dwell.operators.context import (EVENTS_WITH_PAGE_VIEW_CTE, KEPT_EVENTS_CTE,
                                      event_verdicts, page_view_id_of, with_page_view_key)
 from dwell.schema import (PAGE_VIEW_DIMENSIONS, PAGE_VIEW_UA_DIMENSIONS, UA_FIELDS,
                           context_column)
+from dwell.sources.tables import stored
 
 
 def web_page_view_events(events: DataFrame) -> DataFrame:
@@ -47,39 +48,35 @@ def rank_page_view_events(events: DataFrame, web_page_column: str | None = None)
     * copies of one (page view, event, device time) key are interchangeable,
       so they are counted with a map-side-combined aggregation and expanded
       back at the end; a group of copies is one row;
-    * each page view's keys are cut into ordered slices (the hour of the
-      device time; for NULL device times, which order by event id, a prefix
-      of the event id).  Keys are numbered within their slice, and each slice
-      is offset by the copies in the earlier slices of its page view, taken
-      from a small per-slice table.
+    * the keys are dealt into ranges of about equal size, which cut through a
+      busy page view wherever it is busy.  Keys are numbered within their
+      range, and offset by the copies in the earlier ranges of their page view,
+      taken from a small table with one row per page view and range.
+
+    Range bounds come from a sample and would differ if they were drawn again, so
+    the dealt keys are stored under ``spark.checkpoint.dir`` when this is called.
     """
     kept_ids = event_verdicts(events, web_page_column).where(~F.col("ambiguous")).select("event_id")
-    dvce = F.col("dvce_created_tstamp")
     keys = (web_page_view_events(events)
             .where(F.col("event_id").isNotNull())
             .select(page_view_id_of(events, web_page_column).alias("page_view_id"),
                     "event_id", "dvce_created_tstamp")
             .groupBy("page_view_id", "event_id", "dvce_created_tstamp")
             .agg(F.count(F.lit(1)).alias("_copies"))
-            .join(kept_ids, "event_id", "left_semi")
-            .withColumn("_hour", F.floor(F.unix_seconds(dvce) / F.lit(3600)))
-            .withColumn("_prefix", F.when(dvce.isNull(), F.substring("event_id", 1, 2))))
-    slice_keys = ["page_view_id", "_hour", "_prefix"]
-    within = (Window.partitionBy(*slice_keys).orderBy(*_device_order())
-              .rowsBetween(Window.unboundedPreceding, -1))
-    local = keys.withColumn("_local", F.coalesce(F.sum("_copies").over(within), F.lit(0)))
-    earlier = (Window.partitionBy("page_view_id")
-               .orderBy(F.col("_hour").asc_nulls_first(), F.col("_prefix").asc_nulls_first())
+            .join(kept_ids, "event_id", "left_semi"))
+    dealt = stored(keys.repartitionByRange(F.col("page_view_id").asc_nulls_first(), *_device_order())
+                   .withColumn("_range", F.spark_partition_id()), "page_view_event_ranges")
+    dealt = with_page_view_key(dealt)
+    within = (Window.partitionBy(*PAGE_VIEW_KEY, "_range").orderBy(*_device_order())
+              .rowsBetween(Window.unboundedPreceding, 0))
+    earlier = (Window.partitionBy(*PAGE_VIEW_KEY).orderBy("_range")
                .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = (keys.groupBy(*slice_keys).agg(F.sum("_copies").alias("_size"))
-               .withColumn("_offset", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
-               .select(*[F.col(c).alias("_o" + c) for c in slice_keys], "_offset"))
-    same_slice = [local[c].eqNullSafe(offsets["_o" + c]) for c in slice_keys]
-    numbered = local.join(offsets, same_slice, "inner")
-    first = F.col("_offset") + F.col("_local") + 1
-    last = F.col("_offset") + F.col("_local") + F.col("_copies")
-    return numbered.select("page_view_id", "event_id", "dvce_created_tstamp",
-                           F.explode(F.sequence(first.cast("int"), last.cast("int"))).alias("n"))
+    offsets = (dealt.groupBy(*PAGE_VIEW_KEY, "_range").agg(F.sum("_copies").alias("_size"))
+               .select(*PAGE_VIEW_KEY, "_range", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset")))
+    last = F.col("_offset") + F.col("_upto")
+    return (dealt.withColumn("_upto", F.sum("_copies").over(within)).join(offsets, [*PAGE_VIEW_KEY, "_range"])
+            .select("page_view_id", "event_id", "dvce_created_tstamp",
+                    F.explode(F.sequence((last - F.col("_copies") + 1).cast("int"), last.cast("int"))).alias("n")))
 
 
 def _first_per(rows: DataFrame, key: str | list[str], order: list[Column]) -> DataFrame:

@@ -199,3 +199,14 @@ def test_visitor_activity_equals_joining_events_to_visitors(spark):
     counted = joined.groupBy("domain_userid", "sessions").agg(F.count(F.lit(1)).alias("count"))
     assert rows(counted, "domain_userid", "sessions", "count") == rows(
         visitor_activity(ev), "domain_userid", "sessions", "count")
+
+
+def test_one_busy_hour_is_numbered_in_several_ranges(spark):
+    rows = [(f"e{i % 450:03}", "page_view", "web", None if i % 9 == 0 else ["A"], 0, None if i % 450 < 200 else i % 450 % 60, "u", 1)
+            for i in range(900)]
+    got = rank_page_view_events(events_frame(spark, rows).repartition(4))
+    for missing in (True, False):
+        own = sorted((r for r in rows if (r[3] is None) == missing), key=lambda r: (r[5] is not None, r[5] or 0, r[0]))
+        numbered = got.where(F.col("page_view_id").isNull() == F.lit(missing)).orderBy("n").collect()
+        assert [(r.n, r.event_id, r.dvce_created_tstamp) for r in numbered] == [
+            (n, r[0], at(r[5])) for n, r in enumerate(own, 1)]
