@@ -7,11 +7,11 @@ arrived.  An arrival only *touches* some page views:
 * the page views of earlier rows whose event id arrived again (a conflicting
   copy makes such an event ambiguous, so its old page view loses it).
 
-Engagement recomputes only touched page views, from all rows of the events
-that ever appeared in them (ambiguity is judged over an event's rows of every
-page view).  Page views pick each touched page view's row again from the stored row and
-the arrived ones (see :func:`page_view_changes`), reading wide
-history rows only for page views whose chosen event turned ambiguous.
+Every event counts for its page view from the arrival of its first row until a row with another
+page view id arrives, if one ever does.  From these spans follows what each of any number of
+arrivals changes, so a backlog of days reads and shuffles the events once, not once a day.
+Page views are chosen by narrow rows (device time, event id and a hash of the dimensions); the
+wide rows are shuffled once, to join those that were chosen.
 
 Storage: each arrival is a *version* of the table with one folder of the rows that it
 inserts, updates and deletes; page views that stay equal are not written.  Readers take the
@@ -21,23 +21,25 @@ that is computed again replaces its own folder, so nothing is counted twice.
 
 Daily upserts number their versions by UTC arrival day, and a ``_progress`` table records
 finished days with the number of rows that had arrived on each.  :func:`upsert_daily`
-resumes at the first day that is unfinished or has received more rows since.
+finishes the days in order, and resumes at the first one that is unfinished or has received more rows since.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dwell.functions import utc_date
-from dwell.operators.context import (PAGE_VIEW_KEY, _is_unambiguous, _verdict_aggregates,
-                                     page_view_id_of, with_page_view_key)
-from dwell.operators.dimensions import _device_order, web_page_view_events
-from dwell.operators.engagement import page_engagement
+from dwell.functions import HEARTBEAT_SECONDS, utc_date
+from dwell.operators.context import (PAGE_VIEW_KEY, _is_unambiguous, page_view_id_from_key, with_page_view_id,
+                                     with_page_view_key)
+from dwell.operators.dimensions import web_page_view_events
+from dwell.operators.engagement import MEASURES, engagement_partials, roll_up
 from dwell.schema import ENGAGEMENT_COLUMNS, PAGE_VIEW_DIMENSIONS, atomic_schema
+from dwell.sources.tables import stored
 from dwell.streaming.tables import compact, latest_rows
 
 EPOCH = dt.date(1970, 1, 1)
@@ -52,11 +54,9 @@ def arrival_days(events: DataFrame) -> list[dt.date]:
     return [r["day"] for r in rows]
 
 
-def _arrived_on(day: dt.date) -> tuple[Column, Column]:
-    """Conditions for rows that arrived up to, and on, a UTC day, in a form that reaches the scan."""
-    start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
-    before_end = F.col("collector_tstamp") < F.lit(start + dt.timedelta(days=1))
-    return before_end, before_end & (F.col("collector_tstamp") >= F.lit(start))
+def _arrived_by(day: dt.date) -> Column:
+    """Condition for rows that arrived up to a UTC day, in a form that reaches the scan."""
+    return F.col("collector_tstamp") < F.lit(dt.datetime.combine(day, dt.time(), dt.timezone.utc) + dt.timedelta(days=1))
 
 
 def arrival_counts(events: DataFrame) -> dict[dt.date, int]:
@@ -84,100 +84,111 @@ def finished_counts(spark: SparkSession, table_path: str) -> dict[dt.date, int]:
     return {r["day"]: r["n_rows"] for r in rows}
 
 
-def _touched_rows(history: DataFrame, arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All rows (of any page view) of the events that appear in a touched page view."""
-    touched_ids = arrivals.select("event_id").where(F.col("event_id").isNotNull())
+def _touched_rows(rows: DataFrame, first: int) -> DataFrame:
+    """All rows (of any page view) of the events that appear in a page view touched from version ``first`` on."""
+    arrivals = rows.where(F.col("version") >= first)
+    touched_ids = arrivals.select("event_id").distinct()
     touched = (arrivals.select("page_view_id")
-               .unionByName(history.join(touched_ids, "event_id", "left_semi")
-                            .select("page_view_id"))
-               .distinct())
-    in_touched = history.join(touched.withColumnRenamed("page_view_id", "_pv"),
-                              history["page_view_id"].eqNullSafe(F.col("_pv")), "left_semi")
-    events = in_touched.select("event_id").where(F.col("event_id").isNotNull()).distinct()
-    return history.join(events, "event_id", "left_semi"), touched
+               .unionByName(rows.join(touched_ids, "event_id", "left_semi").select("page_view_id"))
+               .distinct().withColumnRenamed("page_view_id", "_pv"))
+    in_touched = rows.join(touched, rows["page_view_id"].eqNullSafe(F.col("_pv")), "left_semi")
+    return rows.join(in_touched.select("event_id").distinct(), "event_id", "left_semi")
 
 
-def _kept_ids(history: DataFrame, ids: DataFrame) -> DataFrame:
-    """Those of ``ids`` (event_id) whose rows in ``history`` carry one page view id."""
-    rows = history.select("event_id", "page_view_id").join(ids, "event_id", "left_semi")
-    return (rows.groupBy("event_id").agg(*_verdict_aggregates(F.col("page_view_id")))
-            .where(_is_unambiguous()).select("event_id"))
+def _counted(rows: DataFrame) -> DataFrame:
+    """The rows that ever count for their page view, with ``gone``: the version in which their event turns ambiguous.
 
-
-def _difference(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    """What turns ``old`` into ``new``: ``change`` (insert, update or delete) and the new row.
-
-    Both have one row per key, NULL a key too, and the same columns.  A deleted row keeps its key only.
+    ``gone`` is NULL for an event that stays unambiguous.  An ambiguous event never becomes unambiguous again.
     """
-    sides = [F.struct(*new.columns), F.lit(None).cast(new.schema)]
-    rows = (old.select(F.col(key).alias("_key"), sides[0].alias("old"), sides[1].alias("new"))
-            .unionByName(new.select(F.col(key).alias("_key"), sides[1].alias("old"), sides[0].alias("new"))))
-    both = rows.groupBy("_key").agg(F.max("old").alias("old"), F.max("new").alias("new"))
-    change = (F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete")
-              .when(~F.col("old").eqNullSafe(F.col("new")), "update"))
-    return (both.withColumn("change", change).where("change IS NOT NULL")
-            .select("change", *(F.col("_key" if c == key else f"new.{c}").alias(c) for c in new.columns)))
-
-
-def _same_page_view(df: DataFrame, page_views: DataFrame) -> DataFrame:
-    """The rows of ``df`` whose page view id, NULL or not, is among ``page_views``."""
-    wanted = page_views.select(F.col("page_view_id").alias("_pv"))
-    return df.join(wanted, df["page_view_id"].eqNullSafe(F.col("_pv")), "left_semi")
-
-
-def engagement_changes(history: DataFrame, arrivals: DataFrame, previous: DataFrame) -> DataFrame:
-    """Changes to the engagement table when ``arrivals``, already part of ``history``, come in."""
-    touched_rows, touched = _touched_rows(history, arrivals)
-    return _difference(_same_page_view(previous, touched), page_engagement(touched_rows.drop("page_view_id")),
-                       "page_view_id")
-
-
-def context_changes(history: DataFrame, arrivals: DataFrame, previous: DataFrame) -> DataFrame:
-    """Changes to the page context: events that come in, and events that turn ambiguous."""
-    ids = arrivals.select("event_id").where(F.col("event_id").isNotNull()).distinct()
-    rows = history.select("event_id", "page_view_id").join(ids, "event_id", "left_semi")
-    fresh = (rows.groupBy("event_id").agg(*_verdict_aggregates(F.col("page_view_id"))).where(_is_unambiguous())
-             .select(F.col("event_id").alias("root_id"), F.col("_pv_lo").alias("page_view_id")))
-    return _difference(previous.join(ids.withColumnRenamed("event_id", "root_id"), "root_id", "left_semi"), fresh, "root_id")
+    event = Window.partitionBy("event_id")
+    so_far = event.orderBy("version").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    pv = F.col("page_view_id")
+    judged = (rows.withColumn("_pv_lo", F.min(pv).over(so_far)).withColumn("_pv_hi", F.max(pv).over(so_far))
+              .withColumn("_pv_null", F.max(pv.isNull()).over(so_far))
+              .withColumn("gone", F.min(F.when(~_is_unambiguous(), F.col("version"))).over(event)))
+    return judged.where("gone IS NULL OR gone > version").drop("_pv_lo", "_pv_hi", "_pv_null")
 
 
-CHOSEN_EVENT = "_event_id"
+def _by_step(rows: DataFrame, first: int) -> DataFrame:
+    """``rows`` once per ``step``: a version in which their page view gains or loses rows.
 
-
-def page_view_changes(history: DataFrame, arrivals: DataFrame, previous: DataFrame) -> DataFrame:
-    """Changes to the page views table, found without reading wide history rows of untouched page views.
-
-    An event that is ambiguous stays so when more rows arrive, so the chosen
-    row of a page view is the earliest of: its previous chosen row, if that
-    event is still unambiguous; the arrived web page views of unambiguous
-    events; and, only for page views whose chosen event has now turned
-    ambiguous, their other web page views in the history.
+    ``counts`` tells rows that count after the step from those that it has taken away.  A page view is
+    held together here, so ``rows`` should be partial results that do not grow with its events.
+    """
+    page_view = Window.partitionBy(*PAGE_VIEW_KEY)
+    steps = F.array_union(F.collect_set("version").over(page_view), F.collect_set("gone").over(page_view))
+    stays = F.col("gone").isNull()
+    return (rows.withColumn("steps", steps).where(F.array_max("steps") >= first)
+            .withColumn("step", F.explode(F.filter("steps", lambda s: (s >= F.col("version")) & (stays | (s <= F.col("gone"))))))
+            .withColumn("counts", stays | (F.col("step") < F.col("gone"))))
+
+
+def _changes(states: DataFrame, first: int) -> DataFrame:
+    """``change`` (insert, update or delete) from one ``state`` of a page view to the next; NULL is no page view."""
+    state, before = F.col("state"), F.col("before")
+    change = (F.when(before.isNull(), F.when(state.isNotNull(), "insert")).when(state.isNull(), "delete")
+              .when(~before.eqNullSafe(state), "update"))
+    return (states.withColumn("before", F.lag("state").over(Window.partitionBy(*PAGE_VIEW_KEY).orderBy("step")))
+            .withColumn("change", change).where(F.col("change").isNotNull() & (F.col("step") >= first)))
+
+
+def engagement_changes(events: DataFrame, first: int, earlier: bool = True) -> DataFrame:
+    """What each version from ``first`` on changes in the engagement table."""
+    rows = events.select("event_id", "page_view_id", "event_name", "derived_tstamp", "version")
+    partials = engagement_partials(_touched_rows(rows, first) if earlier else rows, ["event_id", "page_view_id", "version"],
+                                   HEARTBEAT_SECONDS)
+    sums = [F.sum("pv_count").alias("pv_count"), F.sum("pp_count").alias("pp_count"),
+            F.min("min_tstamp").alias("min_tstamp"), F.max("max_tstamp").alias("max_tstamp")]
+    by_bucket = (with_page_view_key(_counted(partials).where("_eng = 1"))
+                 .groupBy(*PAGE_VIEW_KEY, "bucket", "version", "gone").agg(*sums))
+    held = ["bucket", "pv_count", "pp_count", "min_tstamp", "max_tstamp"]
+    steps = _by_step(by_bucket, first).select(*PAGE_VIEW_KEY, "step", *(F.when(F.col("counts"), F.col(c)).alias(c) for c in held))
+    states = (roll_up(steps, HEARTBEAT_SECONDS, keyed=True, by=["step"])
+              .select(*PAGE_VIEW_KEY, "step", F.when(F.col("pv_count").isNotNull(), F.struct(*MEASURES)).alias("state")))
+    return _changes(states, first).select(F.col("step").alias("version"), "change", page_view_id_from_key().alias("page_view_id"),
+                                          *(F.col("state")[c].alias(c) for c in MEASURES))
+
+
+def context_changes(events: DataFrame, first: int, earlier: bool = True) -> DataFrame:
+    """What each version from ``first`` on changes in the page context: events that come in, or turn ambiguous."""
+    rows = events.select("event_id", "page_view_id", "version")
+    if earlier:
+        rows = rows.join(rows.where(F.col("version") >= first).select("event_id").distinct(), "event_id", "left_semi")
+    spans = _counted(rows.distinct()).groupBy("event_id", "page_view_id", "gone").agg(F.min("version").alias("version"))
+    came = F.struct("version", F.lit("insert").alias("change"), "page_view_id")
+    went = F.struct(F.col("gone").alias("version"), F.lit("delete").alias("change"), F.lit(None).cast("string").alias("page_view_id"))
+    return (spans.select("event_id", F.explode(F.array(came, went)).alias("step")).where(F.col("step.version") >= first)
+            .select("step.version", "step.change", F.col("event_id").alias("root_id"), "step.page_view_id"))
+
+
+def page_view_changes(events: DataFrame, first: int, earlier: bool = True) -> DataFrame:
+    """What each version from ``first`` on changes in the page views table.
+
+    Ties between rows of one event are broken by a hash of the row, so that computing a version again gives the same rows.
     """
     dims = [c for c in PAGE_VIEW_DIMENSIONS if c != "page_view_id"]
-    arrived_ids = arrivals.select("event_id").where(F.col("event_id").isNotNull()).distinct()
-    still_kept = _kept_ids(history, arrived_ids)
-    turned = arrived_ids.join(still_kept, "event_id", "left_anti")
-    today = (web_page_view_events(arrivals).where(F.col("event_id").isNotNull())
-             .select(*dims, "event_id", "page_view_id")
-             .join(still_kept, "event_id", "left_semi"))
-    lost = previous.join(turned.withColumnRenamed("event_id", CHOSEN_EVENT), CHOSEN_EVENT, "left_semi").select("page_view_id")
-    stored = _same_page_view(previous, today.select("page_view_id").unionByName(lost).distinct())
-    fallback = _same_page_view(web_page_view_events(history).where(F.col("event_id").isNotNull())
-                               .select(*dims, "event_id", "page_view_id"), lost)
-    fallback = fallback.join(_kept_ids(history, fallback.select("event_id").distinct()), "event_id", "left_semi")
-    candidates = (stored.select(*dims, F.col(CHOSEN_EVENT).alias("event_id"), "page_view_id")
-                  .join(turned, "event_id", "left_anti").unionByName(today).unionByName(fallback))
-    # Computing a version again must give the same rows, so ties are broken by a row hash.
-    w = Window.partitionBy(*PAGE_VIEW_KEY).orderBy(*_device_order(), F.xxhash64(*dims).asc())
-    chosen = (with_page_view_key(candidates).withColumn("_n", F.row_number().over(w)).where("_n = 1")
-              .select(*PAGE_VIEW_DIMENSIONS, F.lit(1).alias("n"), F.col("event_id").alias(CHOSEN_EVENT)))
-    return _difference(stored, chosen, "page_view_id")
+    row_hash = F.xxhash64(*dims)
+    is_view = (F.col("platform") == "web") & (F.col("event_name") == "page_view")
+    rows = events.select("event_id", "page_view_id", "version", F.when(is_view, F.col("dvce_created_tstamp")).alias("time"),
+                         F.when(is_view, row_hash).alias("row_hash"))
+    kept = _counted((_touched_rows(rows, first) if earlier else rows).distinct()).where("row_hash IS NOT NULL")
+    earliest = (with_page_view_key(kept).groupBy(*PAGE_VIEW_KEY, "version", "gone")
+                .agg(F.min(F.struct("time", "event_id", "row_hash")).alias("row")))
+    states = (_by_step(earliest, first).groupBy(*PAGE_VIEW_KEY, "step")
+              .agg(F.min(F.when(F.col("counts"), F.col("row"))).alias("state")))
+    # A deleted page view has no row to find; its own id keeps such rows from meeting in one task.
+    chosen = _changes(states, first).select(F.col("step").alias("version"), "change", page_view_id_from_key().alias("page_view_id"),
+                                            F.coalesce("state.event_id", "_pv_key").alias("event_id"), "state.row_hash")
+    views = web_page_view_events(events).select("event_id", row_hash.alias("row_hash"), *dims)
+    copies = Window.partitionBy("event_id", "row_hash", "version", "page_view_id").orderBy("change")
+    return (chosen.join(views, ["event_id", "row_hash"], "left").withColumn("_n", F.row_number().over(copies)).where("_n = 1")
+            .select("version", "change", *PAGE_VIEW_DIMENSIONS, F.lit(1).alias("n")))
 
 
 def _page_view_schema() -> T.StructType:
     types = {field.name: field.dataType for field in atomic_schema().fields}
     dims = [T.StructField(c, types.get(c, T.StringType())) for c in PAGE_VIEW_DIMENSIONS]
-    return T.StructType([*dims, T.StructField("n", T.IntegerType()), T.StructField(CHOSEN_EVENT, T.StringType())])
+    return T.StructType([*dims, T.StructField("n", T.IntegerType())])
 
 
 #: Per table: how arrivals change it, its key and its columns.
@@ -190,38 +201,44 @@ MODELS = {
 }
 
 
-def _stored_rows(spark: SparkSession, table_path: str, model: str, upto: int | None) -> DataFrame:
-    """The table's rows after version ``upto``; none before the first version."""
-    _, key, schema = MODELS[model]
-    try:
-        rows = latest_rows(spark, table_path, [key], upto)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-    return rows.where("change != 'delete'").select(*schema.names)
-
+def store_versions(spark: SparkSession, table_path: str, model: str, events: DataFrame, versions: list[int],
+                   earlier: bool = True, compact_every: int = COMPACT_EVERY) -> Iterator[int]:
+    """Write the changes that ``versions``, the latest ones, make to the table; yields each one when it is stored.
 
-def store_version(spark: SparkSession, table_path: str, model: str, version: int, history: DataFrame,
-                  arrivals: DataFrame, compact_every: int = COMPACT_EVERY) -> None:
-    """Write the changes that ``arrivals``, already part of ``history``, make to the table of earlier versions."""
+    ``events`` holds all rows up to the last version, with the ``version`` in which they arrived.
+    ``earlier`` is False if no row arrived before these versions.
+    """
     change, key, _ = MODELS[model]
-    rows, new = (df.withColumn("page_view_id", page_view_id_of(df)) for df in (history, arrivals))
-    previous = _stored_rows(spark, table_path, model, version - 1)
-    change(rows, new, previous).write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/changes/batch_id={version}")
-    if version % compact_every == 0:
-        compact(spark, table_path, [key], upto=version)
-
-
-def upsert_day(spark: SparkSession, events: DataFrame, table_path: str, model: str, day: dt.date,
-               n_rows: int | None = None) -> None:
-    """Write what the arrivals of ``day`` change, and note the day as finished with its ``n_rows``."""
-    so_far, on_day = _arrived_on(day)
-    n_rows = events.where(on_day).count() if n_rows is None else n_rows
-    store_version(spark, table_path, model, (day - EPOCH).days, events.where(so_far), events.where(on_day))
-    progress = spark.createDataFrame([(day, n_rows, dt.datetime.now(dt.timezone.utc))],
-                                     "day date, n_rows long, finished timestamp")
-    progress.write.mode("append").parquet(f"{table_path.rstrip('/')}/_progress")
+    first = versions[0]
+    # What came before counts as one version.
+    rows = (with_page_view_id(events).where(F.col("event_id").isNotNull())
+            .withColumn("version", F.greatest(F.col("version").cast("long"), F.lit(first - 1))))
+    changes = change(rows, first, earlier)
+    if len(versions) > 1:
+        changes = stored(changes, f"{model}_changes", partition_by=["version"])
+    for version in versions:
+        (changes.where(F.col("version") == version).drop("version")
+         .write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/changes/batch_id={version}"))
+        if version % compact_every == 0:
+            compact(spark, table_path, [key], upto=version)
+        yield version
+
+
+def _upsert_days(spark: SparkSession, events: DataFrame, table_path: str, model: str, n_rows: dict[dt.date, int],
+                 earlier: bool = True) -> None:
+    days = list(n_rows)
+    arrived = events.where(_arrived_by(days[-1])).withColumn("version", F.unix_date(utc_date("collector_tstamp")))
+    for version in store_versions(spark, table_path, model, arrived, [(day - EPOCH).days for day in days], earlier):
+        day = EPOCH + dt.timedelta(days=version)
+        progress = spark.createDataFrame([(day, n_rows[day], dt.datetime.now(dt.timezone.utc))],
+                                         "day date, n_rows long, finished timestamp")
+        progress.write.mode("append").parquet(f"{table_path.rstrip('/')}/_progress")
+
+
+def upsert_day(spark: SparkSession, events: DataFrame, table_path: str, model: str, day: dt.date) -> None:
+    """Write what the arrivals of ``day`` change, and note the day as finished with its number of rows."""
+    n_rows = events.where(utc_date("collector_tstamp") == F.lit(day)).count()
+    _upsert_days(spark, events, table_path, model, {day: n_rows})
 
 
 def upsert_daily(spark: SparkSession, events: DataFrame, table_path: str,
@@ -234,12 +251,12 @@ def upsert_daily(spark: SparkSession, events: DataFrame, table_path: str,
     if model not in MODELS:
         raise ValueError(f"model must be one of {sorted(MODELS)}")
     done = {} if rerun else finished_counts(spark, table_path)
-    day = EPOCH
-    for day, n_rows in arrival_counts(events).items():
-        if done.get(day) != n_rows:
-            done = {}
-            upsert_day(spark, events, table_path, model, day, n_rows)
-    return table_after(spark, table_path, model, day)
+    counts = arrival_counts(events)
+    days = list(counts)
+    finished = next((i for i, day in enumerate(days) if done.get(day) != counts[day]), len(days))
+    if finished < len(days):
+        _upsert_days(spark, events, table_path, model, {day: counts[day] for day in days[finished:]}, earlier=finished > 0)
+    return table_after(spark, table_path, model, days[-1] if days else EPOCH)
 
 
 def table_after(spark: SparkSession, table_path: str, model: str, day: dt.date) -> DataFrame:
@@ -248,8 +265,15 @@ def table_after(spark: SparkSession, table_path: str, model: str, day: dt.date)
 
 
 def table_after_version(spark: SparkSession, table_path: str, model: str, version: int | None = None) -> DataFrame:
-    """The stored table after a version, by default the latest."""
-    return _stored_rows(spark, table_path, model, version).drop(CHOSEN_EVENT)
+    """The stored table after a version, by default the latest; without rows before the first version."""
+    _, key, schema = MODELS[model]
+    try:
+        rows = latest_rows(spark, table_path, [key], version)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
+    return rows.where("change != 'delete'").select(*schema.names)
 
 
 def daily_changes(spark: SparkSession, events: DataFrame, table_path: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from dwell.plans.upsert import MODELS, store_version, table_after_version
+from dwell.plans.upsert import MODELS, store_versions, table_after_version
 
 
 def start_web_model(events: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -27,10 +27,10 @@ def start_web_model(events: DataFrame, root: str, checkpoint: str, available_now
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.write.mode("overwrite").parquet(f"{root}/events/batch_id={batch_id}")
-        arrived = spark.read.schema(schema).parquet(f"{root}/events")
+        arrived = (spark.read.schema(schema).parquet(f"{root}/events").where(F.col("batch_id") <= batch_id)
+                   .withColumnRenamed("batch_id", "version"))
         for model in MODELS:
-            store_version(spark, f"{root}/{model}", model, batch_id, arrived.where(F.col("batch_id") <= batch_id),
-                          arrived.where(F.col("batch_id") == batch_id))
+            list(store_versions(spark, f"{root}/{model}", model, arrived, [batch_id], earlier=batch_id > 0))
 
     writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
     return (writer.trigger(availableNow=True) if available_now else writer).start()

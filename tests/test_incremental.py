@@ -148,6 +148,27 @@ def test_a_day_writes_only_what_it_changes(spark, scratch_dir):
     assert same(changes, again)
 
 
+def rows_read_for_days(spark, path, n_days, update):
+    """How many event rows are read to bring a table up to date with 12 rows that arrived on ``n_days`` days."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(_):
+        seen.add(1)
+        return True
+
+    rows = [(f"e{i}", "page_view", "web", [f"P{i % 5}"], i, i, "u", 1) for i in range(12)]
+    days = [dt.datetime(2024, 1, 1 + i % n_days, 12) for i in range(12)]
+    counted = F.udf(count, "boolean").asNondeterministic()
+    update(spark, events_frame(spark, rows, {"collector_tstamp": days}).where(counted("event_id")), path)
+    return seen.value
+
+
+def test_a_backlog_of_page_view_days_reads_the_events_as_often_as_one_day(spark, scratch_dir):
+    def update(spark, events, path):
+        upsert.upsert_daily(spark, events, path, "page_views")
+    assert rows_read_for_days(spark, f"{scratch_dir}/a", 4, update) == rows_read_for_days(spark, f"{scratch_dir}/b", 1, update)
+
+
 def test_page_view_that_loses_its_events_is_deleted_and_returns(spark, scratch_dir):
     rows = [("a", "page_view", "web", ["P"], 0, 0, "u", 1), ("a", "page_view", "web", ["Q"], 0, 0, "u", 1),
             ("b", "page_view", "web", ["P"], 0, 0, "u", 1)]
