@@ -174,6 +174,11 @@ def test_a_backlog_of_published_changes_reads_the_events_as_often_as_one_day(spa
             == rows_read_for_days(spark, f"{scratch_dir}/b", 1, upsert.daily_changes))
 
 
+def test_a_backlog_of_engagement_days_reads_the_events_as_often_as_one_day(spark, scratch_dir):
+    assert (rows_read_for_days(spark, f"{scratch_dir}/a", 4, upsert.upsert_daily)
+            == rows_read_for_days(spark, f"{scratch_dir}/b", 1, upsert.upsert_daily))
+
+
 def test_page_view_that_loses_its_events_is_deleted_and_returns(spark, scratch_dir):
     rows = [("a", "page_view", "web", ["P"], 0, 0, "u", 1), ("a", "page_view", "web", ["Q"], 0, 0, "u", 1),
             ("b", "page_view", "web", ["P"], 0, 0, "u", 1)]
