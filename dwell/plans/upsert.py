@@ -219,7 +219,7 @@ def store_versions(spark: SparkSession, table_path: str, model: str, events: Dat
     for version in versions:
         (changes.where(F.col("version") == version).drop("version")
          .write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/changes/batch_id={version}"))
-        if version % compact_every == 0:
+        if (version + 1) % compact_every == 0:
             compact(spark, table_path, [key], upto=version)
         yield version
 

@@ -200,6 +200,13 @@ def test_model_over_a_stream_equals_the_batch_model_in_any_order(spark, scratch_
         assert same(read_web_model(spark, root, model), build(everything)), model
 
 
+def test_first_micro_batch_of_the_model_is_stored_once(spark, scratch_dir):
+    src, root = f"{scratch_dir}/src", f"{scratch_dir}/model"
+    write_batches(spark, src, [EDGE_CASES])
+    run_to_end(start_web_model(stream_folder(spark, src), root, f"{scratch_dir}/ckpt"))
+    assert [os.listdir(f"{root}/{model}") for model in upsert.MODELS] == [["changes"]] * 3
+
+
 def test_upsert_after_each_day_equals_batch_so_far(spark, scratch_dir):
     ev = upsert_events(spark)
     for model, build in (("engagement", page_engagement), ("page_views", page_views)):
