@@ -35,6 +35,14 @@ def test_approx_engaged_time_is_close_and_exact_at_zero(spark):
     assert ok >= 0.95 * len(exact)
 
 
+def test_engaged_time_sketches_are_small_for_short_page_views(spark):
+    rows = [(f"e{i}", "page_ping", "web", ["P"], 10 * i, 10 * i, "u", 1) for i in range(5)]
+    plan = approx.approx_engaged_time(events_frame(spark, rows))._jdf.queryExecution().executedPlan().toString()
+    # Sketches of a fixed size would take 3 KB for every page view that a task holds.
+    assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
+    assert approx.approx_engaged_time(events_frame(spark, rows)).first().time_engaged_in_s == 40
+
+
 def test_approx_daily_visitors(spark):
     ev = read_atomic_events(spark, data_dir("sf0.01"))
     base = (ev.where(F.col("derived_tstamp").isNotNull() & F.col("domain_userid").isNotNull())
