@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from conftest import data_dir
@@ -62,6 +64,13 @@ def test_page_views_limit_each_group_before_shuffling(spark):
     assert "WindowGroupLimit" in optimized_text(df) or "WindowGroupLimit" in plan_text(df)
 
 
+def test_page_views_shuffle_their_wide_rows_once(spark):
+    df = page_views(read_atomic_events(spark, data_dir("sf0.001")))
+    text = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    columns = [int(n) for n in re.findall(r"\) Exchange\nInput \[(\d+)\]", text)]
+    assert len([n for n in columns if n > 50]) == 1
+
+
 def test_report_prunes_wide_page_view_columns(spark):
     df = reports.country_engagement(read_atomic_events(spark, data_dir("sf0.001")))
     text = plan_text(df)
