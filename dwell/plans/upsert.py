@@ -27,17 +27,17 @@ finishes the days in order, and resumes at the first one that is unfinished or h
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dwell.functions import HEARTBEAT_SECONDS, utc_date
+from dwell.functions import HEARTBEAT_SECONDS, engaged_time, utc_date
 from dwell.operators.context import (PAGE_VIEW_KEY, _is_unambiguous, page_view_id_from_key, with_page_view_id,
                                      with_page_view_key)
 from dwell.operators.dimensions import web_page_view_events
-from dwell.operators.engagement import MEASURES, engagement_partials, roll_up
+from dwell.operators.engagement import MEASURES, engagement_partials
 from dwell.schema import ENGAGEMENT_COLUMNS, PAGE_VIEW_DIMENSIONS, atomic_schema
 from dwell.sources.tables import stored
 from dwell.streaming.tables import compact, latest_rows
@@ -110,19 +110,42 @@ def _counted(rows: DataFrame) -> DataFrame:
 
 
 def _by_step(rows: DataFrame, first: int) -> DataFrame:
-    """``rows`` once per ``step``: a version in which their page view gains or loses rows.
+    """``rows`` by ``step``: the versions in which their page view gains or loses rows.
 
-    ``counts`` tells rows that count after the step from those that it has taken away.  A page view is
-    held together here, so ``rows`` should be partial results that do not grow with its events.
+    A row stands at the step of its ``version``.  One that goes again also stands at every later step up
+    to ``gone``, and ``counts`` tells whether it still counts there.  What stays is not repeated, however
+    many steps follow: it carries over (see :func:`_least`).  A page view is held together here, so
+    ``rows`` should be partial results that do not grow with its events.
     """
     page_view = Window.partitionBy(*PAGE_VIEW_KEY)
     steps = F.array_union(F.collect_set("version").over(page_view), F.collect_set("gone").over(page_view))
     stays = F.col("gone").isNull()
+    passed = F.filter("steps", lambda s: (s >= F.col("version")) & (s <= F.col("gone")))
     return (rows.withColumn("steps", steps).where(F.array_max("steps") >= first)
-            .withColumn("step", F.explode(F.filter("steps", lambda s: (s >= F.col("version")) & (stays | (s <= F.col("gone"))))))
+            .withColumn("step", F.explode(F.when(stays, F.array("version")).otherwise(passed)))
             .withColumn("counts", stays | (F.col("step") < F.col("gone"))))
 
 
+def _so_far() -> WindowSpec:
+    return Window.partitionBy(*PAGE_VIEW_KEY).orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _extremes(name: str, column: str, pick: Callable[[str | Column], Column]) -> list[Column]:
+    """Aggregates per step: ``pick`` (min or max) of a column over the rows that stay, and over those that go later."""
+    stays = F.col("gone").isNull()
+    return [pick(F.when(stays, F.col(column))).alias(f"{name}_stays"),
+            pick(F.when(~stays & F.col("counts"), F.col(column))).alias(f"{name}_passes")]
+
+
+def _least(name: str) -> Column:
+    """The least value that counts after a step, from the ``_extremes`` of every step."""
+    return F.least(F.min(f"{name}_stays").over(_so_far()), F.col(f"{name}_passes"))
+
+
+def _greatest(name: str) -> Column:
+    return F.greatest(F.max(f"{name}_stays").over(_so_far()), F.col(f"{name}_passes"))
+
+
 def _changes(states: DataFrame, first: int) -> DataFrame:
     """``change`` (insert, update or delete) from one ``state`` of a page view to the next; NULL is no page view."""
     state, before = F.col("state"), F.col("before")
@@ -137,14 +160,34 @@ def engagement_changes(events: DataFrame, first: int, earlier: bool = True) -> D
     rows = events.select("event_id", "page_view_id", "event_name", "derived_tstamp", "version")
     partials = engagement_partials(_touched_rows(rows, first) if earlier else rows, ["event_id", "page_view_id", "version"],
                                    HEARTBEAT_SECONDS)
-    sums = [F.sum("pv_count").alias("pv_count"), F.sum("pp_count").alias("pp_count"),
-            F.min("min_tstamp").alias("min_tstamp"), F.max("max_tstamp").alias("max_tstamp")]
+    totals = [F.sum("pv_count").alias("pv_count"), F.sum("pp_count").alias("pp_count")]
+    bounds = [F.min("min_tstamp").alias("min_tstamp"), F.max("max_tstamp").alias("max_tstamp")]
+    # Rows add to their page view's counts in one version, and take the same away in the one they are gone in.
+    came = F.struct("version", "gone", "pv_count", "pp_count", "min_tstamp", "max_tstamp")
+    went = F.struct(F.col("gone").alias("version"), F.lit(None).cast("long").alias("gone"), (-F.col("pv_count")).alias("pv_count"),
+                    (-F.col("pp_count")).alias("pp_count"), F.lit(None).cast("timestamp").alias("min_tstamp"),
+                    F.lit(None).cast("timestamp").alias("max_tstamp"))
     by_bucket = (with_page_view_key(_counted(partials).where("_eng = 1"))
-                 .groupBy(*PAGE_VIEW_KEY, "bucket", "version", "gone").agg(*sums))
-    held = ["bucket", "pv_count", "pp_count", "min_tstamp", "max_tstamp"]
-    steps = _by_step(by_bucket, first).select(*PAGE_VIEW_KEY, "step", *(F.when(F.col("counts"), F.col(c)).alias(c) for c in held))
-    states = (roll_up(steps, HEARTBEAT_SECONDS, keyed=True, by=["step"])
-              .select(*PAGE_VIEW_KEY, "step", F.when(F.col("pv_count").isNotNull(), F.struct(*MEASURES)).alias("state")))
+                 .select(*PAGE_VIEW_KEY, "bucket", F.explode(F.when(F.col("gone").isNull(), F.array(came))
+                                                             .otherwise(F.array(came, went))).alias("turn"))
+                 .select(*PAGE_VIEW_KEY, "bucket", "turn.*")
+                 .groupBy(*PAGE_VIEW_KEY, "bucket", "version", "gone").agg(*totals, *bounds))
+    # A bucket adds one when it gets its first row, and takes one away when it loses its last.
+    n_rows = F.col("pv_count") + F.col("pp_count")
+    held = F.sum(n_rows).over(Window.partitionBy(*PAGE_VIEW_KEY, "bucket").orderBy("version", "gone")
+                              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    turned = F.when(F.col("bucket").isNotNull(), (held > 0).cast("long") - (held > n_rows).cast("long")).otherwise(0)
+    by_version = (by_bucket.withColumn("buckets", turned).groupBy(*PAGE_VIEW_KEY, "version", "gone")
+                  .agg(*totals, F.sum("buckets").alias("buckets"), *bounds))
+    is_new = F.col("step") == F.col("version")
+    steps = (_by_step(by_version, first).groupBy(*PAGE_VIEW_KEY, "step")
+             .agg(*(F.sum(F.when(is_new, F.col(c))).alias(c) for c in ("pv_count", "pp_count", "buckets")),
+                  *_extremes("min", "min_tstamp", F.min), *_extremes("max", "max_tstamp", F.max)))
+    totals_so_far = {c: F.coalesce(F.sum(c).over(_so_far()), F.lit(0)) for c in ("pv_count", "pp_count", "buckets")}
+    states = (steps.select(*PAGE_VIEW_KEY, "step", _least("min").alias("min_tstamp"), _greatest("max").alias("max_tstamp"),
+                           *(total.alias(c) for c, total in totals_so_far.items()))
+              .withColumn("time_engaged_in_s", engaged_time(F.col("buckets"), HEARTBEAT_SECONDS))
+              .select(*PAGE_VIEW_KEY, "step", F.when(F.col("pv_count") + F.col("pp_count") > 0, F.struct(*MEASURES)).alias("state")))
     return _changes(states, first).select(F.col("step").alias("version"), "change", page_view_id_from_key().alias("page_view_id"),
                                           *(F.col("state")[c].alias(c) for c in MEASURES))
 
@@ -174,8 +217,8 @@ def page_view_changes(events: DataFrame, first: int, earlier: bool = True) -> Da
     kept = _counted((_touched_rows(rows, first) if earlier else rows).distinct()).where("row_hash IS NOT NULL")
     earliest = (with_page_view_key(kept).groupBy(*PAGE_VIEW_KEY, "version", "gone")
                 .agg(F.min(F.struct("time", "event_id", "row_hash")).alias("row")))
-    states = (_by_step(earliest, first).groupBy(*PAGE_VIEW_KEY, "step")
-              .agg(F.min(F.when(F.col("counts"), F.col("row"))).alias("state")))
+    states = (_by_step(earliest, first).groupBy(*PAGE_VIEW_KEY, "step").agg(*_extremes("row", "row", F.min))
+              .select(*PAGE_VIEW_KEY, "step", _least("row").alias("state")))
     # A deleted page view has no row to find; its own id keeps such rows from meeting in one task.
     chosen = _changes(states, first).select(F.col("step").alias("version"), "change", page_view_id_from_key().alias("page_view_id"),
                                             F.coalesce("state.event_id", "_pv_key").alias("event_id"), "state.row_hash")

@@ -179,6 +179,31 @@ def test_a_backlog_of_engagement_days_reads_the_events_as_often_as_one_day(spark
             == rows_read_for_days(spark, f"{scratch_dir}/b", 1, upsert.upsert_daily))
 
 
+def test_rows_that_stay_are_not_repeated_for_every_later_day(spark):
+    # One page view with a new heartbeat bucket on each of 40 days; the events of day 5 are gone on day 8.
+    rows = (spark.range(40).selectExpr("'P' AS _pv_key", "false AS _pv_missing", "id AS version", "if(id = 5, 8L, NULL) AS gone"))
+    found = [(r.step, r.version, r.counts) for r in upsert._by_step(rows, 0).collect()]
+    assert sorted(found) == sorted([(day, day, True) for day in range(40)] + [(6, 5, True), (7, 5, True), (8, 5, False)])
+
+
+def test_a_page_view_open_for_many_days_has_the_batch_measures_after_each(spark, scratch_dir):
+    # A kiosk page view: two buckets a day, the first and the last of them lost to a later conflicting copy.
+    rows, days = [], []
+    for day in range(1, 11):
+        for k in (0, 1):
+            at = 86400 * (day if day % 4 else 20 - day) + 10 * k
+            rows.append((f"e{day}-{k}", "page_ping", "web", ["K"], at, at, "u", 1))
+            days.append(dt.datetime(2024, 1, day, 12))
+    for event, day in (("e1-0", 3), ("e4-1", 7), ("e8-0", 9), ("e10-1", 11)):
+        rows.append((event, "page_ping", "web", ["other"], 0, 0, "u", 1))
+        days.append(dt.datetime(2024, 1, day, 18))
+    ev = events_frame(spark, rows, {"collector_tstamp": days})
+    upsert.upsert_daily(spark, ev, f"{scratch_dir}/t")
+    for day in (1, 3, 6, 7, 9, 11):
+        so_far = ev.where(F.to_date("collector_tstamp") <= F.lit(dt.date(2024, 1, day)))
+        assert same(upsert.table_after(spark, f"{scratch_dir}/t", "engagement", dt.date(2024, 1, day)), page_engagement(so_far)), day
+
+
 def test_page_view_that_loses_its_events_is_deleted_and_returns(spark, scratch_dir):
     rows = [("a", "page_view", "web", ["P"], 0, 0, "u", 1), ("a", "page_view", "web", ["Q"], 0, 0, "u", 1),
             ("b", "page_view", "web", ["P"], 0, 0, "u", 1)]
