@@ -40,7 +40,7 @@ from dwell.operators.dimensions import web_page_view_events
 from dwell.operators.engagement import MEASURES, engagement_partials
 from dwell.schema import ENGAGEMENT_COLUMNS, PAGE_VIEW_DIMENSIONS, atomic_schema
 from dwell.sources.tables import stored
-from dwell.streaming.tables import compact, latest_rows
+from dwell.streaming.tables import compact, latest_rows, stored_bases
 
 EPOCH = dt.date(1970, 1, 1)
 #: Versions between two bases.
@@ -250,6 +250,9 @@ def store_versions(spark: SparkSession, table_path: str, model: str, events: Dat
 
     ``events`` holds all rows up to the last version, with the ``version`` in which they arrived.
     ``earlier`` is False if no row arrived before these versions.
+
+    Of the bases that fall due, only the last is written, besides those that are there already and would be
+    outdated: a base holds the whole table, so a long backlog must not write one every few versions.
     """
     change, key, _ = MODELS[model]
     first = versions[0]
@@ -259,10 +262,12 @@ def store_versions(spark: SparkSession, table_path: str, model: str, events: Dat
     changes = change(rows, first, earlier)
     if len(versions) > 1:
         changes = stored(changes, f"{model}_changes", partition_by=["version"])
+    due = [version for version in versions if (version + 1) % compact_every == 0]
+    bases = {*due[-1:], *(stored_bases(spark, table_path) if len(versions) > 1 else [])}
     for version in versions:
         (changes.where(F.col("version") == version).drop("version")
          .write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/changes/batch_id={version}"))
-        if (version + 1) % compact_every == 0:
+        if version in bases:
             compact(spark, table_path, [key], upto=version)
         yield version
 
@@ -275,7 +280,7 @@ def _upsert_days(spark: SparkSession, events: DataFrame, table_path: str, model:
         day = EPOCH + dt.timedelta(days=version)
         progress = spark.createDataFrame([(day, n_rows[day], dt.datetime.now(dt.timezone.utc))],
                                          "day date, n_rows long, finished timestamp")
-        progress.write.mode("append").parquet(f"{table_path.rstrip('/')}/_progress")
+        progress.coalesce(1).write.mode("append").parquet(f"{table_path.rstrip('/')}/_progress")
 
 
 def upsert_day(spark: SparkSession, events: DataFrame, table_path: str, model: str, day: dt.date) -> None:

@@ -75,23 +75,28 @@ def start_update_stream(aggregated: DataFrame, table_path: str, checkpoint: str,
     return writer.start()
 
 
-def _newest_base(spark: SparkSession, root: str, at_most: int | None) -> int | None:
-    """The newest base snapshot's batch id (not above ``at_most``), or None if there is none."""
+def stored_bases(spark: SparkSession, table_path: str) -> list[int]:
+    """The batch ids of the base snapshots of a table."""
     try:
-        bases = spark.read.parquet(f"{root}/base").select("upto").distinct()
+        bases = spark.read.parquet(f"{table_path.rstrip('/')}/base").select("upto").distinct().collect()
     except Exception as err:  # no base written yet
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
+            return []
         raise
-    if at_most is not None:
-        bases = bases.where(F.col("upto") <= at_most)
-    return bases.agg(F.max("upto")).first()[0]
+    return [row["upto"] for row in bases]
+
+
+def _newest_base(spark: SparkSession, root: str, at_most: int | None) -> int | None:
+    """The newest base snapshot's batch id (not above ``at_most``), or None if there is none."""
+    return max((base for base in stored_bases(spark, root) if at_most is None or base <= at_most), default=None)
 
 
 def latest_rows(spark: SparkSession, table_path: str, keys: list[str],
-                upto: int | None = None) -> DataFrame:
+                upto: int | None = None, renew: bool = False) -> DataFrame:
     """Per key, the row written by the latest micro-batch (up to ``upto`` if given).
 
+    With ``renew``, a base of ``upto`` itself is left aside, as changes may have been written again since.
+
     A top-1 window per key over the newest base snapshot, if any, and only
     the change folders written after it (partition pruning on batch_id).
     """
@@ -99,7 +104,7 @@ def latest_rows(spark: SparkSession, table_path: str, keys: list[str],
     changes = spark.read.parquet(f"{root}/changes")
     if upto is not None:
         changes = changes.where(F.col("batch_id") <= upto)
-    base_id = _newest_base(spark, root, upto)
+    base_id = _newest_base(spark, root, upto - 1 if renew else upto)
     if base_id is not None:
         base = (spark.read.parquet(f"{root}/base/upto={base_id}")
                 .withColumn("batch_id", F.lit(base_id).cast(changes.schema["batch_id"].dataType)))
@@ -115,7 +120,7 @@ def compact(spark: SparkSession, table_path: str, keys: list[str], upto: int) ->
     folders are kept; readers skip those the newest base covers.
     """
     root = table_path.rstrip("/")
-    latest_rows(spark, root, keys, upto).write.mode("overwrite").parquet(f"{root}/base/upto={upto}")
+    latest_rows(spark, root, keys, upto, renew=True).write.mode("overwrite").parquet(f"{root}/base/upto={upto}")
 
 
 # -- engagement per page view ------------------------------------------------

@@ -204,6 +204,25 @@ def test_a_page_view_open_for_many_days_has_the_batch_measures_after_each(spark,
         assert same(upsert.table_after(spark, f"{scratch_dir}/t", "engagement", dt.date(2024, 1, day)), page_engagement(so_far)), day
 
 
+def test_a_backlog_writes_one_base_and_renews_those_that_are_there(spark, scratch_dir):
+    def events(n):
+        rows = [(f"e{i}", "page_view", "web", ["P"], i, i, "u", 1) for i in range(n)]
+        return events_frame(spark, rows).withColumn("version", F.expr("int(substr(event_id, 2)) % 8"))
+
+    def bases(path):
+        return sorted(os.listdir(f"{path}/base"))
+
+    list(upsert.store_versions(spark, f"{scratch_dir}/t", "engagement", events(8), list(range(8)), False, compact_every=2))
+    assert bases(f"{scratch_dir}/t") == ["upto=7"]
+    for version in range(4):
+        list(upsert.store_versions(spark, f"{scratch_dir}/u", "engagement", events(8).where(F.col("version") <= version), [version],
+                                   version == 0, compact_every=2))
+    assert bases(f"{scratch_dir}/u") == ["upto=1", "upto=3"]
+    list(upsert.store_versions(spark, f"{scratch_dir}/u", "engagement", events(16), list(range(8)), False, compact_every=2))
+    assert bases(f"{scratch_dir}/u") == ["upto=1", "upto=3", "upto=7"]
+    assert [upsert.table_after_version(spark, f"{scratch_dir}/u", "engagement", v).first().pv_count for v in (1, 3, 7)] == [4, 8, 16]
+
+
 def test_page_view_that_loses_its_events_is_deleted_and_returns(spark, scratch_dir):
     rows = [("a", "page_view", "web", ["P"], 0, 0, "u", 1), ("a", "page_view", "web", ["Q"], 0, 0, "u", 1),
             ("b", "page_view", "web", ["P"], 0, 0, "u", 1)]
