@@ -14,10 +14,11 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterator
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from pyspark.sql import functions as F
 END_ID = 2
 BLOCK_IDS = 1 << 16
 CACHED_WORDS = 1_000_000
+#: Text that is encoded together.  Each time, the remembered words are copied once.
+PART_BYTES = 1 << 21
 #: Words that are encoded together; longer texts take longer a word.
 LINES = 64
 FILE_SCHEMA = ("shard int, first long, doc_ids array<long>, ends array<long>, n_ids long, "
@@ -142,6 +145,14 @@ def _encoder(path: str) -> Encoder:
     return _encoders[path]
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Rows with about ``PART_BYTES`` of text (the second column) at a time, or with one longer text."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // PART_BYTES)) + 1
+    for start, end in pairwise([0, *cuts.tolist(), batch.num_rows]):
+        yield batch.slice(start, end - start)
+
+
 def _packed(path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(path)
@@ -161,8 +172,7 @@ def _packed(path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
 
         size = 0
         for batch in batches:
-            for k in range(0, batch.num_rows, 64):
-                part = batch.slice(k, 64)
+            for part in _parts(batch):
                 texts = [text or "" for text in part.column(1).to_pylist()]
                 shards = part.column(2).to_pylist() if part.num_columns > 2 else [shard] * len(texts)
                 for doc, ids, own in zip(part.column(0).to_pylist(), encode(texts), shards):

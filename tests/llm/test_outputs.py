@@ -7,6 +7,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from corpus_rows import corpus, odd_texts, words
 from pyspark.sql import functions as F
 
@@ -113,6 +114,13 @@ def test_encoder_equals_the_tokenizer_on_any_text():
     assert len(encode.words) <= 50
 
 
+def test_short_texts_are_encoded_together_and_long_ones_apart():
+    texts = ["short"] * 1000 + [None, "long" * 1_000_000, "", "long" * 1_000_000]
+    parts = list(token_files._parts(pa.record_batch({"id": range(len(texts)), "text": texts})))
+    assert [row for part in parts for row in part.column(0).to_pylist()] == list(range(len(texts)))
+    assert [part.num_rows for part in parts] == [1001, 2, 1]
+
+
 def test_token_files_keep_the_order_of_the_mix(spark):
     docs = corpus(spark, [" ".join(words(i, 5 + i * 7 % 90)) for i in range(400)]).withColumn("Mix_place", F.lit("own"))
     mix = stored(corpus_pipeline.mix_sources(spark, docs, ""), "mix")
