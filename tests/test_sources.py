@@ -16,8 +16,8 @@ from dwell.sources.json_events import decode_json_events, malformed_json_events
 from dwell.plans import reports
 from dwell.plans.model import run_model
 from dwell.schema import UA_CONTEXT_TYPE, WEB_PAGE_CONTEXT_TYPE
-from dwell.sources.lines import (ENRICHED_LAYOUT, ContextType, decode_lines, load_enriched_events,
-                                 read_lines, validate_lines)
+from dwell.sources.lines import (ENRICHED_LAYOUT, LISTING_TASKS, MOST_LISTING_TASKS, ContextType, decode_lines,
+                                 load_enriched_events, read_lines, validate_lines)
 
 WEB_PAGE = "registry:com.example/web_page/jsonschema/{v}"
 UA = "registry:com.example/ua_parser_context/jsonschema/1-0-0"
@@ -132,6 +132,24 @@ def test_read_lines_plain_and_gzip(spark, scratch_dir):
     assert got == sorted(texts)
 
 
+def test_a_tree_of_many_folders_is_listed_by_few_tasks(spark, scratch_dir):
+    for i in range(400):
+        os.mkdir(os.path.join(scratch_dir, f"run={i}"))
+        with open(os.path.join(scratch_dir, f"run={i}", "part-0.tsv"), "w", encoding="utf-8") as f:
+            f.write(f"line {i}\n")
+    before, context = spark.conf.get(LISTING_TASKS), spark.sparkContext
+    context.setJobGroup(scratch_dir, "listing")
+    try:
+        df = read_lines(spark, scratch_dir)
+    finally:
+        context.setJobGroup("", "")
+    status = context.statusTracker()
+    stages = [s for job in status.getJobIdsForGroup(scratch_dir) for s in status.getJobInfo(job).stageIds]
+    assert stages and max(status.getStageInfo(s).numTasks for s in stages) <= MOST_LISTING_TASKS
+    assert spark.conf.get(LISTING_TASKS) == before
+    assert sorted(r.line for r in df.collect()) == sorted(f"line {i}" for i in range(400))
+
+
 def test_line_numbers_are_exact_across_splits(spark, scratch_dir):
     texts = [f"line {i:05d} " + "x" * 50 for i in range(3000)]
     path = os.path.join(scratch_dir, "big.txt")
