@@ -33,6 +33,21 @@ def rows_to_keep(events: DataFrame, ids: DataFrame) -> DataFrame:
     return kept.select(*events.columns)
 
 
+def days_to_rewrite(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Each ``arrival_day`` with rows that carry one of ``ids`` (kind, id), and ``n_kept``, the number of its other rows.
+
+    An id that is listed twice repeats only rows that are erased anyway.
+    """
+    marked, found = rows.select("arrival_day", "user_id", *VISITOR_IDS), []
+    for column in ("user_id", *VISITOR_IDS):
+        found.append(f"{column}_found")
+        erased = ids.where(F.col("kind") == column).select(F.col("id").alias(column), F.lit(True).alias(found[-1]))
+        marked = marked.join(erased, column, "left")
+    return (marked.select("arrival_day", F.coalesce(*found, F.lit(False)).alias("erased"))
+            .groupBy("arrival_day").agg(F.max("erased").alias("changed"), F.count_if(~F.col("erased")).alias("n_kept"))
+            .where("changed").select("arrival_day", "n_kept"))
+
+
 class EventStore:
     """Events stored by day of arrival, with the model tables over them, from which people can be erased.
 
@@ -73,10 +88,7 @@ class EventStore:
         """
         ids = self._listed_ids(requests)
         rows = self._by_day()
-        before = rows.groupBy("arrival_day").agg(F.count("*").alias("n"))
-        after = (rows_to_keep(rows.select("arrival_day", "user_id", *VISITOR_IDS), ids)
-                 .groupBy("arrival_day").agg(F.count("*").alias("n_kept")))
-        changed = before.join(after, "arrival_day", "left").where("n_kept IS NULL OR n_kept < n").collect()
+        changed = days_to_rewrite(rows, ids).collect()
         if changed:
             rest = [r.arrival_day for r in changed if r.n_kept]
             (rows_to_keep(rows.where(F.col("arrival_day").isin(rest)), ids)

@@ -8,7 +8,7 @@ from dwell.operators import (ambiguous_event_ids, event_page_counts, page_contex
                              page_engagement_direct, page_views, page_views_with_user_agent,
                              rank_page_view_events, singleton_page_context, visitor_activity,
                              visitors)
-from dwell.plans.model import build_model
+from dwell.plans.model import build_model, run_model
 from fixtures import EDGE_CASES, at, events_frame
 
 
@@ -49,6 +49,23 @@ def test_page_views_pick_earliest_device_time(spark):
                           ("I", "e17", 1), (None, "e11", 1)], key=repr)
 
 
+def test_page_views_judge_the_earliest_web_view_copy_of_each_event(spark, scratch_dir):
+    cases = [("a1", "page_view", "web", ["A"], 0, 50, "late", 1), ("a1", "page_view", "web", ["A"], 0, None, "untimed", 1),
+             ("a2", "page_view", "web", ["A"], 0, 1, "timed", 1),
+             ("b1", "page_view", "web", ["B"], 0, 9, "seen", 1), ("b1", "page_ping", "web", ["B"], 0, None, "ping", 1),
+             ("b2", "page_view", "web", ["B"], 0, 10, "second", 1), ("b3", "page_view", "mob", ["B"], 0, 1, "mobile", 1),
+             ("c1", "page_view", None, ["C"], 0, 1, "unknown", 1), ("c2", None, "web", ["C"], 0, 1, "unknown", 1),
+             ("d1", "page_view", "web", ["D"], 0, 1, "two", 1), ("d1", "page_ping", "mob", ["E"], 0, 1, "two", 1),
+             (None, "page_view", "web", ["F"], 0, 1, "no id", 1), ("g1", "page_view", "web", [None], 0, 1, "no page", 1)]
+    events = events_frame(spark, cases)
+    expected = sorted([("A", "untimed"), ("B", "seen"), (None, "no page")], key=repr)
+    assert rows(page_views(events), "page_view_id", "domain_userid") == expected
+    tables = run_model(spark, events, scratch_dir)
+    assert rows(tables.page_views, "page_view_id", "domain_userid") == expected
+    assert rows(tables.page_context, "root_id", "page_view_id") == rows(page_context(events), "root_id", "page_view_id")
+    assert rows(page_views(events.limit(0)), "page_view_id") == []
+
+
 def test_page_views_layout(spark):
     df = page_views(events_frame(spark))
     assert len(df.columns) == 59 and df.columns[5] == "page_view_id" and df.columns[-1] == "n"

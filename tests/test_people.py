@@ -65,6 +65,16 @@ def test_erasure_takes_rows_of_shared_ids_but_follows_them_no_further(spark):
             assert not {r[0] for r in left.select(column).collect()} & {"e1", "e2", "e4", "A", "C", "u1", "a", "n"}
 
 
+def test_days_to_rewrite_count_the_rows_that_stay(spark):
+    rows = spark.createDataFrame([(1, "u", "a", None), (1, None, "a", "n"), (1, None, None, None), (1, "v", "b", "a"),
+                                  (2, "u", None, "n"), (3, None, "u", None), (3, "a", None, "u")],
+                                 "arrival_day int, user_id string, domain_userid string, network_userid string")
+    ids = spark.createDataFrame([("user_id", "u"), ("user_id", "u"), ("domain_userid", "a"), ("network_userid", "n")],
+                                "kind string, id string")
+    assert sorted(map(tuple, erasure.days_to_rewrite(rows, ids).collect())) == [(1, 2), (2, 0)]
+    assert erasure.days_to_rewrite(rows, ids.limit(0)).collect() == []
+
+
 def files_under(folder):
     return [os.path.join(place, name) for place, _, names in os.walk(folder) for name in names if name.endswith(".parquet")]
 

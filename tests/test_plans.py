@@ -5,11 +5,12 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from dwell.operators import (page_context, page_engagement, page_engagement_direct, page_views,
                              visitor_activity)
-from dwell.plans import quality, reports
+from dwell.plans import erasure, quality, reports
 from dwell.sources.lines import decode_lines
 from dwell.sources.tables import read_atomic_events, read_table
 
@@ -71,12 +72,22 @@ def test_page_views_shuffle_their_wide_rows_once(spark):
     assert len([n for n in columns if n > 50]) == 1
 
 
+def test_page_views_scan_events_for_the_verdicts_and_for_the_wide_rows_only(spark):
+    assert plan_text(page_views(read_atomic_events(spark, data_dir("sf0.001")))).count("FileScan") == 2
+
+
 def test_report_prunes_wide_page_view_columns(spark):
     df = reports.country_engagement(read_atomic_events(spark, data_dir("sf0.001")))
     text = plan_text(df)
     assert "page_urlquery" not in text and "useragent" not in text
 
 
+def test_days_with_erased_rows_are_found_in_one_scan_of_the_events(spark):
+    events = read_atomic_events(spark, data_dir("sf0.001")).withColumn("arrival_day", F.to_date("collector_tstamp"))
+    ids = spark.createDataFrame([("user_id", "u")], "kind string, id string")
+    assert plan_text(erasure.days_to_rewrite(events, ids)).count("FileScan") == 1
+
+
 def test_decode_only_reads_the_line(spark):
     lines = read_table(spark, data_dir("sf0.001"), "enriched_lines")
     text = plan_text(decode_lines(lines).select("event_id"))
