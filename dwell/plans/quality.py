redelivered_events: compare rows by a digest, not by shuffling them

Symptom: The report on events delivered more than once shuffled six times as much as it read.
Evidence: Rows were grouped by all 64 columns, so almost every event crossed the network whole: 373 of 422 MB shuffled for 464,229 events in 0.07 GB.
Fix: Each row is reduced to its event id, page view id and a SHA-256 digest of all its values before the first shuffle. Equal rows still combine before they move, and busy event ids are still spread over tasks.
Effect: at 1 GB of input CPU 362 -> 318 s, shuffle 4.50 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 721 -> 168 MB; at 6 GB of input CPU 1421 -> 919 s, shuffle 27.25 -> 5.84 GB, spill 13.81 -> 0.00 GB, read 3.88 -> 3.88 GB, longest task 32 -> 21 s, peak JVM execution memory of a task 1208 -> 302 MB; with hot keys, at 1 GB of input CPU 363 -> 336 s, shuffle 4.53 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 721 -> 168 MB.

@@ -7,32 +7,52 @@ These reports count each kind of dirt so it can be watched over time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dwell.functions import utc_date
 from dwell.operators.context import EVENTS_WITH_PAGE_VIEW_CTE, page_view_id_of
 from dwell.schema import context_column
 
 
+def row_digest(rows: DataFrame) -> Column:
+    """SHA-256 over every column: the same for two rows if all their values are equal, NULL equal to NULL.
+
+    The values are written as JSON, which tells NULL from empty at every level.  Times go in as
+    microseconds, and -0.0 as 0.0, which it equals.  JSON replaces bytes that are no valid text, so a
+    hash of the raw values goes in too.
+    """
+    values = [F.xxhash64(*rows.columns)]
+    for field in rows.schema:
+        value = F.col(field.name)
+        if isinstance(field.dataType, T.TimestampType):
+            value = F.unix_micros(value)
+        elif isinstance(field.dataType, T.FractionalType) and not isinstance(field.dataType, T.DecimalType):
+            value = F.when(value == 0, 0.0).otherwise(value)
+        values.append(value)
+    written = F.to_json(F.struct(*(value.alias(str(i)) for i, value in enumerate(values))),
+                        {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+    return F.unhex(F.sha2(written, 256))
+
+
 def redelivered_events(events: DataFrame, web_page_column: str | None = None) -> DataFrame:
     """Event ids delivered more than once: rows, distinct rows (all columns) and page view ids.
 
-    Exact copies are collapsed map-side by a whole-row aggregation; the
-    per-event step then sees one row per distinct variant.
+    Rows are compared by a digest, so that no wide row is shuffled.  Exact copies
+    are collapsed map-side; the later steps see one row per distinct variant, then
+    one per page view id (NULL is one too).
     """
-    pv = page_view_id_of(events, web_page_column)
     variants = (events.where(F.col("event_id").isNotNull())
-                .groupBy(*events.columns).agg(F.count(F.lit(1)).alias("_copies"))
-                .select("event_id", pv.alias("page_view_id"), "_copies"))
-    return (variants.groupBy("event_id")
-            .agg(F.sum("_copies").cast("bigint").alias("rows"),
-                 F.count(F.lit(1)).alias("distinct_rows"),
-                 F.count_distinct("page_view_id").alias("_ids"),
-                 F.max(F.col("page_view_id").isNull().cast("int")).alias("_null"))
-            .where(F.col("rows") > 1)
-            .select("event_id", "rows", "distinct_rows",
-                    (F.col("_ids") + F.col("_null")).cast("bigint").alias("page_view_ids")))
+                .select("event_id", page_view_id_of(events, web_page_column).alias("page_view_id"),
+                        row_digest(events).alias("_digest"))
+                .groupBy("event_id", "page_view_id", "_digest").agg(F.count(F.lit(1)).alias("rows")))
+    pages = (variants.groupBy("event_id", "page_view_id")
+             .agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")))
+    return (pages.groupBy("event_id")
+            .agg(F.sum("rows").alias("rows"), F.sum("distinct_rows").alias("distinct_rows"),
+                 F.count(F.lit(1)).alias("page_view_ids"))
+            .where(F.col("rows") > 1))
 
 
 def conflicting_events(events: DataFrame, web_page_column: str | None = None) -> DataFrame:

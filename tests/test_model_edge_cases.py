@@ -9,6 +9,7 @@ from dwell.operators import (ambiguous_event_ids, event_page_counts, page_contex
                              rank_page_view_events, singleton_page_context, visitor_activity,
                              visitors)
 from dwell.plans.model import build_model, run_model
+from dwell.plans.quality import redelivered_events
 from fixtures import EDGE_CASES, at, events_frame
 
 
@@ -66,6 +67,31 @@ def test_page_views_judge_the_earliest_web_view_copy_of_each_event(spark, scratc
     assert rows(page_views(events.limit(0)), "page_view_id") == []
 
 
+def test_redelivered_events_tell_apart_rows_that_differ_in_any_value(spark):
+    pairs = {  # event id: two rows as (page ids, title, host, latitude, device time), and how many of them are distinct
+        "copies": ((["A"], "t", None, 0.5, 1), (["A"], "t", None, 0.5, 1), 1),
+        "zeros": ((["A"], None, None, 0.0, 1), (["A"], None, None, -0.0, 1), 1),
+        "not a number": ((["A"], None, None, float("nan"), 1), (["A"], None, None, float("nan"), 1), 1),
+        "other column": ((["A"], "t", None, None, 1), (["A"], None, "t", None, 1), 2),
+        "empty text": ((["A"], "", None, None, 1), (["A"], None, None, None, 1), 2),
+        "no array": ((None, None, None, None, 1), ([], None, None, None, 1), 2),
+        "null id": (([None], None, None, None, 1), ([], None, None, None, 1), 2),
+        "second id": ((["A", "B"], None, None, None, 1), (["A", "C"], None, None, None, 1), 2),
+        "microsecond": ((["A"], None, None, None, 1), (["A"], None, None, None, 1.000001), 2),
+        "page": ((["A"], None, None, None, 1), ([None], None, None, None, 1), 2),
+        "bytes": ((["A"], "fe", None, None, 1), (["A"], "ff", None, None, 1), 2)}
+    found = [(name, *row) for name, (one, other, _) in pairs.items() for row in (one, other)]
+    found += [("once", ["A"], None, None, None, 1), (None, ["A"], None, None, None, 1), (None, ["A"], None, None, None, 1)]
+    events = events_frame(spark, [(name, "page_view", "web", ids, 0, time, "u", 1) for name, ids, _, _, _, time in found],
+                          {"page_title": [r[2] for r in found], "page_urlhost": [r[3] for r in found],
+                           "geo_latitude": [r[4] for r in found]})
+    # Titles that are no valid text, made up for this test.
+    broken = F.when(F.col("event_id") == "bytes", F.unhex("page_title").cast("string")).otherwise(F.col("page_title"))
+    got = rows(redelivered_events(events.withColumn("page_title", broken)), "event_id", "rows", "distinct_rows", "page_view_ids")
+    assert got == sorted(((name, 2, n, 2 if name == "page" else 1) for name, (_, _, n) in pairs.items()), key=repr)
+    assert redelivered_events(events.limit(0)).collect() == []
+
+
 def test_page_views_layout(spark):
     df = page_views(events_frame(spark))
     assert len(df.columns) == 59 and df.columns[5] == "page_view_id" and df.columns[-1] == "n"

@@ -88,6 +88,13 @@ def test_days_with_erased_rows_are_found_in_one_scan_of_the_events(spark):
     assert plan_text(erasure.days_to_rewrite(events, ids)).count("FileScan") == 1
 
 
+def test_redelivered_events_shuffle_no_wide_rows(spark):
+    df = quality.redelivered_events(read_atomic_events(spark, data_dir("sf0.001")))
+    text = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    columns = [int(n) for n in re.findall(r"\) Exchange\nInput \[(\d+)\]", text)]
+    assert columns and max(columns) <= 5
+
+
 def test_decode_only_reads_the_line(spark):
     lines = read_table(spark, data_dir("sf0.001"), "enriched_lines")
     text = plan_text(decode_lines(lines).select("event_id"))
